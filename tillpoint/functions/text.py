@@ -2,7 +2,9 @@
 
 Spark's ``trim`` only removes ASCII spaces and ``initcap`` only starts a word
 after a space, so shop cities such as ``"\\tfÈS\\u00a0"`` or ``beni-mellal``
-would not normalise.  Both helpers stay inside JVM expressions.
+would not normalise.  Both helpers stay inside JVM expressions; the common
+cases avoid regular expressions and Unicode case tables (a character-set
+trim, and plain upper/lower for single ASCII words).
 """
 
 from __future__ import annotations
@@ -10,8 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space (tab, no-break space, ...) plus the separators U+001C-U+001F.
-_EDGE_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
+# Every character Python's str.strip removes: ASCII controls \t \n \v \f \r, the
+# separators U+001C-U+001F, space, U+0085, no-break space and the Unicode spaces.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+_ASCII_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 
 # A new word starts after every character that has no case (digits, '-', "'", ...).
 _AFTER_UNCASED = r"(?<=[^\p{IsLowercase}\p{IsUppercase}\p{Lt}])"
@@ -19,7 +27,7 @@ _AFTER_UNCASED = r"(?<=[^\p{IsLowercase}\p{IsUppercase}\p{Lt}])"
 
 def strip_text(col: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; inner text and nulls are kept."""
-    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, _EDGE_SPACE, "")
+    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(WHITE_SPACE))
 
 
 def title_case(col: Column | str) -> Column:
@@ -30,7 +38,12 @@ def title_case(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     pieces = F.split(c, _AFTER_UNCASED)
-    return F.array_join(F.transform(pieces, F.initcap), "")
+    general = F.array_join(F.transform(pieces, F.initcap), "")
+    # A single word of ASCII letters (the usual label) needs no split and no
+    # Unicode case mapping.
+    plain = F.translate(c, _ASCII_LETTERS, "") == ""
+    word = F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substring(c, 2, 2147483647)))
+    return F.when(plain, word).otherwise(general)
 
 
 def strip_title(col: Column | str) -> Column:
