@@ -62,3 +62,39 @@ def test_half_cases_round_away_from_zero(spark):
     df = spark.createDataFrame([(23, 160), (-23, 160), (1, 8), (0, 5), (3, 0)], "w bigint, t bigint")
     got = [x.q for x in df.select(round_ratio("w", "t", 2, 100).alias("q")).collect()]
     assert got == [Decimal("14.38"), Decimal("-14.38"), Decimal("12.50"), Decimal("0.00"), None]
+
+
+def test_sentinels_and_parsing(spark):
+    import datetime as dt
+
+    from tillpoint.functions import null_to_sentinel, parse_date, parse_timestamp, sentinel_to_null
+
+    df = spark.createDataFrame([("1.0", "2026-02-01 10:30:00"), ("-1", "2026-02-01"), (None, None)],
+                               "c string, t string")
+    got = df.select(sentinel_to_null("c").alias("id"), parse_date("t").alias("d"),
+                    parse_timestamp("t").alias("ts"), null_to_sentinel(sentinel_to_null("c")).alias("back")).collect()
+    assert [r.id for r in got] == [1, None, None]
+    assert [r.back for r in got] == [1, -1, -1]
+    assert [r.d for r in got] == [dt.date(2026, 2, 1), dt.date(2026, 2, 1), None]
+    assert got[0].ts == dt.datetime(2026, 2, 1, 10, 30)
+
+
+def test_landing_csv_keeps_first_occurrence_order(spark, tmp_path):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tillpoint.sources.files import SOURCE_ORDER, read_landing_csv
+
+    # Made-up roster lines: a quoted name with a comma, missing-value tokens, and a repeated id.
+    lines = ["merchant_id,store_name,city,join_date,segment"]
+    lines += [f"M{i % 50},\"Shop, {i}\",{'NA' if i % 7 == 0 else 'Rabat'},2026-01-0{1 + i % 9},Standard"
+              for i in range(2000)]
+    path = tmp_path / "roster.csv"
+    path.write_text("\n".join(lines) + "\n")
+    df = read_landing_csv(spark, str(path), date_cols=["join_date"])
+    assert df.count() == 2000
+    assert df.filter(F.col("city").isNull()).count() == len([i for i in range(2000) if i % 7 == 0])
+    first = df.withColumn("_rn", F.row_number().over(Window.partitionBy("merchant_id").orderBy(SOURCE_ORDER)))
+    got = {r.merchant_id: r.store_name for r in first.filter("_rn = 1").collect()}
+    assert got == {f"M{i}": f"Shop, {i}" for i in range(50)}
+    assert dict(df.dtypes)["join_date"] == "date"

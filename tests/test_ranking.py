@@ -54,3 +54,26 @@ def test_quantile_bin_matches_qcut_rule(spark, values):
     import math
     want = [1 if n == 1 else max(1, math.ceil(4 * (r - 1) / (n - 1))) for r in ranks]
     assert got == want
+
+
+def test_quantile_bucket_matches_pandas_qcut(spark):
+    import pandas as pd
+
+    values = [1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 12, 13]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)] + [(99, None)], "i int, v int")
+    from tillpoint.operators.ranking import quantile_bucket
+
+    got = {r.i: r.bucket for r in quantile_bucket(df, "v").collect()}
+    want = pd.qcut(pd.Series(values), 4, labels=False) + 1
+    assert [got[i] for i in range(len(values))] == list(want)
+    assert got[99] is None
+    rev = {r.i: r.bucket for r in quantile_bucket(df, "v", reverse=True).collect()}
+    assert [rev[i] for i in range(len(values))] == [5 - w for w in want]
+
+
+def test_rank_first_breaks_ties_by_key(spark):
+    from tillpoint.operators.ranking import rank_first
+
+    df = spark.createDataFrame([("b", 1), ("a", 1), (None, 1), ("c", 0)], "k string, v int")
+    got = {r.k: r.rank for r in rank_first(df, "v", "k").collect()}
+    assert got == {"c": 1, "a": 2, "b": 3, None: 4}

@@ -59,3 +59,17 @@ def test_csv_export_round_trip(spark, data_dir):
         assert written[name] == cleaned[star].count()
     header = spark.read.text(f"{out}/payments").first().value
     assert header.split(",") == FACT_TRANSACTION.fieldNames()
+
+
+def test_reset_load_and_query_catalog_tables(spark, data_dir):
+    from tillpoint.sources.warehouse import load_table, read_query, reset_tables
+
+    reset_tables(spark, "wh_catalog_test")
+    assert spark.table("wh_catalog_test.fact_transaction").count() == 0
+    fact = cleaning.clean_payments(RawTables(spark, f"{data_dir}/sf0.001").payments)
+    as_csv = fact.withColumn("campaign_id", F.coalesce("campaign_id", F.lit(-1)))
+    load_table(as_csv, "fact_transaction", "wh_catalog_test.fact_transaction")
+    got = read_query(spark, "SELECT count(*) AS n, count(campaign_id) AS c, min(campaign_id) AS lo "
+                            "FROM wh_catalog_test.fact_transaction").first()
+    assert (got.n, got.c) == (fact.count(), fact.filter(F.col("campaign_id").isNotNull()).count())
+    assert got.lo is None or got.lo > 0

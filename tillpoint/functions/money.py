@@ -57,3 +57,19 @@ def round_ratio(num: Column | str, den: Column | str, places: int, factor: int =
 def pct(num: Column | str, den: Column | str, places: int) -> Column:
     """100 x num / den, rounded once (see :func:`round_ratio`)."""
     return round_ratio(num, den, places, factor=100)
+
+
+def null_to_sentinel(c: Column | str, value: int = -1) -> Column:
+    """Write a nullable integer id as ``value`` where it is null (CSV exchange format)."""
+    return F.coalesce(col_(c), F.lit(value))
+
+
+def sentinel_to_null(c: Column | str, value: int = -1) -> Column:
+    """Read an integer id back from text such as ``1``, ``1.0`` or ``-1``; ``value`` becomes null.
+
+    The text goes through a double because exported ids of a nullable column
+    are often written with a fractional part.  A real id equal to ``value``
+    also becomes null.
+    """
+    as_int = col_(c).cast("string").cast("double").cast("bigint")
+    return F.when(as_int != value, as_int)

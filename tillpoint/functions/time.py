@@ -79,3 +79,15 @@ def from_event_time(ts: Column | str) -> Column:
     """Inverse of :func:`event_time`: back to the zone-less wall clock."""
     secs = (F.unix_micros(col_(ts)) / F.lit(1_000_000)).cast("decimal(18,6)")
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=secs)
+
+
+def parse_date(c: Column | str, fmt: str | None = None) -> Column:
+    """Text to a date, dropping any time of day; malformed text raises (ANSI mode)."""
+    x = col_(c)
+    return F.to_date(F.to_timestamp_ntz(x, F.lit(fmt)) if fmt else F.to_timestamp_ntz(x))
+
+
+def parse_timestamp(c: Column | str, fmt: str | None = None) -> Column:
+    """Text to a zone-less timestamp; malformed text raises (ANSI mode)."""
+    x = col_(c)
+    return F.to_timestamp_ntz(x, F.lit(fmt)) if fmt else F.to_timestamp_ntz(x)
