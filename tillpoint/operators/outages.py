@@ -165,3 +165,19 @@ def outage_overlaps(outages: DataFrame) -> DataFrame:
         F.col("aoutage_id").alias("outage_id_a"), F.col("boutage_id").alias("outage_id_b"),
         F.col("aprovider").alias("provider"), start.alias("overlap_start"), end.alias("overlap_end"))
 
+
+
+def outage_impact_by_city(tx: DataFrame, outages: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Failed payments, lost GMV and lost commission per outage and shop city.
+
+    Pairs are first reduced to one row per (outage, shop), so the join to the
+    shop dimension pairs small tables; payments of unknown or null shops drop
+    out.  Lost amounts are rounded to 2 dp from unrounded sums.
+    """
+    pairs = outage_pairs(tx.filter((F.col("status") == FAILED) & F.col("merchant_id").isNotNull()), outages)
+    per_shop = pairs.groupBy("outage_id", "merchant_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount_mad").alias("gmv"), F.sum(revenue()).alias("rev"))
+    g = per_shop.join(merchants.select("merchant_id", "city"), "merchant_id").groupBy("outage_id", "city").agg(
+        F.sum("n").cast("bigint").alias("failed_txns"), F.sum("gmv").alias("gmv"), F.sum("rev").alias("rev"))
+    return g.select("outage_id", "city", "failed_txns", round_money("gmv").alias("lost_gmv_mad"),
+                    round_money("rev").alias("lost_commission_revenue_mad"))

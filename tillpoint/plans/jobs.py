@@ -394,3 +394,21 @@ def refresh_all(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     from tillpoint.plans.refresh import Refresh
 
     return Refresh(spark, tables_dir, out_dir or scratch_path(spark, "refresh")).run()
+
+
+# -- further reports -------------------------------------------------------------------------
+
+def outage_impact_by_city(spark, tables_dir):
+    """Which cities each provider outage hit, and what it cost there."""
+    return outages.outage_impact_by_city(_payments(spark, tables_dir), _outages(spark, tables_dir),
+                                         _shops(spark, tables_dir))
+
+
+def cohort_revenue(spark, tables_dir):
+    """Revenue retention of join-month cohorts, beside the shop retention of cohort_retention."""
+    return retention.cohort_revenue(_payments(spark, tables_dir), _shops(spark, tables_dir))
+
+
+def campaign_uplift(spark, tables_dir):
+    """Campaign-period revenue of each campaign's target against the window before it."""
+    return campaigns.campaign_uplift(_payments(spark, tables_dir), _campaigns(spark, tables_dir))
