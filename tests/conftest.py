@@ -22,6 +22,7 @@ def spark():
          .config("spark.sql.shuffle.partitions", "8")
          .config("spark.ui.enabled", "false")
          .config("spark.driver.memory", "8g")
+         .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="tillpoint-test-warehouse-"))
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext._jsc.sc().getCheckpointDir().isDefined():

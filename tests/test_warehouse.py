@@ -64,7 +64,7 @@ def test_csv_export_round_trip(spark, data_dir):
 def test_reset_load_and_query_catalog_tables(spark, data_dir):
     from tillpoint.sources.warehouse import load_table, read_query, reset_tables
 
-    reset_tables(spark, "wh_catalog_test")
+    reset_tables(spark, "wh_catalog_test", tempfile.mkdtemp(prefix="wh-catalog-test-"))
     assert spark.table("wh_catalog_test.fact_transaction").count() == 0
     fact = cleaning.clean_payments(RawTables(spark, f"{data_dir}/sf0.001").payments)
     as_csv = fact.withColumn("campaign_id", F.coalesce("campaign_id", F.lit(-1)))
