@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillpoint.functions.text import strip_text, strip_title
-from tillpoint.schemas import DIM_MERCHANT, FACT_TRANSACTION
 
 PAYMENT_GROUP_KEY = ("merchant_id", "transaction_datetime", "amount_mad", "provider")
 PAYMENT_DELIVERY_ORDER = ("received_at", "transaction_id")
@@ -150,22 +149,26 @@ def quality_report(raw_tables) -> DataFrame:
 
 
 def duplicate_payment_audit(raw: DataFrame) -> DataFrame:
-    """Every delivery group that cleaning collapses, with its size and surviving id."""
+    """Every delivery group that cleaning collapses, with its size and surviving id.
+
+    Groups with more than one row are found first by a fixed-width hash count
+    over the key columns; only their rows go through the distinct count, the
+    status set and the survivor pick.  A group of any size is reduced on the
+    map side in both steps.
+    """
+    key = list(PAYMENT_GROUP_KEY)
+    repeated = (raw.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+                .filter(F.col("_n") > 1).drop("_n"))
+    # Null keys must match each other, as they do in the grouping.
+    cond = [raw[c].eqNullSafe(repeated[c]) for c in key]
+    rows = raw.join(repeated, cond, "left_semi")
     survivor = F.min(F.struct(*[F.col(c) for c in PAYMENT_DELIVERY_ORDER]))
     return (
-        raw.groupBy(*PAYMENT_GROUP_KEY)
+        rows.groupBy(*key)
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct("transaction_id").alias("distinct_ids"),
             survivor.getField("transaction_id").alias("kept_transaction_id"),
             F.array_sort(F.collect_set("status")).alias("statuses"),
         )
-        .filter(F.col("rows") > 1)
     )
-
-
-# Column order of the cleaned outputs, for writers.
-CLEAN_COLUMNS = {
-    "dim_merchant": DIM_MERCHANT.fieldNames(),
-    "fact_transaction": FACT_TRANSACTION.fieldNames(),
-}
