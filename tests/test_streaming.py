@@ -123,3 +123,15 @@ def test_hourly_windows_match_batch(spark, data_dir, chunks):
         "provider", "s", (F.col("s") + F.expr("INTERVAL 1 HOUR")).alias("e"), "count(1)",
         "count_if((status = Failed))")
     assert rows_of(got.collect()) == rows_of(want.collect())
+
+
+def test_closed_windows_are_final(spark, data_dir, chunks):
+    paths, src = _paths()
+    os.makedirs(src)
+    _land(src, chunks[:2], 0)
+    sj.hourly_failures(spark, src, paths, pattern="*.parquet", max_files=1)
+    early = rows_of(sj.read_closed_hourly_failures(spark, paths).collect())
+    _land(src, chunks[2:], 2)
+    sj.hourly_failures(spark, src, paths, pattern="*.parquet", max_files=1)
+    final = set(rows_of(sj.read_hourly_failures(spark, paths).collect()))
+    assert early and set(early) <= final

@@ -197,6 +197,19 @@ def read_hourly_failures(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return t.withColumn("failure_rate_pct", pct("failed_txns", "attempts", 2))
 
 
+def read_closed_hourly_failures(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Only the windows that can no longer change.
+
+    A window is closed once its end lies at least the lateness bound behind
+    the latest payment time seen so far: every later kept row belongs to a
+    later window.  This is the append-only view for alerting.
+    """
+    t = read_hourly_failures(spark, paths)
+    latest = t.agg(F.max("window_end").alias("_latest"))
+    bound = F.make_dt_interval(days=F.lit(HOURLY_LATENESS_DAYS))
+    return t.crossJoin(F.broadcast(latest)).filter(F.col("window_end") + bound <= F.col("_latest")).drop("_latest")
+
+
 def stream_provider_failures_hourly(spark: SparkSession, tables_dir: str,
                                     paths: StreamPaths | None = None) -> DataFrame:
     paths = paths or StreamPaths.fresh(spark, "hourly")
