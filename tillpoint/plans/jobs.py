@@ -11,8 +11,9 @@ storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillpoint.functions.time import DEFAULT_AS_OF
+from tillpoint.functions.time import DEFAULT_AS_OF, month_text
 from tillpoint.operators import (
     calendar,
     campaigns,
@@ -25,6 +26,7 @@ from tillpoint.operators import (
     rfm,
     sequence,
 )
+from tillpoint.plans.refresh import Refresh
 from tillpoint.schemas import DIM_CAMPAIGN, DIM_MERCHANT, DIM_OUTAGE, FACT_TRANSACTION
 from tillpoint.session import scratch_path
 from tillpoint.sources.files import read_csv, read_parquet, write_csv, write_fact, write_parquet
@@ -276,8 +278,6 @@ def approx_rfm_quartile_edges(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
 
 def rfm_churn_crosstab(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Shops cross-counted by RFM label and inactivity churn label."""
-    from pyspark.sql import functions as F
-
     seg = rfm_segments(spark, tables_dir, as_of).select("merchant_id", F.col("segment").alias("rfm_segment"))
     churn = merchant_churn(spark, tables_dir, as_of).select("merchant_id", "churn_segmentation")
     return seg.join(churn, "merchant_id").groupBy("rfm_segment", "churn_segmentation").agg(
@@ -360,10 +360,6 @@ def assign_sequence_ids(spark, tables_dir):
 
 def approx_active_merchants_monthly(spark, tables_dir, rsd: float = 0.01):
     """Approximate distinct shops with a successful payment per month (HyperLogLog++)."""
-    from pyspark.sql import functions as F
-
-    from tillpoint.functions.time import month_text
-
     ok = reports.successful(_payments(spark, tables_dir)).filter(F.col("merchant_id").isNotNull())
     return ok.groupBy(month_text("transaction_datetime").alias("month")).agg(
         F.approx_count_distinct("merchant_id", rsd).alias("active_merchants_estimate")).orderBy("month")
@@ -373,8 +369,6 @@ def approx_active_merchants_monthly(spark, tables_dir, rsd: float = 0.01):
 
 def merchant_profile(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """One row per cleaned shop joining churn state, RFM label, outage failures and activity."""
-    from pyspark.sql import functions as F
-
     shops = _shops(spark, tables_dir).select("merchant_id", "city", "segment")
     churn = merchant_churn(spark, tables_dir, as_of).select("merchant_id", "churn_segmentation", "days_inactive")
     seg = rfm_segments(spark, tables_dir, as_of).select(
@@ -391,8 +385,6 @@ def merchant_profile(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
 
 def refresh_all(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily refresh: clean, check, load and rebuild every report; resumable per step."""
-    from tillpoint.plans.refresh import Refresh
-
     return Refresh(spark, tables_dir, out_dir or scratch_path(spark, "refresh")).run()
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillpoint.functions.money import revenue, round_money
+from tillpoint.functions.money import pct, revenue, round_money
 from tillpoint.functions.time import event_time, from_event_time, month_text
 from tillpoint.operators.cleaning import keep_first
 from tillpoint.operators.reports import FAILED, SUCCESS
@@ -191,8 +191,7 @@ def hourly_failures(spark: SparkSession, source_dir: str, paths: StreamPaths, pa
 
 
 def read_hourly_failures(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    from tillpoint.functions.money import pct
-
+    """Current counts of every window, with the failure rate."""
     t = KeyedSnapshot(spark, paths.sink, ["provider", "window_start"], HOURLY_SCHEMA, buckets=8).read()
     return t.withColumn("failure_rate_pct", pct("failed_txns", "attempts", 2))
 
