@@ -10,6 +10,7 @@ storage.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ from tillpoint.operators import (
 from tillpoint.plans.refresh import Refresh
 from tillpoint.schemas import DIM_CAMPAIGN, DIM_MERCHANT, DIM_OUTAGE, FACT_TRANSACTION
 from tillpoint.session import scratch_path
-from tillpoint.sources.files import read_csv, read_parquet, write_csv, write_fact, write_parquet
+from tillpoint.sources.files import read_parquet, write_csv, write_fact, write_parquet
 from tillpoint.sources.tables import RawTables
 from tillpoint.sources.warehouse import Warehouse
 
@@ -151,10 +152,12 @@ def export_cleaned_csv(spark: SparkSession, tables_dir: str, out_dir: str | None
              ("outage_log", "dim_outage", DIM_OUTAGE, ()),
              ("payments", "fact_transaction", FACT_TRANSACTION, ("campaign_id",))]
     counts = []
-    for name, star, schema, sentinel in specs:
-        path = f"{root.rstrip('/')}/{name}"
-        write_csv(cleaned[star], path, sentinel)
-        counts.append((name, read_csv(spark, path, schema, sentinel).count()))
+    for name, star, _schema, sentinel in specs:
+        # Kept on executor disk so that the count and the write share one computation.
+        rows = cleaned[star].persist(StorageLevel.DISK_ONLY)
+        counts.append((name, rows.count()))
+        write_csv(rows, f"{root.rstrip('/')}/{name}", sentinel)
+        rows.unpersist()
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")
 
 
