@@ -68,7 +68,7 @@ class KeyedSnapshot:
         if epoch <= int(state["epoch"]):
             return False
         updates = updates.select(*self.schema.fieldNames()).withColumn(BUCKET, self._bucket())
-        # One row per touched bucket: at most ``buckets`` rows reach the driver.
+        # One row per touched bucket: at most ``buckets`` rows reach the Spark driver.
         touched = sorted(r[BUCKET] for r in updates.select(BUCKET).distinct().collect())
         folder = f"e{epoch:09d}"
         if touched:
