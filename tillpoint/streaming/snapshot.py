@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,7 +68,18 @@ class KeyedSnapshot:
         state = self._state()
         if epoch <= int(state["epoch"]):
             return False
-        updates = updates.select(*self.schema.fieldNames()).withColumn(BUCKET, self._bucket())
+        # The batch is read twice (touched buckets, then the merge): keep it so the
+        # micro-batch plan runs once.
+        updates = (updates.select(*self.schema.fieldNames()).withColumn(BUCKET, self._bucket())
+                   .persist(StorageLevel.MEMORY_AND_DISK))
+        try:
+            self._merge(updates, epoch, state, resolve)
+        finally:
+            updates.unpersist()
+        return True
+
+    def _merge(self, updates: DataFrame, epoch: int, state: dict,
+               resolve: Callable[[DataFrame], DataFrame] | None) -> None:
         # One row per touched bucket: at most ``buckets`` rows reach the Spark driver.
         touched = sorted(r[BUCKET] for r in updates.select(BUCKET).distinct().collect())
         folder = f"e{epoch:09d}"
@@ -83,4 +95,3 @@ class KeyedSnapshot:
         parts = dict(state["parts"])
         parts.update({str(b): folder for b in touched})
         fs.write_text_atomic(self.spark, f"{self.root}/{MARKER}", json.dumps({"epoch": epoch, "parts": parts}))
-        return True
