@@ -8,11 +8,11 @@ both ends included.  A window whose end precedes its start holds no instant.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillpoint.functions.money import pct, revenue, round_money
-from tillpoint.functions.time import DEFAULT_AS_OF, days_inactive
+from tillpoint.functions.time import DEFAULT_AS_OF, days_inactive, ntz_micros
 from tillpoint.operators.intervals import explode_days, keyed_lookup
 from tillpoint.operators.reports import FAILED, status_counts
 from tillpoint.operators.retention import last_success
@@ -181,3 +181,33 @@ def outage_impact_by_city(tx: DataFrame, outages: DataFrame, merchants: DataFram
         F.sum("n").cast("bigint").alias("failed_txns"), F.sum("gmv").alias("gmv"), F.sum("rev").alias("rev"))
     return g.select("outage_id", "city", "failed_txns", round_money("gmv").alias("lost_gmv_mad"),
                     round_money("rev").alias("lost_commission_revenue_mad"))
+
+
+def provider_daily_downtime(outages: DataFrame) -> DataFrame:
+    """Per provider and calendar day: incidents, seconds down and the share of the day down.
+
+    Overlapping windows of a provider are merged first (islands of windows
+    whose start is not after the latest end seen so far), so an hour covered
+    by two incidents counts once.  Windows are closed intervals; a reversed
+    window holds no instant.  Providers are compared exactly as stored.
+    """
+    valid = outages.filter(F.col("start_datetime") <= F.col("end_datetime")).select(
+        "provider", "outage_id", F.col("start_datetime").alias("s"), F.col("end_datetime").alias("e"))
+    w = Window.partitionBy("provider").orderBy("s", "e", "outage_id")
+    prev_end = F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    flagged = valid.withColumn("_new", F.when(prev_end.isNull() | (F.col("s") > prev_end), 1).otherwise(0))
+    islands = flagged.withColumn("_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = islands.groupBy("provider", "_island").agg(F.min("s").alias("s"), F.max("e").alias("e"))
+    day_start = F.col("_day").cast("timestamp_ntz")
+    day_end = F.date_add("_day", 1).cast("timestamp_ntz")
+    # Microseconds between two zone-less times, free of any zone's clock changes.
+    per_day = explode_days(merged, F.col("s"), F.col("e"), "_day").select(
+        "provider", F.col("_day").alias("day"),
+        (ntz_micros(F.least("e", day_end)) - ntz_micros(F.greatest("s", day_start))).alias("_micros"))
+    incidents = explode_days(valid, F.col("s"), F.col("e"), "_day").groupBy(
+        "provider", F.col("_day").alias("day")).agg(F.count(F.lit(1)).alias("incidents"))
+    down = per_day.groupBy("provider", "day").agg(
+        F.floor(F.sum("_micros") / F.lit(1_000_000)).cast("bigint").alias("down_seconds"))
+    return incidents.join(down, ["provider", "day"]).select(
+        "provider", "day", "incidents", "down_seconds",
+        pct("down_seconds", F.lit(86400), 2).alias("down_pct"))

@@ -407,3 +407,13 @@ def cohort_revenue(spark, tables_dir):
 def campaign_uplift(spark, tables_dir):
     """Campaign-period revenue of each campaign's target against the window before it."""
     return campaigns.campaign_uplift(_payments(spark, tables_dir), _campaigns(spark, tables_dir))
+
+
+def provider_daily_downtime(spark, tables_dir):
+    """Seconds and share of each day each provider was down, overlapping incidents merged."""
+    return outages.provider_daily_downtime(_outages(spark, tables_dir))
+
+
+def merchant_reactivations(spark, tables_dir):
+    """Shops that came back after more than 30 days without a successful payment."""
+    return retention.merchant_reactivations(_payments(spark, tables_dir))
