@@ -98,3 +98,36 @@ def test_landing_csv_keeps_first_occurrence_order(spark, tmp_path):
     got = {r.merchant_id: r.store_name for r in first.filter("_rn = 1").collect()}
     assert got == {f"M{i}": f"Shop, {i}" for i in range(50)}
     assert dict(df.dtypes)["join_date"] == "date"
+
+
+def test_keep_first_matches_pandas(spark):
+    import random
+
+    import pandas as pd
+
+    from tillpoint.operators.cleaning import keep_first
+
+    rnd = random.Random(3)
+    rows = [(rnd.choice(["a", "b", None]), rnd.randint(0, 3), i, rnd.random()) for i in range(500)]
+    rnd.shuffle(rows)
+    df = spark.createDataFrame(rows, "k1 string, k2 int, line bigint, x double")
+    got = sorted((tuple(r) for r in keep_first(df, ["k1", "k2"], ["line"]).collect()), key=repr)
+    pdf = pd.DataFrame(rows, columns=["k1", "k2", "line", "x"]).sort_values("line")
+    firsts = pdf.drop_duplicates(["k1", "k2"], keep="first").itertuples(index=False)
+    want = sorted((tuple(None if v is None or v != v else v for v in r) for r in firsts), key=repr)
+    assert got == want
+
+
+def test_pearson_matches_numpy_and_is_null_when_constant(spark):
+    import numpy as np
+
+    from tillpoint.operators.outages import friction_correlation
+
+    xs = [0, 1, 0, 2, 5, 0, 3]
+    ys = [3, 10, 1, 7, 40, 2, 11]
+    df = spark.createDataFrame(list(zip(xs, ys)), "failed_outage_txns bigint, days_inactive bigint")
+    assert abs(friction_correlation(df).first().pearson_r - np.corrcoef(xs, ys)[0, 1]) < 1e-12
+    flat = spark.createDataFrame([(0, 5), (0, 9)], "failed_outage_txns bigint, days_inactive bigint")
+    assert friction_correlation(flat).first().pearson_r is None
+    one = spark.createDataFrame([(1, 5)], "failed_outage_txns bigint, days_inactive bigint")
+    assert friction_correlation(one).first().pearson_r is None
