@@ -39,19 +39,19 @@ def _raw(spark: SparkSession, tables_dir: str) -> RawTables:
     return RawTables(spark, tables_dir)
 
 
-def _payments(spark, d):
+def _payments(spark: SparkSession, d: str) -> DataFrame:
     return _raw(spark, d).payments
 
 
-def _shops(spark, d):
+def _shops(spark: SparkSession, d: str) -> DataFrame:
     return cleaning.clean_merchants(_raw(spark, d).merchant_roster)
 
 
-def _outages(spark, d):
+def _outages(spark: SparkSession, d: str) -> DataFrame:
     return _raw(spark, d).outage_log
 
 
-def _campaigns(spark, d):
+def _campaigns(spark: SparkSession, d: str) -> DataFrame:
     return _raw(spark, d).campaign_calendar
 
 
@@ -163,123 +163,151 @@ def export_cleaned_csv(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 # -- reports on the raw feed -------------------------------------------------------
 
-def monthly_financials(spark, tables_dir):
+def monthly_financials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly GMV, revenue, successful count, take rate and revenue growth of the raw feed."""
     return reports.monthly_financials(_payments(spark, tables_dir))
 
 
-def cleaned_monthly_financials(spark, tables_dir):
+def cleaned_monthly_financials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly financials over the cleaned fact, as the warehouse serves them."""
     return reports.monthly_financials(cleaning.clean_payments(_payments(spark, tables_dir)))
 
 
-def city_margins(spark, tables_dir):
+def city_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful count, GMV, revenue and take rate per cleaned shop city."""
     return reports.city_margins(_payments(spark, tables_dir), _shops(spark, tables_dir))
 
 
-def product_economics(spark, tables_dir):
+def product_economics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, GMV, revenue and plain mean commission rate per service and provider."""
     return reports.product_economics(_payments(spark, tables_dir))
 
 
-def wallet_penetration(spark, tables_dir):
+def wallet_penetration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly share of successful payments paid by wallet, by count."""
     return reports.wallet_penetration(_payments(spark, tables_dir))
 
 
-def segment_wallet_adoption(spark, tables_dir):
+def segment_wallet_adoption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wallet share of successful payments per shop segment."""
     return reports.segment_wallet_adoption(_payments(spark, tables_dir), _shops(spark, tables_dir))
 
 
-def wallet_adoption_by_segment_month(spark, tables_dir):
+def wallet_adoption_by_segment_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly wallet share of successful payments per shop segment."""
     return reports.wallet_adoption_by_segment_month(_payments(spark, tables_dir), _shops(spark, tables_dir))
 
 
-def average_ticket(spark, tables_dir):
+def average_ticket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and exact mean amount per payment method and service."""
     return reports.average_ticket(_payments(spark, tables_dir))
 
 
-def success_rate(spark, tables_dir):
+def success_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attempts, successes, failures and success rate per service and provider."""
     return reports.success_rate(_payments(spark, tables_dir))
 
 
-def campaign_romi(spark, tables_dir):
+def campaign_romi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Promotion payments, GMV, revenue and revenue over budget by stored campaign id."""
     return reports.campaign_romi(_payments(spark, tables_dir), _campaigns(spark, tables_dir))
 
 
-def headline_kpis(spark, tables_dir):
+def headline_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-period GMV, revenue, take rate, attempts, successes and active shops."""
     return reports.headline_kpis(_payments(spark, tables_dir))
 
 
-def provider_monthly_take_rate(spark, tables_dir):
+def provider_monthly_take_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """GMV, revenue and take rate per provider and month."""
     return reports.provider_monthly_take_rate(_payments(spark, tables_dir))
 
 
-def merchant_monthly_revenue(spark, tables_dir):
+def merchant_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful count and unrounded GMV and revenue per shop and month."""
     return reports.merchant_monthly_revenue(_payments(spark, tables_dir))
 
 
-def merchant_city_distribution(spark, tables_dir):
+def merchant_city_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned shops per city, most frequent first."""
     return reports.merchant_city_distribution(_shops(spark, tables_dir))
 
 
 # -- retention -----------------------------------------------------------------------
 
-def merchant_churn(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
+def merchant_churn(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Every cleaned shop with its last successful payment, days inactive and churn label."""
     return retention.merchant_churn(_payments(spark, tables_dir), _shops(spark, tables_dir), as_of)
 
 
-def churn_by_city(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
+def churn_by_city(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Cleaned shops per city and churn label."""
     return retention.churn_by_city(merchant_churn(spark, tables_dir, as_of))
 
 
-def cohort_retention(spark, tables_dir):
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each join-month cohort active in each month of tenure (up to 5)."""
     return retention.cohort_retention(_payments(spark, tables_dir), _shops(spark, tables_dir))
 
 
-def cohort_matrix(spark, tables_dir):
+def cohort_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort retention at 1 dp as a cohort x tenure 0..5 matrix."""
     return retention.cohort_matrix(_payments(spark, tables_dir), _shops(spark, tables_dir))
 
 
 # -- concentration and RFM -------------------------------------------------------------
 
-def pareto_contribution(spark, tables_dir):
+def pareto_contribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shops ranked by revenue with own, cumulative revenue and cumulative shop shares."""
     return pareto.pareto_contribution(_payments(spark, tables_dir))
 
 
-def pareto_curve(spark, tables_dir):
+def pareto_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unrounded cumulative revenue curve over shops ranked by revenue."""
     return pareto.pareto_curve(_payments(spark, tables_dir))
 
 
-def top_merchants(spark, tables_dir, k: int = 100):
+def top_merchants(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The k highest-revenue shops with rank and unrounded revenue."""
     return pareto.top_merchants(_payments(spark, tables_dir), k)
 
 
-def pareto_cutoff(spark, tables_dir, threshold: float = 80):
+def pareto_cutoff(spark: SparkSession, tables_dir: str, threshold: float = 80) -> DataFrame:
+    """The first ranked shop whose cumulative revenue share reaches the threshold."""
     return pareto.pareto_cutoff(_payments(spark, tables_dir), threshold)
 
 
-def top_merchants_per_city(spark, tables_dir, k: int = 10):
+def top_merchants_per_city(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k highest-revenue shops of each cleaned city."""
     return pareto.top_merchants_per_city(_payments(spark, tables_dir), _shops(spark, tables_dir), k)
 
 
-def rfm_metrics(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
+def rfm_metrics(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Recency, frequency and monetary value per shop with a successful payment."""
     return rfm.rfm_metrics(_payments(spark, tables_dir), as_of)
 
 
-def rfm_scores(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
+def rfm_scores(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """RFM quartile scores per shop and their sum."""
     return rfm.rfm_scores(rfm_metrics(spark, tables_dir, as_of))
 
 
-def rfm_segments(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
+def rfm_segments(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """RFM label per scored shop."""
     return rfm.rfm_segments(rfm_scores(spark, tables_dir, as_of))
 
 
-def rfm_distribution(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
+def rfm_distribution(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Shops per RFM label in the fixed label order."""
     return rfm.rfm_distribution(rfm_segments(spark, tables_dir, as_of))
 
 
-def approx_rfm_quartile_edges(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
+def approx_rfm_quartile_edges(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Approximate quartile edges of recency, frequency and monetary value."""
     return rfm.approx_rfm_quartile_edges(rfm_metrics(spark, tables_dir, as_of))
 
 
-def rfm_churn_crosstab(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
+def rfm_churn_crosstab(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Shops cross-counted by RFM label and inactivity churn label."""
     seg = rfm_segments(spark, tables_dir, as_of).select("merchant_id", F.col("segment").alias("rfm_segment"))
     churn = merchant_churn(spark, tables_dir, as_of).select("merchant_id", "churn_segmentation")
@@ -289,79 +317,96 @@ def rfm_churn_crosstab(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
 
 # -- outages -------------------------------------------------------------------------------
 
-def mark_outage_failures(spark, tables_dir):
+def mark_outage_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every payment row with its outage flag, marked Failed inside an outage."""
     return outages.mark_outage_failures(_payments(spark, tables_dir), _outages(spark, tables_dir))
 
 
-def status_summary(spark, tables_dir):
+def status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total, successful and failed rows before and after outage marking."""
     return outages.status_summary(_payments(spark, tables_dir), _outages(spark, tables_dir))
 
 
-def outage_cost(spark, tables_dir):
+def outage_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed payments, lost GMV and lost commission per outage."""
     return outages.outage_cost(_payments(spark, tables_dir), _outages(spark, tables_dir))
 
 
-def outage_friction(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
+def outage_friction(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per active shop: outage failures suffered and days inactive."""
     return outages.outage_friction(_payments(spark, tables_dir), _outages(spark, tables_dir), as_of)
 
 
-def friction_correlation(spark, tables_dir):
+def friction_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of outage failures and days inactive across shops."""
     return outages.friction_correlation(outage_friction(spark, tables_dir))
 
 
-def inactivity_distribution(spark, tables_dir):
+def inactivity_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box-plot statistics of days inactive per count of outage failures."""
     return outages.inactivity_distribution(outage_friction(spark, tables_dir))
 
 
-def approx_inactivity_quantiles(spark, tables_dir):
+def approx_inactivity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles of days inactive per count of outage failures."""
     return outages.approx_inactivity_quantiles(outage_friction(spark, tables_dir))
 
 
-def provider_outage_reliability(spark, tables_dir):
+def provider_outage_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attempts and failures inside versus outside each provider's outages."""
     return outages.provider_outage_reliability(_payments(spark, tables_dir), _outages(spark, tables_dir))
 
 
-def outage_overlaps(spark, tables_dir):
+def outage_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of same-provider incidents whose windows overlap."""
     return outages.outage_overlaps(_outages(spark, tables_dir))
 
 
 # -- campaigns and calendar --------------------------------------------------------------------
 
-def attribute_campaigns(spark, tables_dir):
+def attribute_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every payment row with its campaign id re-attributed by the calendar rules."""
     return campaigns.attribute_campaigns(_payments(spark, tables_dir), _campaigns(spark, tables_dir))
 
 
-def campaign_rule_romi(spark, tables_dir):
+def campaign_rule_romi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign return on marketing investment after rule-based attribution."""
     return campaigns.campaign_rule_romi(_payments(spark, tables_dir), _campaigns(spark, tables_dir))
 
 
-def campaign_daily_performance(spark, tables_dir):
+def campaign_daily_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily successful promotion payments, GMV and revenue over each campaign's dates."""
     return campaigns.campaign_daily_performance(_payments(spark, tables_dir), _campaigns(spark, tables_dir))
 
 
-def flag_ramadan_period(spark, tables_dir):
+def flag_ramadan_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every payment row flagged in or out of the Ramadan 2026 season."""
     return calendar.flag_ramadan_period(_payments(spark, tables_dir))
 
 
-def ramadan_uplift(spark, tables_dir):
+def ramadan_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily GMV, revenue and payment counts inside versus outside the season."""
     return calendar.ramadan_uplift(_payments(spark, tables_dir))
 
 
-def merchant_days(spark, tables_dir):
+def merchant_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per cleaned shop and eligible day of the first half of 2026."""
     return calendar.merchant_days(_shops(spark, tables_dir))
 
 
-def merchant_activity_rate(spark, tables_dir):
+def merchant_activity_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eligible days, active days and activity rate per cleaned shop."""
     return calendar.merchant_activity_rate(_payments(spark, tables_dir), _shops(spark, tables_dir))
 
 
-def assign_sequence_ids(spark, tables_dir):
+def assign_sequence_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap-free sequence ids over all payment rows in time order."""
     return sequence.assign_payment_sequence_ids(_payments(spark, tables_dir))
 
 
 # -- approximate ---------------------------------------------------------------------------------
 
-def approx_active_merchants_monthly(spark, tables_dir, rsd: float = 0.01):
+def approx_active_merchants_monthly(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct shops with a successful payment per month (HyperLogLog++)."""
     ok = reports.successful(_payments(spark, tables_dir)).filter(F.col("merchant_id").isNotNull())
     return ok.groupBy(month_text("transaction_datetime").alias("month")).agg(
@@ -370,7 +415,7 @@ def approx_active_merchants_monthly(spark, tables_dir, rsd: float = 0.01):
 
 # -- wide profile -------------------------------------------------------------------------------
 
-def merchant_profile(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
+def merchant_profile(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One row per cleaned shop joining churn state, RFM label, outage failures and activity."""
     shops = _shops(spark, tables_dir).select("merchant_id", "city", "segment")
     churn = merchant_churn(spark, tables_dir, as_of).select("merchant_id", "churn_segmentation", "days_inactive")
@@ -393,27 +438,27 @@ def refresh_all(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 
 # -- further reports -------------------------------------------------------------------------
 
-def outage_impact_by_city(spark, tables_dir):
+def outage_impact_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which cities each provider outage hit, and what it cost there."""
     return outages.outage_impact_by_city(_payments(spark, tables_dir), _outages(spark, tables_dir),
                                          _shops(spark, tables_dir))
 
 
-def cohort_revenue(spark, tables_dir):
+def cohort_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue retention of join-month cohorts, beside the shop retention of cohort_retention."""
     return retention.cohort_revenue(_payments(spark, tables_dir), _shops(spark, tables_dir))
 
 
-def campaign_uplift(spark, tables_dir):
+def campaign_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Campaign-period revenue of each campaign's target against the window before it."""
     return campaigns.campaign_uplift(_payments(spark, tables_dir), _campaigns(spark, tables_dir))
 
 
-def provider_daily_downtime(spark, tables_dir):
+def provider_daily_downtime(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seconds and share of each day each provider was down, overlapping incidents merged."""
     return outages.provider_daily_downtime(_outages(spark, tables_dir))
 
 
-def merchant_reactivations(spark, tables_dir):
+def merchant_reactivations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shops that came back after more than 30 days without a successful payment."""
     return retention.merchant_reactivations(_payments(spark, tables_dir))
