@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from tillpoint.functions.money import pct, revenue, round_money
 from tillpoint.functions.time import DEFAULT_AS_OF, days_inactive, ntz_micros
 from tillpoint.operators.intervals import explode_days, keyed_lookup
-from tillpoint.operators.reports import FAILED, status_counts
-from tillpoint.operators.retention import last_success
+from tillpoint.operators.reports import FAILED, SUCCESS, status_counts
 from tillpoint.session import maybe_broadcast
 
 _TS = "transaction_datetime"
@@ -80,11 +79,22 @@ def outage_cost(tx: DataFrame, outages: DataFrame) -> DataFrame:
 
 
 def outage_friction(tx: DataFrame, outages: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Per shop with a successful payment: outage failures suffered and days inactive."""
-    fails = (outage_pairs(tx.filter((F.col("status") == FAILED) & F.col("merchant_id").isNotNull()), outages)
-             .groupBy("merchant_id").agg(F.count(F.lit(1)).alias("_fails")))
-    shops = last_success(tx).join(fails, "merchant_id", "left")
-    return shops.select(
+    """Per shop with a successful payment: outage failures suffered and days inactive.
+
+    One pass over the payments: each row learns how many outage windows of
+    its provider contain it (a failure inside two outages counts twice), and
+    one aggregation per shop takes the latest success and sums the failures'
+    window counts.  Shops with only failures are left out; the null shop id
+    is kept as one shop and, matching nothing, suffers no failures.
+    """
+    left = tx.select("merchant_id", "provider", _TS, "status").withColumn("_day", F.to_date(_TS))
+    joined = keyed_lookup(left, outage_windows(outages), ["provider", "_day"], how="left")
+    hits = F.coalesce(F.size(F.filter(F.col("_windows"), lambda w: F.col(_TS).between(w["s"], w["e"]))), F.lit(0))
+    failed = (F.col("status") == FAILED) & F.col("merchant_id").isNotNull()
+    g = joined.groupBy("merchant_id").agg(
+        F.max(F.when(F.col("status") == SUCCESS, F.col(_TS))).alias("last_ts"),
+        F.sum(F.when(failed, hits)).alias("_fails"))
+    return g.filter(F.col("last_ts").isNotNull()).select(
         "merchant_id",
         F.coalesce("_fails", F.lit(0)).cast("bigint").alias("failed_outage_txns"),
         days_inactive("last_ts", as_of).alias("days_inactive"),
