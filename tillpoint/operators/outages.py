@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillpoint.functions.money import pct, revenue, round_money
 from tillpoint.functions.time import DEFAULT_AS_OF, days_inactive, ntz_micros
 from tillpoint.operators.intervals import explode_days, keyed_lookup
-from tillpoint.operators.reports import FAILED, SUCCESS, status_counts
+from tillpoint.operators.reports import FAILED, SUCCESS
 from tillpoint.session import maybe_broadcast
 
 _TS = "transaction_datetime"
@@ -60,8 +60,21 @@ def mark_outage_failures(tx: DataFrame, outages: DataFrame) -> DataFrame:
 
 
 def status_summary(tx: DataFrame, outages: DataFrame) -> DataFrame:
-    """Total, successful and failed rows as stored and after outage marking."""
-    return status_counts(tx, "raw").unionByName(status_counts(mark_outage_failures(tx, outages), "outage_marked"))
+    """Total, successful and failed rows as stored and after outage marking, in one pass."""
+    flagged = flag_outages(tx.select("provider", _TS, "status"), outages)
+    inside = F.col("in_outage")
+    ok = F.col("status") == SUCCESS
+    failed = F.col("status") == FAILED
+    g = flagged.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(ok).alias("ok"), F.count_if(failed).alias("failed"),
+        F.count_if(ok & ~inside).alias("ok_marked"), F.count_if(failed | inside).alias("failed_marked"))
+    stages = F.array(
+        F.struct(F.lit("raw").alias("stage"), F.col("n").alias("total_rows"),
+                 F.col("ok").alias("successful_rows"), F.col("failed").alias("failed_rows")),
+        F.struct(F.lit("outage_marked").alias("stage"), F.col("n").alias("total_rows"),
+                 F.col("ok_marked").alias("successful_rows"), F.col("failed_marked").alias("failed_rows")))
+    return g.select(F.explode(stages).alias("s")).select("s.*")
 
 
 def outage_cost(tx: DataFrame, outages: DataFrame) -> DataFrame:
