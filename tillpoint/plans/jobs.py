@@ -22,6 +22,7 @@ from tillpoint.operators import (
     constraints,
     outages,
     pareto,
+    profile,
     reports,
     retention,
     rfm,
@@ -424,18 +425,8 @@ def approx_active_merchants_monthly(spark: SparkSession, tables_dir: str, rsd: f
 
 def merchant_profile(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One row per cleaned shop joining churn state, RFM label, outage failures and activity."""
-    shops = _shops(spark, tables_dir).select("merchant_id", "city", "segment")
-    churn = merchant_churn(spark, tables_dir, as_of).select("merchant_id", "churn_segmentation", "days_inactive")
-    seg = rfm_segments(spark, tables_dir, as_of).select(
-        "merchant_id", F.col("segment").alias("rfm_segment"), "RFM_Score")
-    fric = outage_friction(spark, tables_dir, as_of).select("merchant_id", "failed_outage_txns")
-    act = merchant_activity_rate(spark, tables_dir).select("merchant_id", "activity_rate_pct")
-    out = (shops.join(churn, "merchant_id").join(seg, "merchant_id", "left")
-           .join(fric, "merchant_id", "left").join(act, "merchant_id", "left"))
-    return out.select(
-        "merchant_id", "city", "segment", "churn_segmentation", "days_inactive", "rfm_segment", "RFM_Score",
-        F.coalesce("failed_outage_txns", F.lit(0)).cast("bigint").alias("failed_outage_txns"),
-        "activity_rate_pct")
+    return profile.merchant_profile(_payments(spark, tables_dir), _shops(spark, tables_dir),
+                                    _outages(spark, tables_dir), as_of)
 
 
 def refresh_all(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
