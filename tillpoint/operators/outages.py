@@ -15,7 +15,7 @@ from tillpoint.functions.money import pct, revenue, round_money
 from tillpoint.functions.time import DEFAULT_AS_OF, days_inactive, ntz_micros
 from tillpoint.operators.intervals import explode_days, keyed_lookup
 from tillpoint.operators.reports import FAILED, SUCCESS
-from tillpoint.session import maybe_broadcast
+from tillpoint.session import cut_lineage, maybe_broadcast
 
 _TS = "transaction_datetime"
 
@@ -129,6 +129,8 @@ def inactivity_distribution(friction: DataFrame, whisker: float = 1.5) -> DataFr
     it lies beyond ``whisker`` x IQR from the box; whiskers reach the farthest
     non-outlier values and never end inside the box.
     """
+    # Two passes read the shop-level friction table: materialise it once.
+    friction = cut_lineage(friction)
     d = F.col("days_inactive").cast("double")
     q = friction.groupBy("failed_outage_txns").agg(
         F.count(F.lit(1)).alias("n"), F.percentile(d, [0.25, 0.5, 0.75]).alias("_q"))
