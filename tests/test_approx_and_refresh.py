@@ -74,8 +74,9 @@ def test_refresh_resumes_after_a_failed_step(spark, data_dir, monkeypatch):
     assert all(s == "done" for k, s in log.items() if k.startswith("report_") and names.index(k[7:]) > 3)
     again = {r.status for r in jobs.refresh_all(spark, f"{data_dir}/sf0.001", out).collect()}
     assert again == {"skipped"}
-    churn = spark.read.parquet(f"{out}/reports/merchant_churn")
-    assert churn.count() == spark.read.parquet(f"{out}/cleaned/dim_merchant").count()
+    run = refresh_mod.Refresh(spark, f"{data_dir}/sf0.001", out)
+    churn = run.output("report_merchant_churn")
+    assert churn.count() == run.output("clean_dim_merchant").count()
 
 
 def test_warehouse_sql_query_runs_analyst_sql(spark, data_dir):

@@ -11,6 +11,7 @@ from tillpoint.operators import cleaning
 from tillpoint.plans import jobs
 from tillpoint.schemas import DIM_CAMPAIGN, DIM_MERCHANT, DIM_OUTAGE, FACT_TRANSACTION
 from tillpoint.sources.files import read_csv
+from tillpoint.sources import versioned
 from tillpoint.sources.tables import RawTables
 from tillpoint.sources.warehouse import Warehouse
 
@@ -54,10 +55,10 @@ def test_csv_export_round_trip(spark, data_dir):
              ("outage_log", "dim_outage", DIM_OUTAGE, ()),
              ("payments", "fact_transaction", FACT_TRANSACTION, ("campaign_id",))]
     for name, star, schema, sentinel in pairs:
-        back = read_csv(spark, f"{out}/{name}", schema, sentinel)
+        back = read_csv(spark, versioned.current_folder(spark, f"{out}/{name}"), schema, sentinel)
         assert rows_of(back.collect()) == rows_of(cleaned[star].collect())
         assert written[name] == cleaned[star].count()
-    header = spark.read.text(f"{out}/payments").first().value
+    header = spark.read.text(versioned.current_folder(spark, f"{out}/payments")).first().value
     assert header.split(",") == FACT_TRANSACTION.fieldNames()
 
 
@@ -73,3 +74,18 @@ def test_reset_load_and_query_catalog_tables(spark, data_dir):
                             "FROM wh_catalog_test.fact_transaction").first()
     assert (got.n, got.c) == (fact.count(), fact.filter(F.col("campaign_id").isNotNull()).count())
     assert got.lo is None or got.lo > 0
+
+
+def test_rewriting_a_table_commits_a_new_version_and_keeps_the_old(spark, data_dir):
+    import os
+
+    out = tempfile.mkdtemp(prefix="versioned-test-")
+    first = jobs.clean_outage_log(spark, f"{data_dir}/sf0.001", out)
+    folder_one = versioned.current_folder(spark, f"{out}/dim_outage")
+    second = jobs.clean_outage_log(spark, f"{data_dir}/odd", out)
+    folder_two = versioned.current_folder(spark, f"{out}/dim_outage")
+    assert folder_one != folder_two
+    assert versioned.latest_number(spark, f"{out}/dim_outage") == 2
+    assert os.path.isdir(folder_one.replace("file:", ""))
+    assert rows_of(spark.read.parquet(folder_one).collect()) == rows_of(first.collect())
+    assert rows_of(second.collect()) == rows_of(spark.read.parquet(folder_two).collect())

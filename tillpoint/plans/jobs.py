@@ -5,7 +5,8 @@ merchant_roster, campaign_calendar, outage_log), applies the operators and
 returns a DataFrame.  Jobs that must also write something (cleaned tables,
 CSV exports, the warehouse) take an output folder; when none is given they
 write under the session's checkpoint folder, which a cluster points at shared
-storage.
+storage.  A written table replaces the previous one by committing a newer
+version in its folder (:mod:`tillpoint.sources.versioned`); nothing is deleted.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from tillpoint.plans.refresh import Refresh
 from tillpoint.schemas import DIM_CAMPAIGN, DIM_MERCHANT, DIM_OUTAGE, FACT_TRANSACTION
 from tillpoint.session import scratch_path
 from tillpoint.sources.files import read_parquet, write_csv, write_fact, write_parquet
+from tillpoint.sources import versioned
 from tillpoint.sources.tables import RawTables
 from tillpoint.sources.warehouse import Warehouse
 
@@ -64,30 +66,34 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 def clean_merchant_roster(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the shop master file, write the shop dimension and return it."""
-    path = _out(spark, out_dir, "dim_merchant")
-    write_parquet(_shops(spark, tables_dir), path)
-    return read_parquet(spark, path, DIM_MERCHANT)
+    shops = _shops(spark, tables_dir)
+    folder = versioned.write_new_version(spark, _out(spark, out_dir, "dim_merchant"),
+                                         lambda f: write_parquet(shops, f))
+    return read_parquet(spark, folder, DIM_MERCHANT)
 
 
 def clean_campaign_calendar(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the promotion calendar, write the campaign dimension and return it."""
-    path = _out(spark, out_dir, "dim_campaign")
-    write_parquet(cleaning.clean_campaigns(_campaigns(spark, tables_dir)), path)
-    return read_parquet(spark, path, DIM_CAMPAIGN)
+    cal = cleaning.clean_campaigns(_campaigns(spark, tables_dir))
+    folder = versioned.write_new_version(spark, _out(spark, out_dir, "dim_campaign"),
+                                         lambda f: write_parquet(cal, f))
+    return read_parquet(spark, folder, DIM_CAMPAIGN)
 
 
 def clean_outage_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the incident log, write the outage dimension and return it."""
-    path = _out(spark, out_dir, "dim_outage")
-    write_parquet(cleaning.clean_outages(_outages(spark, tables_dir)), path)
-    return read_parquet(spark, path, DIM_OUTAGE)
+    log = cleaning.clean_outages(_outages(spark, tables_dir))
+    folder = versioned.write_new_version(spark, _out(spark, out_dir, "dim_outage"),
+                                         lambda f: write_parquet(log, f))
+    return read_parquet(spark, folder, DIM_OUTAGE)
 
 
 def clean_payments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the payment feed, write the fact partitioned by month and return it."""
-    path = _out(spark, out_dir, "fact_transaction")
-    write_fact(cleaning.clean_payments(_payments(spark, tables_dir)), path)
-    return read_parquet(spark, path, FACT_TRANSACTION)
+    fact = cleaning.clean_payments(_payments(spark, tables_dir))
+    folder = versioned.write_new_version(spark, _out(spark, out_dir, "fact_transaction"),
+                                         lambda f: write_fact(fact, f))
+    return read_parquet(spark, folder, FACT_TRANSACTION)
 
 
 def cleaning_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,7 +151,11 @@ ORDER BY 1, 2
 
 
 def export_cleaned_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the four cleaned tables as header CSV folders and report rows written."""
+    """Write the four cleaned tables as header CSV folders and report rows written.
+
+    Each table's CSV folder is a new committed version under ``<out_dir>/<table>``;
+    :func:`tillpoint.sources.versioned.current_folder` names the newest one.
+    """
     root = out_dir or scratch_path(spark, "csv")
     cleaned = cleaning.clean_all(_raw(spark, tables_dir))
     specs = [("merchant_roster", "dim_merchant", DIM_MERCHANT, ()),
@@ -157,7 +167,8 @@ def export_cleaned_csv(spark: SparkSession, tables_dir: str, out_dir: str | None
         # Kept on executor disk so that the count and the write share one computation.
         rows = cleaned[star].persist(StorageLevel.DISK_ONLY)
         counts.append((name, rows.count()))
-        write_csv(rows, f"{root.rstrip('/')}/{name}", sentinel)
+        versioned.write_new_version(spark, f"{root.rstrip('/')}/{name}",
+                                    lambda f, rows=rows, sentinel=sentinel: write_csv(rows, f, sentinel))
         rows.unpersist()
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")
 

@@ -1,9 +1,10 @@
 """The daily refresh: clean, check, load, and rebuild every report.
 
-Each step writes its output under ``out_dir`` and then a completion marker
-``_progress/<step>.json``.  Running the refresh again with the same
-``out_dir`` skips every step that already has a marker, so a refresh that
-failed half way resumes where it stopped instead of starting over.  Reports
+Each step writes its output into a fresh folder under ``out_dir`` and then a
+completion marker ``_progress/<step>.json`` naming that folder.  Running the
+refresh again with the same ``out_dir`` skips every step that already has a
+marker, so a refresh that failed half way resumes where it stopped instead of
+starting over; the folder of an interrupted attempt is simply never used.  Reports
 are built from the cleaned tables written by the first steps, i.e. the data
 the warehouse serves.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import json
 import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,50 +75,59 @@ class Refresh:
     def _marker(self, step: str) -> str:
         return f"{self.out}/_progress/{step}.json"
 
-    def _step(self, step: str, work: Callable[[], int]) -> None:
-        done = fs.read_text(self.spark, self._marker(step))
+    def _done(self, step: str) -> dict | None:
+        text = fs.read_text(self.spark, self._marker(step))
+        return None if text is None else json.loads(text)
+
+    def _step(self, step: str, work: Callable[[str], int]) -> None:
+        """Run ``work(folder)`` into a fresh folder unless the step already completed."""
+        done = self._done(step)
         if done is not None:
-            info = json.loads(done)
-            self.log.append((step, "skipped", int(info["rows"]), 0.0))
+            self.log.append((step, "skipped", int(done["rows"]), 0.0))
             return
         start = time.time()
-        rows = int(work())
-        fs.write_text_atomic(self.spark, self._marker(step), json.dumps({"rows": rows}))
+        folder = f"{self.out}/{step}-{uuid.uuid4().hex[:12]}"
+        rows = int(work(folder))
+        fs.write_text_atomic(self.spark, self._marker(step), json.dumps({"rows": rows, "folder": folder}))
         self.log.append((step, "done", rows, round(time.time() - start, 3)))
 
     def cleaned(self) -> dict[str, DataFrame]:
-        return {n: read_parquet(self.spark, f"{self.out}/cleaned/{n}", s) for n, s in CLEANED.items()}
+        """The cleaned tables written by this refresh's clean steps."""
+        return {n: read_parquet(self.spark, self._done(f"clean_{n}")["folder"], s) for n, s in CLEANED.items()}
 
     def run(self) -> DataFrame:
         candidates = cleaning.clean_all(self.raw)
         for name, df in candidates.items():
-            path = f"{self.out}/cleaned/{name}"
-
-            def clean_step(df=df, path=path, name=name):
-                (write_fact if name == "fact_transaction" else write_parquet)(df, path)
-                return read_parquet(self.spark, path, CLEANED[name]).count()
+            def clean_step(folder, df=df, name=name):
+                (write_fact if name == "fact_transaction" else write_parquet)(df, folder)
+                return read_parquet(self.spark, folder, CLEANED[name]).count()
 
             self._step(f"clean_{name}", clean_step)
 
-        def check_step():
-            path = f"{self.out}/constraint_violations"
-            write_parquet(constraints.check_constraints(self.cleaned()), path)
-            return self.spark.read.parquet(path).count()
+        def check_step(folder):
+            write_parquet(constraints.check_constraints(self.cleaned()), folder)
+            return self.spark.read.parquet(folder).count()
 
         self._step("check_constraints", check_step)
 
-        def load_step():
+        def load_step(folder):
             wh = Warehouse(self.spark, f"{self.out}/warehouse", self.namespace)
             result = wh.load(self.cleaned())
-            write_parquet(result, f"{self.out}/load_result")
+            write_parquet(result, folder)
             return sum(r["candidate_rows"] for r in result.collect() if r["loaded"])
 
         self._step("load_warehouse", load_step)
         for name, build in _reports().items():
-            def report_step(build=build, name=name):
-                path = f"{self.out}/reports/{name}"
-                write_parquet(build(self.cleaned()), path)
-                return self.spark.read.parquet(path).count()
+            def report_step(folder, build=build):
+                write_parquet(build(self.cleaned()), folder)
+                return self.spark.read.parquet(folder).count()
 
             self._step(f"report_{name}", report_step)
         return self.spark.createDataFrame(self.log, "step string, status string, rows bigint, seconds double")
+
+    def output(self, step: str) -> DataFrame:
+        """The table a completed step wrote (for example ``report_merchant_churn``)."""
+        done = self._done(step)
+        if done is None:
+            raise FileNotFoundError(f"step {step} has not completed under {self.out}")
+        return self.spark.read.parquet(done["folder"])

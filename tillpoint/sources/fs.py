@@ -1,9 +1,9 @@
 """Small file-system operations through Hadoop's FileSystem API.
 
 Paths may live on any file system the cluster is configured for (HDFS, an
-object store, a local disk in tests).  Commit markers are written to a
-temporary name and renamed, so a reader sees either the old or the new
-marker, never a partial one.
+object store, a local disk in tests).  Markers are written to a temporary
+name and renamed, so a reader sees a whole marker or none.  Nothing here
+deletes or overwrites a file.
 """
 
 from __future__ import annotations
@@ -38,17 +38,20 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
-    """Write ``text`` to ``path`` by writing a temporary file and renaming it."""
+    """Create ``path`` holding ``text``: written under a temporary name, then renamed.
+
+    Fails when ``path`` already exists; a marker is never replaced.
+    """
     p, fs = _path(spark, path)
+    if fs.exists(p):
+        raise FileExistsError(path)
     tmp, _ = _path(spark, f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    if not fs.rename(tmp, p):
+    if fs.exists(p) or not fs.rename(tmp, p):
         raise OSError(f"could not commit {path}")
 
 
@@ -58,9 +61,3 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this process created in the same run (never a caller's path)."""
-    p, fs = _path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)

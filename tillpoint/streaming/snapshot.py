@@ -1,17 +1,16 @@
 """A keyed table that streaming batches upsert into, committed atomically.
 
 Rows are spread over ``buckets`` hash buckets of the key.  A merge rewrites
-only the buckets that the batch touches, into a folder named after the batch
-(``e<epoch>/bucket=<b>``), and then replaces the commit marker ``_CURRENT``
-(write-then-rename) with the new bucket map.  Readers resolve the marker, so
-they see a batch wholly or not at all.  A batch whose epoch is not newer than
-the committed one is skipped, so replaying a batch after a restart changes
-nothing.
+only the buckets that the batch touches, into a fresh folder of that batch,
+and then commits a new numbered marker (the batch's epoch) holding the full
+bucket map (see :mod:`tillpoint.sources.versioned`).  Readers resolve the
+newest marker, so they see a batch wholly or not at all.  A batch whose epoch
+is not newer than the committed one is skipped, so replaying a batch after a
+restart changes nothing.  Superseded bucket folders are left in place.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
@@ -19,9 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillpoint.sources import fs
+from tillpoint.sources import versioned
 
-MARKER = "_CURRENT"
 BUCKET = "bucket"
 
 
@@ -37,17 +35,16 @@ class KeyedSnapshot:
         self.buckets = buckets
 
     def _state(self) -> dict:
-        text = fs.read_text(self.spark, f"{self.root}/{MARKER}")
-        return json.loads(text) if text else {"epoch": -1, "parts": {}}
+        return versioned.latest(self.spark, self.root) or {"number": -1, "parts": {}}
 
     def committed_epoch(self) -> int:
-        return int(self._state()["epoch"])
+        return int(self._state()["number"])
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
 
     def _read_parts(self, parts: dict[str, str], wanted: Sequence[int] | None = None) -> DataFrame:
-        paths = [f"{self.root}/{folder}/{BUCKET}={b}" for b, folder in sorted(parts.items(), key=lambda x: int(x[0]))
+        paths = [f"{folder}/{BUCKET}={b}" for b, folder in sorted(parts.items(), key=lambda x: int(x[0]))
                  if wanted is None or int(b) in wanted]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
@@ -66,7 +63,7 @@ class KeyedSnapshot:
         into one row per key; by default a new row replaces the old one.
         """
         state = self._state()
-        if epoch <= int(state["epoch"]):
+        if epoch <= int(state["number"]):
             return False
         # The batch is read twice (touched buckets, then the merge): keep it so the
         # micro-batch plan runs once.
@@ -82,7 +79,7 @@ class KeyedSnapshot:
                resolve: Callable[[DataFrame], DataFrame] | None) -> None:
         # One row per touched bucket: at most ``buckets`` rows reach the Spark driver.
         touched = sorted(r[BUCKET] for r in updates.select(BUCKET).distinct().collect())
-        folder = f"e{epoch:09d}"
+        folder = versioned.new_folder(self.root, epoch, prefix="e")
         if touched:
             old = self._read_parts(state["parts"], touched).withColumn(BUCKET, self._bucket())
             if resolve is None:
@@ -90,8 +87,8 @@ class KeyedSnapshot:
                 merged = kept.unionByName(updates)
             else:
                 merged = resolve(old.unionByName(updates)).withColumn(BUCKET, self._bucket())
-            (merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET)
-             .parquet(f"{self.root}/{folder}"))
+            (merged.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET)
+             .parquet(folder))
         parts = dict(state["parts"])
         parts.update({str(b): folder for b in touched})
-        fs.write_text_atomic(self.spark, f"{self.root}/{MARKER}", json.dumps({"epoch": epoch, "parts": parts}))
+        versioned.commit(self.spark, self.root, epoch, {"parts": parts})
