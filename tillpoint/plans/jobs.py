@@ -105,7 +105,21 @@ def duplicate_payment_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def warehouse_constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return constraints.check_constraints(cleaning.clean_all(_raw(spark, tables_dir)))
+    """Every row the star schema would reject, counted per table, column and rule.
+
+    The cleaned candidates are kept on executor disk while the checks run, so
+    the cleaning is computed once for the per-table rules and the foreign-key
+    check; the result (one row per failing rule) is materialised and the
+    candidates released.
+    """
+    candidates = {n: df.persist(StorageLevel.DISK_ONLY)
+                  for n, df in cleaning.clean_all(_raw(spark, tables_dir)).items()}
+    try:
+        rows = constraints.check_constraints(candidates).collect()
+    finally:
+        for df in candidates.values():
+            df.unpersist()
+    return spark.createDataFrame(rows, constraints.RESULT_SCHEMA)
 
 
 def load_warehouse(spark: SparkSession, tables_dir: str, root: str | None = None,
