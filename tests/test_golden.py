@@ -219,3 +219,11 @@ def test_ramadan_flag_boundaries(spark):
     df = spark.createDataFrame(rows, "transaction_id string, transaction_datetime timestamp_ntz")
     flags = {x.transaction_id: x.in_season for x in calendar.flag_ramadan_period(df).collect()}
     assert flags == {"a": False, "b": True, "c": True, "d": False}
+
+
+def test_status_counts_and_value_counts(tx, shops):
+    row = reports.status_counts(tx, "raw").first()
+    assert tuple(row) == ("raw", 12, 9, 3)
+    cities = [tuple(x) for x in reports.merchant_city_distribution(shops).collect()]
+    assert cities[0] == ("Casablanca", 2) or cities[0] == ("Rabat", 2)
+    assert sorted(cities) == [("Agadir", 1), ("Casablanca", 2), ("Fès", 1), ("Rabat", 2)]

@@ -118,11 +118,3 @@ STAR_SCHEMA = {
                     "provider": ID_LIMIT, "payment_method": ID_LIMIT, "status": ID_LIMIT},
     ),
 }
-
-# Which raw table each star-schema table is cleaned from.
-STAR_SOURCES = {
-    "dim_merchant": "merchant_roster",
-    "dim_campaign": "campaign_calendar",
-    "dim_outage": "outage_log",
-    "fact_transaction": "payments",
-}
