@@ -485,3 +485,8 @@ def provider_daily_downtime(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merchant_reactivations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shops that came back after more than 30 days without a successful payment."""
     return retention.merchant_reactivations(_payments(spark, tables_dir))
+
+
+def merchant_lifetime_value(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Revenue of every cleaned shop from joining to the as-of date, in total and per month observed."""
+    return retention.merchant_lifetime_value(_payments(spark, tables_dir), _shops(spark, tables_dir), as_of)
