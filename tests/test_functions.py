@@ -91,7 +91,14 @@ def test_landing_csv_keeps_first_occurrence_order(spark, tmp_path):
               for i in range(2000)]
     path = tmp_path / "roster.csv"
     path.write_text("\n".join(lines) + "\n")
-    df = read_landing_csv(spark, str(path), date_cols=["join_date"])
+    # Small splits so that the one file is read by several tasks.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_landing_csv(spark, str(path), date_cols=["join_date"]).cache()
+        assert df.rdd.getNumPartitions() > 5
+        df.count()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert df.count() == 2000
     assert df.filter(F.col("city").isNull()).count() == len([i for i in range(2000) if i % 7 == 0])
     first = df.withColumn("_rn", F.row_number().over(Window.partitionBy("merchant_id").orderBy(SOURCE_ORDER)))
