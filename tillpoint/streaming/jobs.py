@@ -270,10 +270,14 @@ def upsert_payments(spark: SparkSession, source_dir: str, target_root: str, chec
 
 
 def incremental_payment_upsert(spark: SparkSession, tables_dir: str, target_root: str | None = None,
-                               checkpoint: str | None = None) -> DataFrame:
-    """Merge the payment feed into the latest-version fact and return the fact."""
+                               checkpoint: str | None = None, buckets: int = 16) -> DataFrame:
+    """Merge the payment feed into the latest-version fact and return the fact.
+
+    ``buckets`` sets how finely the target is split; a batch rewrites only the
+    buckets holding its transaction ids.
+    """
     base = scratch_path(spark, "upsert")
     target_root = target_root or f"{base}/target"
-    upsert_payments(spark, tables_dir, target_root, checkpoint or f"{base}/checkpoint")
-    return KeyedSnapshot(spark, target_root, ["transaction_id"], RAW_PAYMENTS).read()
+    upsert_payments(spark, tables_dir, target_root, checkpoint or f"{base}/checkpoint", buckets=buckets)
+    return KeyedSnapshot(spark, target_root, ["transaction_id"], RAW_PAYMENTS, buckets=buckets).read()
 
