@@ -89,3 +89,18 @@ def test_rewriting_a_table_commits_a_new_version_and_keeps_the_old(spark, data_d
     assert os.path.isdir(folder_one.replace("file:", ""))
     assert rows_of(spark.read.parquet(folder_one).collect()) == rows_of(first.collect())
     assert rows_of(second.collect()) == rows_of(spark.read.parquet(folder_two).collect())
+
+
+def test_managed_tables_are_never_dropped(spark):
+    import pytest
+
+    from tillpoint.sources.warehouse import drop_external_table
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS wh_guard_test")
+    spark.sql("DROP TABLE IF EXISTS wh_guard_test.kept")
+    spark.sql("CREATE TABLE wh_guard_test.kept (x int) USING parquet")
+    spark.sql("INSERT INTO wh_guard_test.kept VALUES (1)")
+    with pytest.raises(ValueError):
+        drop_external_table(spark, "wh_guard_test", "kept")
+    assert spark.table("wh_guard_test.kept").count() == 1
+    drop_external_table(spark, "wh_guard_test", "absent")
