@@ -135,3 +135,20 @@ def test_closed_windows_are_final(spark, data_dir, chunks):
     sj.hourly_failures(spark, src, paths, pattern="*.parquet", max_files=1)
     final = set(rows_of(sj.read_hourly_failures(spark, paths).collect()))
     assert early and set(early) <= final
+
+
+def test_long_running_query_with_interval(spark, data_dir, chunks):
+    paths, src = _paths()
+    os.makedirs(src)
+    _land(src, chunks[:2], 0)
+    query = sj.monthly_totals(spark, src, paths, pattern="*.parquet", available_now=False, interval="1 second")
+    try:
+        query.processAllAvailable()
+        _land(src, chunks[2:], 2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    kept, _ = sj.read_monthly_totals(spark, paths)
+    raw = _raw(spark, data_dir).distinct()
+    is_late = F.col("received_at") > F.col("transaction_datetime") + F.expr("INTERVAL 7 DAYS")
+    assert kept.agg(F.sum("total_txns")).first()[0] == raw.filter(~is_late & (F.col("status") == SUCCESS)).count()

@@ -78,11 +78,17 @@ def payment_feed(spark: SparkSession, source_dir: str, pattern: str = "payments.
     return drop_resent(raw_feed(spark, source_dir, pattern, max_files))
 
 
-def _run(writer, available_now: bool = True):
-    q = (writer.trigger(availableNow=True) if available_now else writer).start()
+def _run(writer, available_now: bool = True, interval: str | None = None):
+    """Process what is available and stop, or start a long-running query and return it.
+
+    ``interval`` (for example ``"1 minute"``) spaces the micro-batches of a
+    long-running query; without it each batch starts when the last ends.
+    """
     if available_now:
+        q = writer.trigger(availableNow=True).start()
         q.awaitTermination()
-    return q
+        return q
+    return (writer.trigger(processingTime=interval) if interval else writer).start()
 
 
 def _late(days: int) -> F.Column:
@@ -92,12 +98,12 @@ def _late(days: int) -> F.Column:
 # -- landing -------------------------------------------------------------------------
 
 def land_payments(spark: SparkSession, source_dir: str, paths: StreamPaths, pattern: str = "payments.parquet",
-                  max_files: int | None = None, available_now: bool = True):
+                  max_files: int | None = None, available_now: bool = True, interval: str | None = None):
     """Append each delivery once to the landing table (Spark's exactly-once file sink)."""
     feed = payment_feed(spark, source_dir, pattern, max_files).drop("_wm")
     writer = (feed.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", paths.checkpoint).option("path", paths.sink))
-    return _run(writer, available_now)
+    return _run(writer, available_now, interval)
 
 
 def read_landing(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -124,7 +130,7 @@ MONTHLY_SCHEMA = T.StructType([
 
 
 def monthly_totals(spark: SparkSession, source_dir: str, paths: StreamPaths, pattern: str = "payments.parquet",
-                   max_files: int | None = None, available_now: bool = True):
+                   max_files: int | None = None, available_now: bool = True, interval: str | None = None):
     """Keep per-month successful totals, and late-row counts as a side output, current."""
     feed = payment_feed(spark, source_dir, pattern, max_files)
     ok = F.col("status") == SUCCESS
@@ -137,7 +143,7 @@ def monthly_totals(spark: SparkSession, source_dir: str, paths: StreamPaths, pat
     target = KeyedSnapshot(spark, paths.sink, ["month", "late"], MONTHLY_SCHEMA, buckets=4)
     writer = (agg.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint)
               .foreachBatch(lambda df, epoch: target.merge(df, epoch)))
-    return _run(writer, available_now)
+    return _run(writer, available_now, interval)
 
 
 def read_monthly_totals(spark: SparkSession, paths: StreamPaths) -> tuple[DataFrame, DataFrame]:
@@ -168,7 +174,7 @@ HOURLY_SCHEMA = T.StructType([
 
 
 def hourly_failures(spark: SparkSession, source_dir: str, paths: StreamPaths, pattern: str = "payments.parquet",
-                    max_files: int | None = None, available_now: bool = True):
+                    max_files: int | None = None, available_now: bool = True, interval: str | None = None):
     """Hourly attempts and failures per provider, windows closed by a one-day watermark.
 
     A kept row is at most one day late, so once the event-time watermark
@@ -187,7 +193,7 @@ def hourly_failures(spark: SparkSession, source_dir: str, paths: StreamPaths, pa
     target = KeyedSnapshot(spark, paths.sink, ["provider", "window_start"], HOURLY_SCHEMA, buckets=8)
     writer = (agg.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint)
               .foreachBatch(lambda df, epoch: target.merge(df, epoch)))
-    return _run(writer, available_now)
+    return _run(writer, available_now, interval)
 
 
 def read_hourly_failures(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -227,7 +233,7 @@ ACTIVITY_SCHEMA = T.StructType([
 
 def merchant_last_activity(spark: SparkSession, source_dir: str, paths: StreamPaths,
                            pattern: str = "payments.parquet", max_files: int | None = None,
-                           available_now: bool = True, buckets: int = 16):
+                           available_now: bool = True, buckets: int = 16, interval: str | None = None):
     """Per shop, latest successful payment time and successful count, upserted each batch."""
     feed = payment_feed(spark, source_dir, pattern, max_files)
     agg = (feed.filter((F.col("status") == SUCCESS) & F.col("merchant_id").isNotNull())
@@ -237,7 +243,7 @@ def merchant_last_activity(spark: SparkSession, source_dir: str, paths: StreamPa
     target = KeyedSnapshot(spark, paths.sink, ["merchant_id"], ACTIVITY_SCHEMA, buckets=buckets)
     writer = (agg.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint)
               .foreachBatch(lambda df, epoch: target.merge(df, epoch)))
-    return _run(writer, available_now)
+    return _run(writer, available_now, interval)
 
 
 def stream_merchant_last_activity(spark: SparkSession, tables_dir: str,
@@ -256,7 +262,7 @@ def latest_per_transaction(rows: DataFrame) -> DataFrame:
 
 def upsert_payments(spark: SparkSession, source_dir: str, target_root: str, checkpoint: str,
                     pattern: str = "payments.parquet", max_files: int | None = None,
-                    available_now: bool = True, buckets: int = 16):
+                    available_now: bool = True, buckets: int = 16, interval: str | None = None):
     """Merge the feed batch by batch into a fact keyed by ``transaction_id`` (latest delivery wins)."""
     target = KeyedSnapshot(spark, target_root, ["transaction_id"], RAW_PAYMENTS, buckets=buckets)
     reader = spark.readStream.schema(RAW_PAYMENTS).option("pathGlobFilter", pattern)
@@ -266,7 +272,7 @@ def upsert_payments(spark: SparkSession, source_dir: str, target_root: str, chec
     writer = (feed.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, epoch: target.merge(latest_per_transaction(df), epoch,
                                                            resolve=latest_per_transaction)))
-    return _run(writer, available_now)
+    return _run(writer, available_now, interval)
 
 
 def incremental_payment_upsert(spark: SparkSession, tables_dir: str, target_root: str | None = None,
