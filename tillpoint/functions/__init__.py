@@ -18,7 +18,8 @@ from tillpoint.functions.time import (
 )
 
 __all__ = [
-    "DEFAULT_AS_OF", "date_lit", "days_inactive", "event_time", "from_event_time", "month_index", "month_text", "null_to_sentinel",
-    "parse_date", "parse_timestamp", "pct", "revenue", "round_money", "round_ratio", "sentinel_to_null",
-    "strip_text", "strip_title", "timestamp_text", "title_case", "ts_ntz", "whole_days",
+    "DEFAULT_AS_OF", "date_lit", "days_inactive", "event_time", "from_event_time", "month_index",
+    "month_text", "null_to_sentinel", "parse_date", "parse_timestamp", "pct", "revenue", "round_money",
+    "round_ratio", "sentinel_to_null", "strip_text", "strip_title", "timestamp_text", "title_case",
+    "ts_ntz", "whole_days",
 ]
