@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -77,3 +79,23 @@ def test_rank_first_breaks_ties_by_key(spark):
     df = spark.createDataFrame([("b", 1), ("a", 1), (None, 1), ("c", 0)], "k string, v int")
     got = {r.k: r.rank for r in rank_first(df, "v", "k").collect()}
     assert got == {"c": 1, "a": 2, "b": 3, None: 4}
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.integers(0, 6), min_size=1, max_size=300), st.integers(1, 12))
+def test_positions_property(spark, values, buckets):
+    df = spark.createDataFrame([(f"k{i:04d}", v) for i, v in enumerate(values)], "id string, v bigint")
+    order = [F.col("v").asc(), F.col("id").asc()]
+    got = global_positions(df, order, tie_cols=["v"], measure="v", buckets=buckets).collect()
+    rows = sorted(((v, f"k{i:04d}") for i, v in enumerate(values)))
+    pos = {key: i + 1 for i, (_, key) in enumerate(rows)}
+    first = {}
+    last = {}
+    for i, (v, _) in enumerate(rows):
+        first.setdefault(v, i + 1)
+        last[v] = i + 1
+    for r in got:
+        assert r._pos == pos[r.id]
+        assert (r._tie_first, r._tie_last) == (first[r.v], last[r.v])
+        assert r._cum == sum(v for v, k in rows[:pos[r.id]])
+        assert r._tie_cum == sum(v for v, _ in rows[:last[r.v]])
