@@ -210,9 +210,9 @@ def read_closed_hourly_failures(spark: SparkSession, paths: StreamPaths) -> Data
     later window.  This is the append-only view for alerting.
     """
     t = read_hourly_failures(spark, paths)
-    latest = t.agg(F.max("window_end").alias("_latest"))
+    latest = t.agg(F.max("window_end").cast("string")).first()[0]
     bound = F.make_dt_interval(days=F.lit(HOURLY_LATENESS_DAYS))
-    return t.crossJoin(F.broadcast(latest)).filter(F.col("window_end") + bound <= F.col("_latest")).drop("_latest")
+    return t.filter(F.col("window_end") + bound <= F.lit(latest).cast("timestamp_ntz"))
 
 
 def stream_provider_failures_hourly(spark: SparkSession, tables_dir: str,
