@@ -99,3 +99,16 @@ def test_positions_property(spark, values, buckets):
         assert (r._tie_first, r._tie_last) == (first[r.v], last[r.v])
         assert r._cum == sum(v for v, k in rows[:pos[r.id]])
         assert r._tie_cum == sum(v for v, _ in rows[:last[r.v]])
+
+
+def test_sequence_ids_are_gap_free_and_never_truncated(spark):
+    from tillpoint.operators.sequence import assign_sequence_ids
+
+    n = 1_000_123
+    df = spark.range(n).select((F.col("id") % 977).alias("t"), F.col("id").cast("string").alias("k"))
+    ids = assign_sequence_ids(df, ["t", "k"], ["k"])
+    stats = ids.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("sequence_id").alias("distinct"),
+                    F.max(F.length("sequence_id")).alias("longest")).first()
+    assert (stats.rows, stats.distinct, stats.longest) == (n, n, len("TXN") + 7)
+    assert ids.filter(F.col("sequence_id") == "TXN1000123").count() == 1
+    assert ids.filter(F.col("sequence_id") == "TXN000001").count() == 1
