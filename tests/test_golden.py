@@ -227,3 +227,19 @@ def test_status_counts_and_value_counts(tx, shops):
     cities = [tuple(x) for x in reports.merchant_city_distribution(shops).collect()]
     assert cities[0] == ("Casablanca", 2) or cities[0] == ("Rabat", 2)
     assert sorted(cities) == [("Agadir", 1), ("Casablanca", 2), ("Fès", 1), ("Rabat", 2)]
+
+
+def test_no_transactions(spark, shops, outs):
+    empty = spark.createDataFrame([], RAW_PAYMENTS)
+    assert reports.monthly_financials(empty).count() == 0
+    assert reports.city_margins(empty, shops).count() == 0
+    assert pareto.pareto_contribution(empty).count() == 0
+    assert pareto.pareto_cutoff(empty).count() == 0
+    assert rfm.rfm_scores(rfm.rfm_metrics(empty)).count() == 0
+    assert [tuple(x) for x in rfm.rfm_distribution(rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(empty))))
+            .collect()] == [("Core VIP", 0), ("Loyal Active", 0), ("At Risk / Inactive", 0), ("Churned", 0)]
+    labels = {x.churn_segmentation for x in retention.merchant_churn(empty, shops).collect()}
+    assert labels == {"Churned"}
+    assert outages.friction_correlation(outages.outage_friction(empty, outs)).first().pearson_r is None
+    kpis = reports.headline_kpis(empty).first()
+    assert (kpis.total_gmv_mad, kpis.blended_take_rate_pct, kpis.total_attempts) == (None, None, 0)
