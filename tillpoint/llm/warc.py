@@ -158,7 +158,8 @@ def read_archive(manifest: DataFrame, folder: str) -> DataFrame:
                             found = []
                     yield pa.RecordBatch.from_pylist(found, schema=SCHEMA)
 
-    return (manifest.select("file").repartition("file").mapInArrow(
+    # a fixed number of partitions: the manifest is tiny, and Spark would hand all its files to one task
+    return (manifest.select("file").repartition(max(1, manifest.count()), "file").mapInArrow(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"))
 
 
