@@ -69,7 +69,7 @@ SHIFTS = _shift_tables(32)
 
 
 def masked_crc32c(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Masked CRC-32C of ``data[offsets[i]:offsets[i + 1]]`` for every i; each part has 4 bytes or more.
+    """Masked CRC-32C of ``data[offsets[i]:offsets[i + 1]]`` for every i; no part is empty.
 
     All parts advance together: CRCs of 64-byte blocks are taken column by column, carried over the
     blocks that follow them, and XORed.
@@ -80,7 +80,7 @@ def masked_crc32c(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     padded = np.zeros(int(ends[-1]) * BLOCK if len(ends) else 0, np.uint8)
     starts = ends * BLOCK - lengths  # zeros in front leave a CRC that starts at 0 as it is
     padded[words.spread(starts, lengths)] = data[offsets[0]:offsets[-1]]
-    padded[words.spread(starts, np.full(len(lengths), 4))] ^= 0xFF
+    padded[words.spread(starts, np.minimum(lengths, 4))] ^= 0xFF  # a CRC begins with all 32 bits set
     columns = np.ascontiguousarray(padded.reshape(-1, BLOCK).T)
     crc = np.zeros(columns.shape[1], np.uint32)
     for column in columns:
@@ -89,7 +89,9 @@ def masked_crc32c(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     for k in range(int(after.max(initial=0)).bit_length()):
         at = np.flatnonzero(after >> k & 1)
         crc[at] = _shift(crc[at], SHIFTS[k])
-    crc = ~np.bitwise_xor.reduceat(crc, ends - blocks) if len(ends) else crc
+    if len(ends):
+        late = np.uint64(0xFFFFFFFF) >> np.minimum(8 * lengths, 32).astype(np.uint64)  # what 4 bytes would have taken in
+        crc = ~(np.bitwise_xor.reduceat(crc, ends - blocks) ^ late.astype(np.uint32))
     return ((crc >> 15) | (crc << 17)) + np.uint32(0xA282EAD8)
 
 
