@@ -35,8 +35,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _with_least(edges: DataFrame) -> DataFrame:
     """``edges`` with ``m``, the least ``v`` of each ``u``."""
     least = edges.groupBy("u").agg(F.min("v").alias("m"))
-    # dealt out by another column, so that the join shuffles both sides and can split a node with many edges
-    return edges.join(least.repartition("m"), "u")
+    # dealt out by one column more, so that the join shuffles both sides and can split a node with many edges
+    return edges.join(least.repartition("u", "m"), "u")
 
 
 def local_roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:

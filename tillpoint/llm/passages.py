@@ -69,7 +69,7 @@ def _repeats(chunks: DataFrame) -> DataFrame:
     """Stretches ``first`` to ``last`` of a document whose chunks all occur ``shift`` lines further on in ``ref``."""
     again = (chunks.groupBy("hash").agg(F.min(F.struct("id", "at")).alias("ref"), F.count("*").alias("n")).where("n > 1")
              .select("hash", F.col("ref.id").alias("ref"), F.col("ref.at").alias("ref_at")))
-    hits = (chunks.join(again.repartition("ref_at"), "hash")
+    hits = (chunks.join(again.repartition("hash", "ref_at"), "hash")
             .where(~(F.col("id").eqNullSafe(F.col("ref")) & (F.col("at") == F.col("ref_at"))))
             .select("id", "at", "ref", (F.col("ref_at") - F.col("at")).alias("shift")))
     line = Window.partitionBy("id", "ref", "shift").orderBy("at")

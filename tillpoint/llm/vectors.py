@@ -121,7 +121,7 @@ def _blocks(rows: DataFrame) -> DataFrame:
 
     dealt = cut_lineage(rows.mapInArrow(nearest, "label string, size int, rep long, n long, vector array<double>, cell long"))
     cells = dealt.groupBy("label", "size", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
-    grouped = (dealt.join(cells.repartition("parts"), ["label", "size", "cell"])
+    grouped = (dealt.join(cells.repartition("cell", "parts"), ["label", "size", "cell"])
                .groupBy("label", "size", "cell", F.pmod(F.xxhash64("rep"), "parts").alias("part"))
                .agg(F.collect_list("rep").alias("reps"), F.collect_list("n").alias("ns"), F.flatten(F.collect_list("vector")).alias("x"))
                .withColumn("block", F.concat_ws("/", "cell", "part")))
@@ -194,7 +194,7 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     named = (reps.join(links.withColumnRenamed("a", "rep"), "rep", "left").join(roots.withColumnRenamed("node", "rep"), "rep", "left")
              .select("label", "vector", (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
                      F.coalesce("root", "rep").alias("component_id")))
-    return (rows.join(named.repartition("n_links"), ["label", "vector"], "left")
+    return (rows.join(named.repartition("vector", "n_links"), ["label", "vector"], "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")))
 
 

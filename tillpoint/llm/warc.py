@@ -63,7 +63,7 @@ def write_archive(pages: DataFrame, folder: str, *, file_bytes: int = FILE_BYTES
     sizes = cut_lineage(rows.mapInArrow(_sizes, "page_id long, bytes long, sha string, packed long"))
     stored = (sizes.where(F.col("bytes") >= least_revisit).groupBy("sha", "bytes")
               .agg(F.max("page_id").alias("target"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    revisits = (sizes.join(stored.repartition("target"), ["sha", "bytes"]).where("page_id <> target")
+    revisits = (sizes.join(stored.repartition("sha", "target"), ["sha", "bytes"]).where("page_id <> target")
                 .select("page_id", "target"))
     ends, total = _file_ends(sizes, file_bytes, least_files)
     at = F.lit(0)
