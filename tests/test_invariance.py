@@ -40,3 +40,14 @@ def test_hourly_windows_independent_of_zone(settings, data_dir):
     base = rows_of(stream_jobs.stream_provider_failures_hourly(spark, folder).collect())
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     assert rows_of(stream_jobs.stream_provider_failures_hourly(spark, folder).collect()) == base
+
+
+def test_outage_failures_do_not_depend_on_ansi_mode(spark, data_dir):
+    results = []
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            results.append(rows_of(jobs.outage_friction(spark, f"{data_dir}/sf0.001").collect()))
+        finally:
+            spark.conf.unset("spark.sql.ansi.enabled")
+    assert results[0] == results[1]

@@ -112,3 +112,14 @@ def test_sequence_ids_are_gap_free_and_never_truncated(spark):
     assert (stats.rows, stats.distinct, stats.longest) == (n, n, len("TXN") + 7)
     assert ids.filter(F.col("sequence_id") == "TXN1000123").count() == 1
     assert ids.filter(F.col("sequence_id") == "TXN000001").count() == 1
+
+
+def test_scores_count_all_shops_when_the_top_value_is_tied(spark):
+    from decimal import Decimal
+
+    from tillpoint.operators.rfm import rfm_scores
+
+    rows = [(f"M{i}", r, i + 1, Decimal(i + 1)) for i, r in enumerate([1, 2, 3, 4, 5, 5, 5, 5])]
+    got = {r["merchant_id"]: r["R_Score"] for r in rfm_scores(
+        spark.createDataFrame(rows, "merchant_id string, recency int, frequency long, monetary decimal(38,6)")).collect()}
+    assert [got[f"M{i}"] for i in range(8)] == [4, 4, 3, 3, 2, 2, 2, 2]

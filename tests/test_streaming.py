@@ -102,9 +102,9 @@ def test_upsert_laws(spark, data_dir, chunks):
         results.append(rows_of(target.read().collect()))
         # Merging a batch again changes nothing; replaying a committed epoch is skipped.
         again = spark.read.schema(RAW_PAYMENTS).parquet(f"{src}/batch_000.parquet")
-        assert not target.merge(again, target.committed_epoch(), resolve=sj.latest_per_transaction)
-        target.merge(sj.latest_per_transaction(again), target.committed_epoch() + 1,
-                     resolve=sj.latest_per_transaction)
+        last = target.committed_epoch(f"{base}/ck")
+        assert last == 4 and not target.merge(again, last, resolve=sj.latest_per_transaction, stream=f"{base}/ck")
+        target.merge(sj.latest_per_transaction(again), last + 1, resolve=sj.latest_per_transaction, stream=f"{base}/ck")
         assert rows_of(target.read().collect()) == results[-1]
     assert results[0] == results[1] == want
 
@@ -152,3 +152,28 @@ def test_long_running_query_with_interval(spark, data_dir, chunks):
     raw = _raw(spark, data_dir).distinct()
     is_late = F.col("received_at") > F.col("transaction_datetime") + F.expr("INTERVAL 7 DAYS")
     assert kept.agg(F.sum("total_txns")).first()[0] == raw.filter(~is_late & (F.col("status") == SUCCESS)).count()
+
+
+def test_files_out_of_arrival_order_lose_nothing(spark, data_dir, chunks):
+    paths, src = _paths()
+    os.makedirs(src)
+    _land(src, [chunks[i] for i in (4, 0, 2, 1, 3)], 0)
+    sj.land_payments(spark, src, paths, pattern="*.parquet", max_files=1)
+    assert rows_of(sj.read_landing(spark, paths).collect()) == rows_of(_raw(spark, data_dir).distinct().collect())
+
+
+def test_a_table_stored_as_a_folder_is_streamed(spark, data_dir, chunks):
+    _, src = _paths()
+    os.makedirs(f"{src}/payments.parquet")
+    _land(f"{src}/payments.parquet", chunks, 0)
+    assert sj.stream_payment_landing(spark, src).count() == _raw(spark, data_dir).distinct().count()
+
+
+def test_two_deliveries_merge_into_one_target(spark, chunks):
+    base, ids = tempfile.mkdtemp(prefix="upsert-test-"), set()
+    for day, part in enumerate(chunks[:2]):
+        os.makedirs(f"{base}/{day}")
+        pq.write_table(part, f"{base}/{day}/payments.parquet")
+        ids |= set(part["transaction_id"].to_pylist())
+        merged = sj.incremental_payment_upsert(spark, f"{base}/{day}", target_root=f"{base}/target", buckets=4)
+    assert merged.count() == len(ids)

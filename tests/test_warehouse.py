@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.conftest import rows_of
 from tillpoint.operators import cleaning
 from tillpoint.plans import jobs
-from tillpoint.schemas import DIM_CAMPAIGN, DIM_MERCHANT, DIM_OUTAGE, FACT_TRANSACTION
+from tillpoint.schemas import DIM_CAMPAIGN, DIM_MERCHANT, DIM_OUTAGE, FACT_TRANSACTION, RAW_PAYMENTS
 from tillpoint.sources.files import read_csv
 from tillpoint.sources import versioned
 from tillpoint.sources.tables import RawTables
@@ -42,7 +42,7 @@ def test_rejected_load_leaves_previous_version(spark, data_dir):
     assert wh.current_version() == 1
     assert rows_of(wh.table("dim_merchant").collect()) == before
     assert wh.sql("SELECT count(*) AS n FROM fact_transaction").first().n == first["fact_transaction"].candidate_rows
-    assert spark.table("wh_test.dim_outage").count() == first["dim_outage"].candidate_rows
+    assert all(spark.table(f"wh_test.{name}").count() == r.candidate_rows for name, r in first.items())
 
 
 def test_csv_export_round_trip(spark, data_dir):
@@ -104,3 +104,9 @@ def test_managed_tables_are_never_dropped(spark):
         drop_external_table(spark, "wh_guard_test", "kept")
     assert spark.table("wh_guard_test.kept").count() == 1
     drop_external_table(spark, "wh_guard_test", "absent")
+
+
+def test_an_empty_feed_is_cleaned_to_an_empty_fact(spark):
+    folder = tempfile.mkdtemp(prefix="empty-test-")
+    spark.createDataFrame([], RAW_PAYMENTS).write.parquet(f"{folder}/payments.parquet")
+    assert jobs.clean_payments(spark, folder).count() == 0

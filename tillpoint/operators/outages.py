@@ -15,7 +15,7 @@ from tillpoint.functions.money import pct, revenue, round_money
 from tillpoint.functions.time import DEFAULT_AS_OF, days_inactive, ntz_micros
 from tillpoint.operators.intervals import explode_days, keyed_lookup
 from tillpoint.operators.reports import FAILED, SUCCESS
-from tillpoint.session import cut_lineage, maybe_broadcast
+from tillpoint.session import cut_lineage
 
 _TS = "transaction_datetime"
 
@@ -84,7 +84,7 @@ def outage_cost(tx: DataFrame, outages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("failed_txns_during_outage"),
         F.sum("amount_mad").alias("gmv"), F.sum(revenue()).alias("rev"))
     info = outages.select("outage_id", "provider", "reason")
-    return maybe_broadcast(g).join(info, "outage_id").select(
+    return g.join(info, "outage_id").select(
         "outage_id", "provider", "reason", "failed_txns_during_outage",
         round_money("gmv").alias("lost_gmv_mad"),
         round_money("rev").alias("lost_commission_revenue_mad"),
@@ -102,7 +102,9 @@ def outage_friction(tx: DataFrame, outages: DataFrame, as_of: str = DEFAULT_AS_O
     """
     left = tx.select("merchant_id", "provider", _TS, "status").withColumn("_day", F.to_date(_TS))
     joined = keyed_lookup(left, outage_windows(outages), ["provider", "_day"], how="left")
-    hits = F.coalesce(F.size(F.filter(F.col("_windows"), lambda w: F.col(_TS).between(w["s"], w["e"]))), F.lit(0))
+    # size(null) is -1 without ANSI mode
+    hits = F.when(F.col("_windows").isNull(), 0).otherwise(
+        F.size(F.filter(F.col("_windows"), lambda w: F.col(_TS).between(w["s"], w["e"]))))
     failed = (F.col("status") == FAILED) & F.col("merchant_id").isNotNull()
     g = joined.groupBy("merchant_id").agg(
         F.max(F.when(F.col("status") == SUCCESS, F.col(_TS))).alias("last_ts"),
@@ -138,7 +140,7 @@ def inactivity_distribution(friction: DataFrame, whisker: float = 1.5) -> DataFr
                  F.col("_q")[2].alias("q3"))
     q = q.withColumn("_lo", F.col("q1") - whisker * (F.col("q3") - F.col("q1"))).withColumn(
         "_hi", F.col("q3") + whisker * (F.col("q3") - F.col("q1")))
-    per = friction.join(maybe_broadcast(q), "failed_outage_txns").groupBy(
+    per = friction.join(q, "failed_outage_txns").groupBy(
         "failed_outage_txns", "n", "q1", "median", "q3").agg(
         F.min(F.when(d >= F.col("_lo"), d)).alias("_wl"),
         F.max(F.when(d <= F.col("_hi"), d)).alias("_wh"),

@@ -259,6 +259,11 @@ def merchant_city_distribution(spark: SparkSession, tables_dir: str) -> DataFram
     return reports.merchant_city_distribution(_shops(spark, tables_dir))
 
 
+def merchant_segment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned shops per segment, most frequent first: the share of Premium shops in the master data."""
+    return reports.value_counts(_shops(spark, tables_dir), "segment", "merchants")
+
+
 # -- retention -----------------------------------------------------------------------
 
 def merchant_churn(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

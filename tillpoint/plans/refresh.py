@@ -1,9 +1,10 @@
 """The daily refresh: clean, check, load, and rebuild every report.
 
 Each step writes its output into a fresh folder under ``out_dir`` and then a
-completion marker ``_progress/<step>.json`` naming that folder.  Running the
-refresh again with the same ``out_dir`` skips every step that already has a
-marker, so a refresh that failed half way resumes where it stopped instead of
+completion marker ``_progress/<delivery>/<step>.json`` naming that folder.  A
+delivery is known by its path, so the next day's builds everything anew into the
+same ``out_dir`` and warehouse.  Running the refresh again for one delivery skips
+every step that already has a marker, so a refresh that failed half way resumes where it stopped instead of
 starting over; the folder of an interrupted attempt is simply never used.  Reports
 are built from the cleaned tables written by the first steps, i.e. the data
 the warehouse serves.
@@ -11,6 +12,7 @@ the warehouse serves.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import time
 import uuid
@@ -69,11 +71,13 @@ class Refresh:
         self.spark = spark
         self.raw = RawTables(spark, tables_dir)
         self.out = out_dir.rstrip("/")
+        path = tables_dir.rstrip("/")
+        self.delivery = f"{path.rpartition('/')[2]}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
         self.namespace = namespace
         self.log: list[tuple[str, str, int, float]] = []
 
     def _marker(self, step: str) -> str:
-        return f"{self.out}/_progress/{step}.json"
+        return f"{self.out}/_progress/{self.delivery}/{step}.json"
 
     def _done(self, step: str) -> dict | None:
         text = fs.read_text(self.spark, self._marker(step))

@@ -24,6 +24,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p, fs = _path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     p, fs = _path(spark, path)
     if not fs.exists(p):

@@ -4,8 +4,7 @@ The feed is the folder where payment files land (for a delivery folder, the
 ``payments.parquet`` dataset in it).  It is read with ``readStream`` and the
 declared schema, in file-arrival order, ``max_files`` files per micro-batch.
 Re-sent copies (same ``transaction_id`` and ``received_at``) are dropped
-across batches by ``dropDuplicates`` bounded by a watermark on
-``received_at``, so the dedup state does not grow without end.
+across batches, whatever the order in which files land.
 
 Each job keeps its progress in a checkpoint folder; restarting it with the
 same checkpoint and sink continues after the last committed batch.  Sinks are
@@ -29,10 +28,9 @@ from tillpoint.operators.cleaning import keep_first
 from tillpoint.operators.reports import FAILED, SUCCESS
 from tillpoint.schemas import RAW_PAYMENTS
 from tillpoint.session import scratch_path
+from tillpoint.sources.fs import is_folder
 from tillpoint.streaming.snapshot import KeyedSnapshot
 
-# How far out of arrival order a re-sent copy may still arrive.
-DEDUP_DELAY = "1 hour"
 # Deliveries later than this after the payment are left out of monthly totals.
 MONTHLY_LATENESS_DAYS = 7
 # Deliveries later than this after the payment are left out of hourly windows.
@@ -55,26 +53,27 @@ class StreamPaths:
 def raw_feed(spark: SparkSession, source_dir: str, pattern: str = "payments.parquet",
              max_files: int | None = None) -> DataFrame:
     """The payment feed as a stream with its declared schema."""
+    folder = f"{source_dir.rstrip('/')}/{pattern}"
+    if not set(pattern) & set("*?[{") and is_folder(spark, folder):
+        source_dir, pattern = folder, "*.parquet"  # the table is a folder of part files
     reader = spark.readStream.schema(RAW_PAYMENTS).option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     return reader.parquet(source_dir)
 
 
-def drop_resent(feed: DataFrame, time_col: str = "received_at", delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop re-sent copies (same id and arrival) with dedup state bounded by a watermark.
+def drop_resent(feed: DataFrame) -> DataFrame:
+    """Drop re-sent copies (same id and arrival), however late or out of order they come.
 
-    Copies agree on every column, so adding the watermarked time to the key
-    does not change which rows are copies; it lets Spark forget a key once the
-    watermark passes it.
+    A watermark would bound the state but also drop every payment behind it, so there is none: the state
+    keeps one key per delivery, which is what the RocksDB state store is for.
     """
-    t = feed.withColumn("_wm", event_time(time_col)).withWatermark("_wm", delay)
-    return t.dropDuplicates(["transaction_id", "received_at", "_wm"])
+    return feed.dropDuplicates(["transaction_id", "received_at"])
 
 
 def payment_feed(spark: SparkSession, source_dir: str, pattern: str = "payments.parquet",
                  max_files: int | None = None) -> DataFrame:
-    """The payment feed as a stream, re-sent copies dropped (watermark on arrival time)."""
+    """The payment feed as a stream, re-sent copies dropped."""
     return drop_resent(raw_feed(spark, source_dir, pattern, max_files))
 
 
@@ -100,7 +99,7 @@ def _late(days: int) -> F.Column:
 def land_payments(spark: SparkSession, source_dir: str, paths: StreamPaths, pattern: str = "payments.parquet",
                   max_files: int | None = None, available_now: bool = True, interval: str | None = None):
     """Append each delivery once to the landing table (Spark's exactly-once file sink)."""
-    feed = payment_feed(spark, source_dir, pattern, max_files).drop("_wm")
+    feed = payment_feed(spark, source_dir, pattern, max_files)
     writer = (feed.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", paths.checkpoint).option("path", paths.sink))
     return _run(writer, available_now, interval)
@@ -175,18 +174,13 @@ HOURLY_SCHEMA = T.StructType([
 
 def hourly_failures(spark: SparkSession, source_dir: str, paths: StreamPaths, pattern: str = "payments.parquet",
                     max_files: int | None = None, available_now: bool = True, interval: str | None = None):
-    """Hourly attempts and failures per provider, windows closed by a one-day watermark.
+    """Hourly attempts and failures per provider over payments that arrive at most a day late.
 
-    A kept row is at most one day late, so once the event-time watermark
-    (latest payment time minus one day) passes a window's end no kept row can
-    reach it: Spark drops its state and its last version in the sink is final.
+    Windows are upserted as they change; :func:`read_closed_hourly_failures` lists those that are final.
     """
     kept = raw_feed(spark, source_dir, pattern, max_files).filter(~_late(HOURLY_LATENESS_DAYS))
-    # One watermark, on payment time: copies share it, and a kept row is never
-    # more than a day behind the arrivals, so the watermark never drops one.
-    feed = drop_resent(kept, "transaction_datetime", f"{HOURLY_LATENESS_DAYS} day")
-    w = F.window("_wm", "1 hour")
-    agg = (feed.groupBy("provider", w.alias("w"))
+    w = F.window(event_time("transaction_datetime"), "1 hour")
+    agg = (drop_resent(kept).groupBy("provider", w.alias("w"))
            .agg(F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("status") == FAILED).alias("failed_txns"))
            .select("provider", from_event_time("w.start").alias("window_start"),
                    from_event_time("w.end").alias("window_end"), "attempts", "failed_txns"))
@@ -206,11 +200,11 @@ def read_closed_hourly_failures(spark: SparkSession, paths: StreamPaths) -> Data
     """Only the windows that can no longer change.
 
     A window is closed once its end lies at least the lateness bound behind
-    the latest payment time seen so far: every later kept row belongs to a
-    later window.  This is the append-only view for alerting.
+    the start of the latest window, which is never after the latest payment:
+    every later kept row belongs to a later window.  This is the append-only view for alerting.
     """
     t = read_hourly_failures(spark, paths)
-    latest = t.agg(F.max("window_end").cast("string")).first()[0]
+    latest = t.agg(F.max("window_start").cast("string")).first()[0]
     bound = F.make_dt_interval(days=F.lit(HOURLY_LATENESS_DAYS))
     return t.filter(F.col("window_end") + bound <= F.lit(latest).cast("timestamp_ntz"))
 
@@ -265,13 +259,10 @@ def upsert_payments(spark: SparkSession, source_dir: str, target_root: str, chec
                     available_now: bool = True, buckets: int = 16, interval: str | None = None):
     """Merge the feed batch by batch into a fact keyed by ``transaction_id`` (latest delivery wins)."""
     target = KeyedSnapshot(spark, target_root, ["transaction_id"], RAW_PAYMENTS, buckets=buckets)
-    reader = spark.readStream.schema(RAW_PAYMENTS).option("pathGlobFilter", pattern)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    feed = reader.parquet(source_dir)
+    feed = raw_feed(spark, source_dir, pattern, max_files)
     writer = (feed.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, epoch: target.merge(latest_per_transaction(df), epoch,
-                                                           resolve=latest_per_transaction)))
+                                                           resolve=latest_per_transaction, stream=checkpoint)))
     return _run(writer, available_now, interval)
 
 

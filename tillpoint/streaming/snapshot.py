@@ -2,7 +2,7 @@
 
 Rows are spread over ``buckets`` hash buckets of the key.  A merge rewrites
 only the buckets that the batch touches, into a fresh folder of that batch,
-and then commits a new numbered marker (the batch's epoch) holding the full
+and then commits a new numbered marker holding each stream's last batch and the full
 bucket map (see :mod:`tillpoint.sources.versioned`).  Readers resolve the
 newest marker, so they see a batch wholly or not at all.  A batch whose epoch
 is not newer than the committed one is skipped, so replaying a batch after a
@@ -37,8 +37,9 @@ class KeyedSnapshot:
     def _state(self) -> dict:
         return versioned.latest(self.spark, self.root) or {"number": -1, "parts": {}}
 
-    def committed_epoch(self) -> int:
-        return int(self._state()["number"])
+    def committed_epoch(self, stream: str = "") -> int:
+        """The last batch of ``stream`` that was merged, or -1."""
+        return int(self._state().get("streams", {}).get(stream, -1))
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
@@ -56,30 +57,34 @@ class KeyedSnapshot:
         return self._read_parts(self._state()["parts"])
 
     def merge(self, updates: DataFrame, epoch: int,
-              resolve: Callable[[DataFrame], DataFrame] | None = None) -> bool:
-        """Upsert ``updates`` as batch ``epoch``; returns False when the epoch was already committed.
+              resolve: Callable[[DataFrame], DataFrame] | None = None, stream: str = "") -> bool:
+        """Upsert ``updates`` as batch ``epoch`` of ``stream``; returns False when that was already committed.
+
+        Batch numbers start at 0 for every stream, so each stream's last batch is kept by name.
 
         ``resolve`` turns the union of old and new rows of the touched buckets
         into one row per key; by default a new row replaces the old one.
         """
         state = self._state()
-        if epoch <= int(state["number"]):
+        streams = state.get("streams", {})
+        if epoch <= int(streams.get(stream, -1)):
             return False
         # The batch is read twice (touched buckets, then the merge): keep it so the
         # micro-batch plan runs once.
         updates = (updates.select(*self.schema.fieldNames()).withColumn(BUCKET, self._bucket())
                    .persist(StorageLevel.MEMORY_AND_DISK))
         try:
-            self._merge(updates, epoch, state, resolve)
+            self._merge(updates, dict(streams, **{stream: epoch}), state, resolve)
         finally:
             updates.unpersist()
         return True
 
-    def _merge(self, updates: DataFrame, epoch: int, state: dict,
+    def _merge(self, updates: DataFrame, streams: dict[str, int], state: dict,
                resolve: Callable[[DataFrame], DataFrame] | None) -> None:
         # One row per touched bucket: at most ``buckets`` rows reach the Spark driver.
         touched = sorted(r[BUCKET] for r in updates.select(BUCKET).distinct().collect())
-        folder = versioned.new_folder(self.root, epoch, prefix="e")
+        number = int(state["number"]) + 1
+        folder = versioned.new_folder(self.root, number, prefix="e")
         if touched:
             old = self._read_parts(state["parts"], touched).withColumn(BUCKET, self._bucket())
             if resolve is None:
@@ -91,4 +96,4 @@ class KeyedSnapshot:
              .parquet(folder))
         parts = dict(state["parts"])
         parts.update({str(b): folder for b in touched})
-        versioned.commit(self.spark, self.root, epoch, {"parts": parts})
+        versioned.commit(self.spark, self.root, number, {"parts": parts, "streams": streams})
