@@ -32,7 +32,7 @@ SHINGLE_WORDS = 4
 RADIUS = 4
 BLOCK = 256
 #: Shingles hashed at once.
-AT_ONCE = 1 << 18
+AT_ONCE = 1 << 16
 
 
 def fingerprint(text: bytes, shingle: int = SHINGLE_WORDS) -> int:
@@ -87,7 +87,7 @@ def near_links(nodes: DataFrame, radius: int = RADIUS) -> DataFrame:
     rows = nodes.select("fp", F.explode(keys).alias("k")).select("fp", "k.t", "k.key")
     shared = rows.groupBy("t", "key").agg(F.count("*").alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    units = (rows.join(shared.repartition("n"), ["t", "key"])
+    units = (rows.join(shared.repartition("key", "n"), ["t", "key"])
              .withColumn("block", F.pmod(F.xxhash64("fp"), blocks).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .groupBy("t", "key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
@@ -122,8 +122,8 @@ def near_duplicates(docs: DataFrame, *, shingle: int = SHINGLE_WORDS, radius: in
     rooted = connected_components(near_links(nodes.select("fp"), radius))
     nodes = nodes.join(rooted.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     least = nodes.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = nodes.select("fp", "root").join(least.repartition("component_id"), "root").select("fp", "component_id")
-    return prints.join(named.repartition("component_id"), "fp").select("doc_id", "fp", "component_id")
+    named = nodes.select("fp", "root").join(least.repartition("root", "component_id"), "root").select("fp", "component_id")
+    return prints.join(named.repartition("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
 
 
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
