@@ -16,7 +16,7 @@ from tillpoint.plans import jobs
 from tillpoint.streaming import jobs as stream_jobs
 
 SQL_DIR = pathlib.Path(jobs.__file__).parent / "sql"
-TABLES = ["payments", "merchant_roster", "campaign_calendar", "outage_log"]
+TABLES = ["payments", "merchant_roster", "campaign_calendar", "outage_log", "provider_settlements"]
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 

@@ -28,6 +28,7 @@ from tillpoint.operators import (
     retention,
     rfm,
     sequence,
+    settlements,
 )
 from tillpoint.plans.refresh import Refresh
 from tillpoint.schemas import DIM_CAMPAIGN, DIM_MERCHANT, DIM_OUTAGE, FACT_TRANSACTION
@@ -464,6 +465,11 @@ def refresh_all(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     return Refresh(spark, tables_dir, out_dir or scratch_path(spark, "refresh")).run()
 
 
+def provider_settlement_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments and commission that a provider's statement leaves out, per provider and day."""
+    return settlements.settlement_reconciliation(_payments(spark, tables_dir), _raw(spark, tables_dir).get("provider_settlements"))
+
+
 # -- further reports -------------------------------------------------------------------------
 
 def outage_impact_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,11 +54,21 @@ RAW_OUTAGE_LOG = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
+RAW_PROVIDER_SETTLEMENTS = T.StructType([
+    T.StructField("settlement_id", T.LongType()),
+    T.StructField("provider", T.StringType()),
+    T.StructField("business_date", T.DateType()),
+    T.StructField("settled_txns", T.LongType()),
+    T.StructField("settled_amount_mad", T.DecimalType(14, 2)),
+    T.StructField("commission_paid_mad", T.DecimalType(14, 2)),
+])
+
 RAW_SCHEMAS = {
     "payments": RAW_PAYMENTS,
     "merchant_roster": RAW_MERCHANT_ROSTER,
     "campaign_calendar": RAW_CAMPAIGN_CALENDAR,
     "outage_log": RAW_OUTAGE_LOG,
+    "provider_settlements": RAW_PROVIDER_SETTLEMENTS,
 }
 
 DIM_MERCHANT = T.StructType([
