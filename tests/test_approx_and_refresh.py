@@ -85,3 +85,11 @@ def test_warehouse_sql_query_runs_analyst_sql(spark, data_dir):
                                   "SELECT count(*) AS n FROM fact_transaction WHERE status = 'Success'", root)
     fact = jobs.clean_payments(spark, f"{data_dir}/sf0.001")
     assert df.first().n == fact.filter(F.col("status") == "Success").count()
+
+
+def test_the_next_delivery_is_built_anew_in_the_same_folder(spark, data_dir):
+    out = tempfile.mkdtemp(prefix="refresh-days-")
+    for delivery in ("sf0.001", "odd"):
+        run = refresh_mod.Refresh(spark, f"{data_dir}/{delivery}", out, "refresh_days")
+        assert {r.status for r in run.run().collect()} == {"done"}
+        assert run.output("clean_dim_merchant").count() == run.cleaned()["dim_merchant"].count() > 0

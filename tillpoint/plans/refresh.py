@@ -57,6 +57,13 @@ def _reports() -> dict[str, Callable[[dict[str, DataFrame]], DataFrame]]:
         "pareto_contribution": lambda t: pareto.pareto_contribution(tx(t)),
         "top_merchants": lambda t: pareto.top_merchants(tx(t)),
         "rfm_segments": lambda t: rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(tx(t)))),
+        "rfm_distribution": lambda t: rfm.rfm_distribution(rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(tx(t))))),
+        "pareto_curve": lambda t: pareto.pareto_curve(tx(t)),
+        "pareto_cutoff": lambda t: pareto.pareto_cutoff(tx(t)),
+        "inactivity_distribution": lambda t: outages.inactivity_distribution(
+            outages.outage_friction(tx(t), t["dim_outage"])),
+        "friction_correlation": lambda t: outages.friction_correlation(outages.outage_friction(tx(t), t["dim_outage"])),
+        "merchant_city_distribution": lambda t: reports.merchant_city_distribution(t["dim_merchant"]),
         "outage_cost": lambda t: outages.outage_cost(tx(t), t["dim_outage"]),
         "outage_friction": lambda t: outages.outage_friction(tx(t), t["dim_outage"]),
         "campaign_daily_performance": lambda t: campaigns.campaign_daily_performance(tx(t), t["dim_campaign"]),
