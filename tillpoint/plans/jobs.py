@@ -19,8 +19,12 @@ from tillpoint.functions.time import DEFAULT_AS_OF, month_text
 from tillpoint.operators import (
     calendar,
     campaigns,
+    churn_forecast,
     cleaning,
     constraints,
+    dashboard,
+    movements,
+    outage_churn,
     outages,
     pareto,
     profile,
@@ -501,3 +505,25 @@ def merchant_reactivations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merchant_lifetime_value(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Revenue of every cleaned shop from joining to the as-of date, in total and per month observed."""
     return retention.merchant_lifetime_value(_payments(spark, tables_dir), _shops(spark, tables_dir), as_of)
+
+
+def monthly_revenue_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's revenue change split into new, returning, growing, shrinking and lost shops."""
+    return movements.monthly_revenue_movements(_payments(spark, tables_dir))
+
+
+def dashboard_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly figures of the cleaned fact by city, segment and service with every subtotal."""
+    return dashboard.dashboard_summary(cleaning.clean_payments(_payments(spark, tables_dir)), _shops(spark, tables_dir))
+
+
+def outage_churn_impact(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Whether shops hit by an outage fell silent more often than others trading at the time."""
+    return outage_churn.outage_churn_impact(_payments(spark, tables_dir), _outages(spark, tables_dir), as_of)
+
+
+def merchant_churn_forecast(spark: SparkSession, tables_dir: str, cutoff: str = churn_forecast.DEFAULT_CUTOFF,
+                            as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Every active shop's risk of going silent within 30 days of ``cutoff``, to start retention work in time."""
+    return churn_forecast.merchant_churn_forecast(
+        _payments(spark, tables_dir), _shops(spark, tables_dir), _outages(spark, tables_dir), cutoff, as_of)
