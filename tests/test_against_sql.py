@@ -13,6 +13,7 @@ import pytest
 
 from tests.conftest import rows_of
 from tillpoint.plans import jobs
+from tillpoint.streaming import alerts
 from tillpoint.streaming import jobs as stream_jobs
 
 SQL_DIR = pathlib.Path(jobs.__file__).parent / "sql"
@@ -21,7 +22,7 @@ NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
 def job(name):
-    return getattr(jobs, name, None) or getattr(stream_jobs, name)
+    return next(getattr(module, name) for module in (jobs, stream_jobs, alerts) if hasattr(module, name))
 
 
 def duck(folder: str, sql: str):

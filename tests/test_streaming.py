@@ -19,6 +19,7 @@ from tests.conftest import rows_of
 from tillpoint.operators.cleaning import keep_first
 from tillpoint.operators.reports import SUCCESS
 from tillpoint.schemas import RAW_PAYMENTS
+from tillpoint.streaming import alerts
 from tillpoint.streaming import jobs as sj
 from tillpoint.streaming.snapshot import KeyedSnapshot
 
@@ -177,3 +178,19 @@ def test_two_deliveries_merge_into_one_target(spark, chunks):
         ids |= set(part["transaction_id"].to_pylist())
         merged = sj.incremental_payment_upsert(spark, f"{base}/{day}", target_root=f"{base}/target", buckets=4)
     assert merged.count() == len(ids)
+
+
+def test_alerts_are_raised_once_across_restarts(spark, chunks):
+    (one, src), (whole, whole_src) = _paths(), _paths()
+    for folder in (src, whole_src):
+        os.makedirs(folder)
+    _land(src, chunks[:2], 0)
+    alerts.watch_failures(spark, src, one, pattern="*.parquet", max_files=1)
+    early = rows_of(alerts.read_alerts(spark, one).collect())
+    _land(src, chunks[2:], 2)
+    alerts.watch_failures(spark, src, one, pattern="*.parquet", max_files=1)
+    _land(whole_src, chunks, 0)
+    alerts.watch_failures(spark, whole_src, whole, pattern="*.parquet")
+    got = rows_of(alerts.read_alerts(spark, one).collect())
+    assert early and set(early) < set(got)
+    assert got == rows_of(alerts.read_alerts(spark, whole).collect())

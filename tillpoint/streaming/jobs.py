@@ -77,7 +77,7 @@ def payment_feed(spark: SparkSession, source_dir: str, pattern: str = "payments.
     return drop_resent(raw_feed(spark, source_dir, pattern, max_files))
 
 
-def _run(writer, available_now: bool = True, interval: str | None = None):
+def run_stream(writer, available_now: bool = True, interval: str | None = None):
     """Process what is available and stop, or start a long-running query and return it.
 
     ``interval`` (for example ``"1 minute"``) spaces the micro-batches of a
@@ -90,7 +90,7 @@ def _run(writer, available_now: bool = True, interval: str | None = None):
     return (writer.trigger(processingTime=interval) if interval else writer).start()
 
 
-def _late(days: int) -> F.Column:
+def arrived_late(days: int) -> F.Column:
     return F.col("received_at") > F.col("transaction_datetime") + F.make_dt_interval(days=F.lit(days))
 
 
@@ -102,7 +102,7 @@ def land_payments(spark: SparkSession, source_dir: str, paths: StreamPaths, patt
     feed = payment_feed(spark, source_dir, pattern, max_files)
     writer = (feed.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", paths.checkpoint).option("path", paths.sink))
-    return _run(writer, available_now, interval)
+    return run_stream(writer, available_now, interval)
 
 
 def read_landing(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -134,7 +134,7 @@ def monthly_totals(spark: SparkSession, source_dir: str, paths: StreamPaths, pat
     feed = payment_feed(spark, source_dir, pattern, max_files)
     ok = F.col("status") == SUCCESS
     agg = feed.groupBy(month_text("transaction_datetime").alias("month"),
-                       _late(MONTHLY_LATENESS_DAYS).alias("late")).agg(
+                       arrived_late(MONTHLY_LATENESS_DAYS).alias("late")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(ok).alias("txns"),
         F.sum(F.when(ok, F.col("amount_mad"))).cast("decimal(38,2)").alias("gmv"),
@@ -142,7 +142,7 @@ def monthly_totals(spark: SparkSession, source_dir: str, paths: StreamPaths, pat
     target = KeyedSnapshot(spark, paths.sink, ["month", "late"], MONTHLY_SCHEMA, buckets=4)
     writer = (agg.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint)
               .foreachBatch(lambda df, epoch: target.merge(df, epoch)))
-    return _run(writer, available_now, interval)
+    return run_stream(writer, available_now, interval)
 
 
 def read_monthly_totals(spark: SparkSession, paths: StreamPaths) -> tuple[DataFrame, DataFrame]:
@@ -178,7 +178,7 @@ def hourly_failures(spark: SparkSession, source_dir: str, paths: StreamPaths, pa
 
     Windows are upserted as they change; :func:`read_closed_hourly_failures` lists those that are final.
     """
-    kept = raw_feed(spark, source_dir, pattern, max_files).filter(~_late(HOURLY_LATENESS_DAYS))
+    kept = raw_feed(spark, source_dir, pattern, max_files).filter(~arrived_late(HOURLY_LATENESS_DAYS))
     w = F.window(event_time("transaction_datetime"), "1 hour")
     agg = (drop_resent(kept).groupBy("provider", w.alias("w"))
            .agg(F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("status") == FAILED).alias("failed_txns"))
@@ -187,7 +187,7 @@ def hourly_failures(spark: SparkSession, source_dir: str, paths: StreamPaths, pa
     target = KeyedSnapshot(spark, paths.sink, ["provider", "window_start"], HOURLY_SCHEMA, buckets=8)
     writer = (agg.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint)
               .foreachBatch(lambda df, epoch: target.merge(df, epoch)))
-    return _run(writer, available_now, interval)
+    return run_stream(writer, available_now, interval)
 
 
 def read_hourly_failures(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -237,7 +237,7 @@ def merchant_last_activity(spark: SparkSession, source_dir: str, paths: StreamPa
     target = KeyedSnapshot(spark, paths.sink, ["merchant_id"], ACTIVITY_SCHEMA, buckets=buckets)
     writer = (agg.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint)
               .foreachBatch(lambda df, epoch: target.merge(df, epoch)))
-    return _run(writer, available_now, interval)
+    return run_stream(writer, available_now, interval)
 
 
 def stream_merchant_last_activity(spark: SparkSession, tables_dir: str,
@@ -263,7 +263,7 @@ def upsert_payments(spark: SparkSession, source_dir: str, target_root: str, chec
     writer = (feed.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, epoch: target.merge(latest_per_transaction(df), epoch,
                                                            resolve=latest_per_transaction, stream=checkpoint)))
-    return _run(writer, available_now, interval)
+    return run_stream(writer, available_now, interval)
 
 
 def incremental_payment_upsert(spark: SparkSession, tables_dir: str, target_root: str | None = None,
