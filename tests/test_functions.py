@@ -83,7 +83,7 @@ def test_landing_csv_keeps_first_occurrence_order(spark, tmp_path):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
 
-    from tillpoint.sources.files import SOURCE_ORDER, read_landing_csv
+    from tillpoint.sources.landing import SOURCE_ORDER, read_landing_csv
 
     # Made-up roster lines: a quoted name with a comma, missing-value tokens, and a repeated id.
     lines = ["merchant_id,store_name,city,join_date,segment"]

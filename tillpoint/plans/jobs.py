@@ -4,13 +4,16 @@ Every job reads the raw landing tables of ``tables_dir`` (payments,
 merchant_roster, campaign_calendar, outage_log), applies the operators and
 returns a DataFrame.  Jobs that must also write something (cleaned tables,
 CSV exports, the warehouse) take an output folder; when none is given they
-write under the session's checkpoint folder, which a cluster points at shared
-storage.  A written table replaces the previous one by committing a newer
+write to the same place in every session (:func:`tillpoint.session.output_path`).  A written table replaces the previous one by committing a newer
 version in its folder (:mod:`tillpoint.sources.versioned`); nothing is deleted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from types import SimpleNamespace
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +31,7 @@ from tillpoint.operators import (
     outages,
     pareto,
     profile,
+    quarantine,
     reports,
     retention,
     rfm,
@@ -35,13 +39,18 @@ from tillpoint.operators import (
     settlements,
 )
 from tillpoint.plans.refresh import Refresh
-from tillpoint.schemas import DIM_CAMPAIGN, DIM_MERCHANT, DIM_OUTAGE, FACT_TRANSACTION
-from tillpoint.session import scratch_path
+from tillpoint.schemas import DIM_CAMPAIGN, DIM_MERCHANT, DIM_OUTAGE, FACT_TRANSACTION, RAW_SCHEMAS
+from tillpoint.session import cut_lineage, output_path
 from tillpoint.sources.files import read_parquet, write_csv, write_fact, write_parquet
 from tillpoint.sources import versioned
+from tillpoint.sources.landing import MISSING_TOKENS, profile_columns, read_landing_csv, read_text_csv
 from tillpoint.sources.tables import RawTables
 from tillpoint.sources.warehouse import Warehouse
 
+# Delivered CSV files and the warehouse tables they become.
+LANDING_TABLES = {"merchant_roster": "dim_merchant", "campaign_calendar": "dim_campaign", "outage_log": "dim_outage",
+                  "payments": "fact_transaction"}
+
 
 def _raw(spark: SparkSession, tables_dir: str) -> RawTables:
     return RawTables(spark, tables_dir)
@@ -64,7 +73,7 @@ def _campaigns(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
-    return f"{out_dir.rstrip('/')}/{name}" if out_dir else scratch_path(spark, name)
+    return f"{out_dir.rstrip('/')}/{name}" if out_dir else output_path(spark, name)
 
 
 # -- cleaning and loading ------------------------------------------------------
@@ -130,52 +139,69 @@ def warehouse_constraint_check(spark: SparkSession, tables_dir: str) -> DataFram
 def load_warehouse(spark: SparkSession, tables_dir: str, root: str | None = None,
                    namespace: str = "merchant_dw") -> DataFrame:
     """Clean, check and load the four tables into the warehouse all or nothing."""
-    wh = Warehouse(spark, root or scratch_path(spark, "warehouse"), namespace)
+    wh = Warehouse(spark, root or output_path(spark, "warehouse"), namespace)
     return wh.load(cleaning.clean_all(_raw(spark, tables_dir)))
 
 
 def warehouse_sql_query(spark: SparkSession, tables_dir: str, sql: str | None = None,
                         root: str | None = None) -> DataFrame:
-    """Run analyst SQL against the warehouse tables.
-
-    The job first tries to load the cleaned tables.  When the warehouse holds
-    a committed version, the SQL runs against it; when no load was ever
-    accepted (the constraint check rejected every attempt), it runs against
-    the cleaned candidate tables under the same names, so analysts can still
-    inspect the data that was refused.  Without ``sql`` the query is the
-    monthly revenue per shop segment.
+    """Run analyst SQL against the tables that the last committed load left in the warehouse.
+
+    When no load was ever accepted (the constraint check rejected every
+    delivery), it runs against the cleaned tables under the same names, so
+    analysts can still inspect the data that was refused.  Without ``sql``
+    the query is the turnover per city.
     """
-    wh = Warehouse(spark, root or scratch_path(spark, "warehouse"))
-    candidates = cleaning.clean_all(_raw(spark, tables_dir))
-    if wh.current_version() is None:
-        wh.load(candidates)
+    wh = Warehouse(spark, root or output_path(spark, "warehouse"))
     if wh.current_version() is not None:
-        return wh.sql(sql or MONTHLY_REVENUE_SQL)
-    for name, df in candidates.items():
+        return wh.sql(sql or CITY_TURNOVER_SQL)
+    for name, df in cleaning.clean_all(_raw(spark, tables_dir)).items():
         df.createOrReplaceTempView(name)
-    return spark.sql(sql or MONTHLY_REVENUE_SQL)
+    return spark.sql(sql or CITY_TURNOVER_SQL)
 
 
-MONTHLY_REVENUE_SQL = """
-SELECT date_format(t.transaction_datetime, 'yyyy-MM') AS month,
-       m.segment,
-       count(*) AS successful_txns,
-       sum(t.amount_mad) AS gmv_mad,
-       sum(t.amount_mad * t.commission_rate) AS net_revenue_mad
+CITY_TURNOVER_SQL = """
+SELECT m.city, COUNT(*) AS txns, SUM(t.amount_mad) AS gmv_mad
 FROM fact_transaction t JOIN dim_merchant m ON t.merchant_id = m.merchant_id
 WHERE t.status = 'Success'
-GROUP BY 1, 2
-ORDER BY 1, 2
+GROUP BY m.city
 """
 
 
+def profile_landing_csv(spark: SparkSession, landing_dir: str, missing_tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
+    """Type and missing values of each column of the delivered ``<table>.csv`` files, before anything is loaded."""
+    profiles = [profile_columns(read_text_csv(spark, f"{landing_dir}/{name}.csv"), missing_tokens)
+                .select(F.lit(name).alias("table_name"), "*") for name in LANDING_TABLES]
+    return reduce(DataFrame.unionByName, profiles)
+
+
+def load_landing_csv(spark: SparkSession, landing_dir: str, root: str | None = None,
+                     namespace: str = "merchant_landing") -> DataFrame:
+    """Clean the delivered ``<table>.csv`` files and load every row that the schema accepts.
+
+    The others go to ``quarantine_<table>`` beside the loaded tables, with the rules they break, so one bad row
+    does not hold up a delivery.  Returns the row counts per table.
+    """
+    landed = {name: read_landing_csv(spark, f"{landing_dir}/{name}.csv", RAW_SCHEMAS[name], na_tokens=(), multiline=True)
+              for name in LANDING_TABLES}
+    cleaned = {name: cut_lineage(df) for name, df in cleaning.clean_all(SimpleNamespace(**landed)).items()}
+    checked = {name: cut_lineage(df) for name, df in quarantine.find_broken_rules(cleaned).items()}
+    rejected = {f"quarantine_{name}": quarantine.quarantined(df) for name, df in checked.items()}
+    wh = Warehouse(spark, root or output_path(spark, "landing_warehouse"), namespace)
+    loaded = wh.publish({name: quarantine.loadable(df) for name, df in checked.items()}, beside=rejected)
+    rows = [(star, landed[name].count(), cleaned[star].count(), rejected[f"quarantine_{star}"].count(), loaded[star])
+            for name, star in LANDING_TABLES.items()]
+    return spark.createDataFrame(rows, "table_name string, landed_rows bigint, cleaned_rows bigint, "
+                                       "quarantined_rows bigint, loaded_rows bigint")
+
+
 def export_cleaned_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the four cleaned tables as header CSV folders and report rows written.
 
     Each table's CSV folder is a new committed version under ``<out_dir>/<table>``;
     :func:`tillpoint.sources.versioned.current_folder` names the newest one.
     """
-    root = out_dir or scratch_path(spark, "csv")
+    root = out_dir or output_path(spark, "csv")
     cleaned = cleaning.clean_all(_raw(spark, tables_dir))
     specs = [("merchant_roster", "dim_merchant", DIM_MERCHANT, ()),
              ("campaign_calendar", "dim_campaign", DIM_CAMPAIGN, ()),
@@ -466,7 +492,7 @@ def merchant_profile(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_
 
 def refresh_all(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily refresh: clean, check, load and rebuild every report; resumable per step."""
-    return Refresh(spark, tables_dir, out_dir or scratch_path(spark, "refresh")).run()
+    return Refresh(spark, tables_dir, out_dir or output_path(spark, "refresh")).run()
 
 
 def provider_settlement_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

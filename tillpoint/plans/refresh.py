@@ -2,8 +2,8 @@
 
 Each step writes its output into a fresh folder under ``out_dir`` and then a
 completion marker ``_progress/<delivery>/<step>.json`` naming that folder.  A
-delivery is known by its path, so the next day's builds everything anew into the
-same ``out_dir`` and warehouse.  Running the refresh again for one delivery skips
+delivery is known by its files, so the next day's builds everything anew into the
+same ``out_dir`` and warehouse, also where it replaces the last one in its folder.  Running the refresh again for one delivery skips
 every step that already has a marker, so a refresh that failed half way resumes where it stopped instead of
 starting over; the folder of an interrupted attempt is simply never used.  Reports
 are built from the cleaned tables written by the first steps, i.e. the data
@@ -20,11 +20,26 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillpoint.operators import calendar, campaigns, cleaning, constraints, outages, pareto, reports, retention, rfm
-from tillpoint.schemas import DIM_CAMPAIGN, DIM_MERCHANT, DIM_OUTAGE, FACT_TRANSACTION
+from tillpoint.operators import (
+    calendar,
+    campaigns,
+    churn_forecast,
+    cleaning,
+    constraints,
+    dashboard,
+    movements,
+    outage_churn,
+    outages,
+    pareto,
+    profile,
+    reports,
+    retention,
+    rfm,
+)
+from tillpoint.schemas import DIM_CAMPAIGN, DIM_MERCHANT, DIM_OUTAGE, FACT_TRANSACTION, RAW_SCHEMAS
 from tillpoint.sources import fs
 from tillpoint.sources.files import read_parquet, write_fact, write_parquet
-from tillpoint.sources.tables import RawTables
+from tillpoint.sources.tables import RawTables, table_path
 from tillpoint.sources.warehouse import Warehouse
 
 CLEANED = {
@@ -35,8 +50,19 @@ CLEANED = {
 }
 
 
+class Built(dict):
+    """The cleaned tables by name, and the reports built so far, read when asked for."""
+
+    def __init__(self, cleaned: dict[str, DataFrame], report: Callable[[str], DataFrame]):
+        super().__init__(cleaned)
+        self.report = report
+
+    def __missing__(self, name: str) -> DataFrame:
+        return self.report(f"report_{name}")
+
+
 def _reports() -> dict[str, Callable[[dict[str, DataFrame]], DataFrame]]:
-    """Every report, as a function of the cleaned tables."""
+    """Every report, as a function of the cleaned tables and of the reports before it."""
     def tx(t):
         return t["fact_transaction"]
 
@@ -56,18 +82,39 @@ def _reports() -> dict[str, Callable[[dict[str, DataFrame]], DataFrame]]:
         "cohort_matrix": lambda t: retention.cohort_matrix(tx(t), t["dim_merchant"]),
         "pareto_contribution": lambda t: pareto.pareto_contribution(tx(t)),
         "top_merchants": lambda t: pareto.top_merchants(tx(t)),
-        "rfm_segments": lambda t: rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(tx(t)))),
-        "rfm_distribution": lambda t: rfm.rfm_distribution(rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(tx(t))))),
+        "rfm_metrics": lambda t: rfm.rfm_metrics(tx(t)),
+        "rfm_scores": lambda t: rfm.rfm_scores(t["rfm_metrics"]),
+        "rfm_segments": lambda t: rfm.rfm_segments(t["rfm_scores"]),
+        "rfm_distribution": lambda t: rfm.rfm_distribution(t["rfm_segments"]),
         "pareto_curve": lambda t: pareto.pareto_curve(tx(t)),
         "pareto_cutoff": lambda t: pareto.pareto_cutoff(tx(t)),
-        "inactivity_distribution": lambda t: outages.inactivity_distribution(
-            outages.outage_friction(tx(t), t["dim_outage"])),
-        "friction_correlation": lambda t: outages.friction_correlation(outages.outage_friction(tx(t), t["dim_outage"])),
+        "outage_friction": lambda t: outages.outage_friction(tx(t), t["dim_outage"]),
+        "inactivity_distribution": lambda t: outages.inactivity_distribution(t["outage_friction"]),
+        "friction_correlation": lambda t: outages.friction_correlation(t["outage_friction"]),
         "merchant_city_distribution": lambda t: reports.merchant_city_distribution(t["dim_merchant"]),
+        "merchant_segment_distribution": lambda t: reports.value_counts(t["dim_merchant"], "segment", "merchants"),
         "outage_cost": lambda t: outages.outage_cost(tx(t), t["dim_outage"]),
-        "outage_friction": lambda t: outages.outage_friction(tx(t), t["dim_outage"]),
+        "outage_impact_by_city": lambda t: outages.outage_impact_by_city(tx(t), t["dim_outage"], t["dim_merchant"]),
+        "outage_churn_impact": lambda t: outage_churn.outage_churn_impact(tx(t), t["dim_outage"]),
+        "provider_outage_reliability": lambda t: outages.provider_outage_reliability(tx(t), t["dim_outage"]),
+        "provider_daily_downtime": lambda t: outages.provider_daily_downtime(t["dim_outage"]),
+        "outage_overlaps": lambda t: outages.outage_overlaps(t["dim_outage"]),
         "campaign_daily_performance": lambda t: campaigns.campaign_daily_performance(tx(t), t["dim_campaign"]),
+        "campaign_rule_romi": lambda t: campaigns.campaign_rule_romi(tx(t), t["dim_campaign"]),
+        "campaign_uplift": lambda t: campaigns.campaign_uplift(tx(t), t["dim_campaign"]),
+        "ramadan_uplift": lambda t: calendar.ramadan_uplift(tx(t)),
         "merchant_activity_rate": lambda t: calendar.merchant_activity_rate(tx(t), t["dim_merchant"]),
+        "wallet_adoption_by_segment_month": lambda t: reports.wallet_adoption_by_segment_month(tx(t), t["dim_merchant"]),
+        "merchant_monthly_revenue": lambda t: reports.merchant_monthly_revenue(tx(t)),
+        "monthly_revenue_movements": lambda t: movements.monthly_revenue_movements(tx(t)),
+        "dashboard_summary": lambda t: dashboard.dashboard_summary(tx(t), t["dim_merchant"]),
+        "top_merchants_per_city": lambda t: pareto.top_merchants_per_city(tx(t), t["dim_merchant"]),
+        "churn_by_city": lambda t: retention.churn_by_city(t["merchant_churn"]),
+        "cohort_revenue": lambda t: retention.cohort_revenue(tx(t), t["dim_merchant"]),
+        "merchant_reactivations": lambda t: retention.merchant_reactivations(tx(t)),
+        "merchant_lifetime_value": lambda t: retention.merchant_lifetime_value(tx(t), t["dim_merchant"]),
+        "merchant_profile": lambda t: profile.merchant_profile(tx(t), t["dim_merchant"], t["dim_outage"]),
+        "merchant_churn_forecast": lambda t: churn_forecast.merchant_churn_forecast(tx(t), t["dim_merchant"], t["dim_outage"]),
     }
 
 
@@ -78,8 +125,8 @@ class Refresh:
         self.spark = spark
         self.raw = RawTables(spark, tables_dir)
         self.out = out_dir.rstrip("/")
-        path = tables_dir.rstrip("/")
-        self.delivery = f"{path.rpartition('/')[2]}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
+        files = "\n".join(fs.fingerprint(spark, table_path(tables_dir, name)) for name in RAW_SCHEMAS)
+        self.delivery = f"{tables_dir.rstrip('/').rpartition('/')[2]}-{hashlib.sha256(files.encode()).hexdigest()[:12]}"
         self.namespace = namespace
         self.log: list[tuple[str, str, int, float]] = []
 
@@ -130,7 +177,7 @@ class Refresh:
         self._step("load_warehouse", load_step)
         for name, build in _reports().items():
             def report_step(folder, build=build):
-                write_parquet(build(self.cleaned()), folder)
+                write_parquet(build(Built(self.cleaned(), self.output)), folder)
                 return self.spark.read.parquet(folder).count()
 
             self._step(f"report_{name}", report_step)

@@ -43,6 +43,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/tillpoint-{name}-{uuid.uuid4().hex}"
 
 
+def output_path(spark: SparkSession, name: str) -> str:
+    """The lasting home of what a job writes: the same folder in every session.
+
+    It lies under ``spark.tillpoint.output.dir`` or, where that is unset, under the session's warehouse folder.
+    """
+    root = spark.conf.get("spark.tillpoint.output.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tillpoint"
+    return f"{root.rstrip('/')}/{name}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably so later stages read fixed data.
 

@@ -56,10 +56,24 @@ def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p) or not fs.rename(tmp, p):
+    if fs.exists(p):
+        raise FileExistsError(path)
+    if not fs.rename(tmp, p):
         raise OSError(f"could not commit {path}")
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Names, sizes and times of the files at or below ``path``; differs once one of them is written anew."""
+    p, fs = _path(spark, path)
+    if not fs.exists(p):
+        return ""
+    files, seen = fs.listFiles(p, True), []
+    while files.hasNext():
+        status = files.next()
+        seen.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return "\n".join(sorted(seen))
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     p, fs = _path(spark, path)
     if not fs.exists(p):

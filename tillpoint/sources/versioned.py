@@ -57,10 +57,14 @@ def current_folder(spark: SparkSession, root: str) -> str:
 def write_new_version(spark: SparkSession, root: str, write) -> str:
     """Write a new version with ``write(folder)`` and commit it; returns the folder.
 
-    Versions are numbered from 1.
+    Versions are numbered from 1.  Where another writer commits the number first, this version takes the next.
     """
     number = max(latest_number(spark, root), 0) + 1
     folder = new_folder(root, number)
     write(folder)
-    commit(spark, root, number, {"folder": folder})
-    return folder
+    while True:
+        try:
+            commit(spark, root, number, {"folder": folder})
+            return folder
+        except FileExistsError:
+            number += 1
