@@ -162,6 +162,17 @@ def test_mix_meets_its_targets(spark):
     assert mixing.capped_shares({"a": 8, "b": 1, "c": 1}, 0.5) == pytest.approx({"a": 0.5, "b": 0.25, "c": 0.25})
 
 
+def test_small_sources_share_what_a_capped_one_gives_up(spark):
+    rows = [(i, "x", "hot" if i < 3000 else f"s{i % 300}") for i in range(9000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    dims = {"source": F.col("source")}
+    got = {r[0]: r[1] for r in mixing.mix(docs, dims, F.lit(1), most={"source": 0.25}).groupBy("source").agg(F.avg("probability")).collect()}
+    assert got["hot"] == pytest.approx(2 / 3) and min(p for s, p in got.items() if s != "hot") == pytest.approx(1)
+    asked = mixing.mix(docs, dims, F.lit(1), targets={"source": {"hot": 0.9, "s1": 0.06, "s2": 0.04}})
+    got = {r[0]: r[1] for r in asked.groupBy("source").agg(F.sum("probability")).collect()}
+    assert got["s1"] / got["hot"] == pytest.approx(0.06 / 0.9) and got["s2"] / got["hot"] == pytest.approx(0.04 / 0.9) and got["s3"] == 0
+
+
 def test_archive_round_trip_with_revisits(spark, documents):
     same = "<p>" + "ü" * 900
     pages = {1: same, 2: "", 3: None, 4: same, 5: "x" * 999, 6: "x" * 999, 9: same, 7: "<html>\r\n\r\n"} | {k: prose(k, 400) for k in range(20, 60)}

@@ -4,8 +4,9 @@ Token weights are summed per cell of source, language and topic.  Raking scales
 totals meet the target share of every source, every language and every topic at once.  Each document is
 then kept with its cell's calibrated probability, scaled so that the scarcest cell is kept whole.
 
-A value with under ``LEAST_SHARE`` of all tokens is raked together with the others like it, so there are at
-most 101 strata per dimension and the cell table stays small enough to broadcast whatever the input.
+Targets and caps hold for single values.  Every value with a target of its own, and every one with
+``LEAST_SHARE`` of all tokens, is raked alone.  The many small ones that are left are raked together, to the sum
+of their targets, so the cell table stays small enough to broadcast whatever the input.
 Nulls are a value like any other.  Null and empty texts weigh one token.  Rows equal in id and text are
 kept or left together.  An empty table gives no rows.
 """
@@ -30,10 +31,11 @@ def text_topic(text: Column) -> Column:
             .when(text.contains(" | "), "table").otherwise("prose"))
 
 
-def capped_shares(weights: dict[str, float], most: float) -> dict[str, float]:
+def capped_shares(weights: dict[str, float], most: float, tail: str | None = None) -> dict[str, float]:
     """Shares of ``weights`` with none over ``most``; what is cut goes to the others in proportion.
 
-    With too few values for that cap, all get equal shares.
+    With too few values for that cap, all get equal shares.  ``tail`` names an entry that is the sum of many
+    values, each smaller than ``1 / most`` others; none of them can reach the cap, so it has none.
     """
     if len(weights) * most <= 1:
         return dict.fromkeys(weights, 1 / len(weights))
@@ -41,7 +43,7 @@ def capped_shares(weights: dict[str, float], most: float) -> dict[str, float]:
     while True:
         rest = sum(w for k, w in weights.items() if k not in full)
         scale = (1 - most * len(full)) / rest if rest else 0
-        over = {k for k, w in weights.items() if k not in full and w * scale > most}
+        over = {k for k, w in weights.items() if k not in full and k != tail and w * scale > most}
         if not over:
             return {k: most if k in full else w * scale for k, w in weights.items()}
         full |= over
@@ -59,9 +61,8 @@ def rake(cells: DataFrame, targets: dict[str, dict[str, float]], cycles: int = C
     cell = F.struct(F.col("weight").cast("double").alias("w"), *(place[d].alias(d) for d in dims))
     row = cells.agg(F.collect_list(cell).alias("cells"))
     for d in dims:
-        members = [F.struct(F.lit(targets[d][v]).alias("target"), _members(d, i + 1).alias("cells"))
-                   for i, v in enumerate(values[d])]
-        row = row.withColumn(f"by_{d}", F.array(*members))
+        wanted = F.array(*(F.struct(F.lit(targets[d][v]).alias("target"), F.lit(i + 1).alias("place")) for i, v in enumerate(values[d])))
+        row = row.withColumn(f"by_{d}", F.transform(wanted, lambda v: F.struct(v["target"], _members(d, v["place"]).alias("cells"))))
 
     def factors(state: Column, c: Column, dims: list[str]) -> Column:
         out = c["w"]
@@ -71,8 +72,9 @@ def rake(cells: DataFrame, targets: dict[str, dict[str, float]], cycles: int = C
 
     def fitted(state: Column, d: str) -> Column:
         others = [x for x in dims if x != d]
-        return F.transform(f"by_{d}", lambda m: m["target"] / F.aggregate(
-            m["cells"], F.lit(0.0), lambda total, c: total + factors(state, c, others)))
+        # a value whose cells all have a target of zero elsewhere has nothing to scale
+        return F.transform(f"by_{d}", lambda m: F.coalesce(F.try_divide(m["target"], F.aggregate(
+            m["cells"], F.lit(0.0), lambda total, c: total + factors(state, c, others))), F.lit(0.0)))
 
     def step(state: Column, i: Column) -> Column:
         out = state
@@ -89,10 +91,23 @@ def rake(cells: DataFrame, targets: dict[str, dict[str, float]], cycles: int = C
     return out.select(*named, (factors(F.col("state"), F.col("c"), dims) / F.col("c.w")).alias("factor"))
 
 
-def _members(dim: str, place: int) -> Column:
+def _members(dim: str, place: Column) -> Column:
     return F.filter("cells", lambda c: c[dim] == place)
 
 
+def _own_weights(cells: DataFrame, dim: str, total: float, most: float, targets: dict[str, float] | None) -> tuple[dict[str, float], str]:
+    """Weights of the values that are raked alone, and a name for all others together that none of them has."""
+    values = cells.groupBy(dim).agg(F.sum("weight").alias("w"))
+    if targets is not None:
+        own = values.where(F.col(dim).isin(list(targets)))
+    else:
+        # only the largest values can reach the cap, and at most 1 / most of them
+        first = values.orderBy(F.desc("w"), dim).limit(int(1 / most) + 1)
+        own = values.where(F.col("w") >= LEAST_SHARE * total).union(first).distinct()
+    weights = {r[0]: float(r[1]) for r in own.collect()}
+    return weights, max(weights, default="") + "+"
+
+
 def mix(docs: DataFrame, dims: dict[str, Column], weight: Column, *, most: dict[str, float] | None = None,
         targets: dict[str, dict[str, float]] | None = None, seed: int = 7, id_col: str = "doc_id",
         text_col: str = "text") -> DataFrame:
@@ -107,19 +122,18 @@ def mix(docs: DataFrame, dims: dict[str, Column], weight: Column, *, most: dict[
                        *(F.coalesce(c.cast("string"), F.lit("(none)")).alias(d) for d, c in dims.items()))
     cells = cut_lineage(rows.groupBy(*dims).agg(F.sum("weight").alias("weight")))
     total = cells.agg(F.sum("weight")).first()[0]
-    strata = cells
-    for d in dims:
-        large = [r[0] for r in cells.groupBy(d).agg(F.sum("weight").alias("w")).where(F.col("w") >= LEAST_SHARE * (total or 0)).collect()]
-        fold = F.when(F.col(d).isin(large), F.col(d)).otherwise("(other)")
-        rows, strata = rows.withColumn(f"_{d}", fold), strata.withColumn(d, fold)
-    strata = strata.groupBy(*dims).agg(F.sum("weight").alias("weight"))
     if total is None:
         return rows.select("row", *dims, "weight", F.lit(1.0).alias("probability"), F.lit(True).alias("sampled"))
-    shares = {}
+    strata, shares = cells, {}
     for d in dims:
-        weights = {r[0]: float(r[1]) for r in strata.groupBy(d).agg(F.sum("weight")).collect()}
-        given = {v: targets[d].get(v, 0.0) for v in weights} if d in targets else capped_shares(weights, most.get(d, 1.0))
+        own, tail = _own_weights(cells, d, total, most.get(d, 1.0), targets.get(d))
+        fold = F.when(F.col(d).isin(list(own)), F.col(d)).otherwise(tail)
+        rows, strata = rows.withColumn(f"_{d}", fold), strata.withColumn(d, fold)
+        rest = cells.where(~F.col(d).isin(list(own))).agg(F.sum("weight")).first()[0]
+        weights = own if rest is None else own | {tail: float(rest)}
+        given = {v: targets[d].get(v, 0.0) for v in weights} if d in targets else capped_shares(weights, most.get(d, 1.0), tail)
         shares[d] = {v: w / sum(given.values()) for v, w in given.items()}
+    strata = strata.groupBy(*dims).agg(F.sum("weight").alias("weight"))
     raked = rake(strata, shares)
     raked = raked.select(*(F.col(d).alias(f"_{d}") for d in dims), "factor")
     raked = raked.withColumn("probability", F.col("factor") / F.lit(raked.agg(F.max("factor")).first()[0]))
