@@ -140,6 +140,15 @@ def test_text_unlike_its_language_is_rejected(spark):
     assert len(kept & set(range(60))) >= 58 and not kept & set(range(100, 105))
 
 
+def test_a_language_keeps_its_standard_in_a_larger_corpus(spark):
+    # invented measures: "rare" has 40 texts, "few" has 5, and both tokenise unlike the 50,000 of "main"
+    rows = spark.range(50_045).selectExpr(
+        "id as doc_id", "case when id < 40 then 'rare' when id < 45 then 'few' else 'main' end as lang", "100L as n_words", "0L as n_repeat_words",
+        "if(id < 45, 2.0D, 4.0D) + id % 10 / 100 as chars_per_token", "0.0D as byte_share", "0.9D as token_entropy")
+    for corpus in (rows, rows.where("lang <> 'main'")):
+        assert corpus.transform(quality.judge).where("kept and lang <> 'main'").count() == 45
+
+
 def test_shards_are_balanced_and_few_documents_move(spark, odd_documents):
     ids = spark.range(5000).select(F.col("id").alias("doc_id"))
     before, after = (by_id(sharding.assign_shards(ids, n, F.col("doc_id"), F.lit(0))) for n in (24, 25))

@@ -5,10 +5,11 @@ characters (letters and digits) per token, the share of byte-fallback tokens, an
 within stretches of text, over what their number allows.  Each measure has a rejection band per language: its
 median over the language's documents that pass the base rules, plus or minus a multiple of the spread that
 its quartiles show, wider for short texts.  A language is thus judged by its own standard, and text that
-tokenises like no other text of its language is rejected.
+tokenises like no other text of its language is rejected, whatever else the corpus holds.
 
-A null or empty text has no words and fails the base rules.  Languages with few documents, and documents
-without a language, are judged by the band of all documents.  Repeated rows are judged alike.  An empty table gives no rows.
+A null or empty text has no words and fails the base rules.  Languages with too few documents for quartiles, and
+documents without a language, have no standard of their own and are judged by the base rules only.  Repeated rows
+are judged alike.  An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -36,7 +37,8 @@ BAND = 5.0
 LEAST_SPREAD = {"chars_per_token": 0.02, "byte_share": 0.01, "token_entropy": 0.005}
 #: A text of this many words gets a band wider by the square root of two.
 SHORT = 30
-LEAST_SHARE, LEAST_DOCUMENTS = 0.001, 30
+#: A language needs this many documents that pass the base rules to have bands.
+LEAST_DOCUMENTS = 30
 
 
 def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -130,28 +132,20 @@ def token_entropy(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def judge(measured: DataFrame) -> DataFrame:
-    """``measured`` with ``base_failed`` and ``kept``.
-
-    A language with under ``LEAST_SHARE`` of the documents has no band of its own, so there are at most
-    1000 bands, whatever the input.
-    """
+    """``measured`` with ``base_failed`` and ``kept``."""
     rows = measured.withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
     edges = [F.percentile_approx(c, [0.25, 0.5, 0.75], 10_000).alias(c) for c in FIT]
-    passed = rows.where("not base_failed")
-    everyone = passed.agg(F.count("*").alias("n"), *edges).first()
-    if not everyone["n"]:
-        return rows.withColumn("kept", F.lit(False))
-    own = passed.groupBy("lang").agg(F.count("*").alias("n"), *edges).where(
-        F.col("lang").isNotNull() & (F.col("n") >= max(LEAST_DOCUMENTS, LEAST_SHARE * everyone["n"])))
-    bands = own.select("lang", F.struct(*FIT).alias("own"))
-    rows = rows.join(F.broadcast(bands), "lang", "left")
+    bands = (rows.where("not base_failed and lang is not null").groupBy("lang").agg(F.count("*").alias("n"), *edges)
+             .where(F.col("n") >= LEAST_DOCUMENTS).select("lang", "n", F.struct(*FIT).alias("own")))
+    # dealt out by one column more, so that the join shuffles both sides and can split a large language
+    rows = rows.join(bands.repartition("lang", "n").drop("n"), "lang", "left")
     wider = F.sqrt(1 + SHORT / F.greatest("n_words", F.lit(1)))
     fits = F.lit(True)
     for c in FIT:
-        low, middle, high = (F.coalesce(F.col(f"own.{c}")[i], F.lit(everyone[c][i])) for i in range(3))
+        low, middle, high = (F.col(f"own.{c}")[i] for i in range(3))
         spread = F.greatest((high - low) / 1.349, F.lit(LEAST_SPREAD[c]))
         fits = fits & (F.abs(F.col(c) - middle) <= BAND * spread * wider)
-    return rows.withColumn("kept", ~F.col("base_failed") & fits).drop("own")
+    return rows.withColumn("kept", ~F.col("base_failed") & (F.col("own").isNull() | fits)).drop("own")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
