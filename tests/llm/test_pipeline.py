@@ -3,6 +3,9 @@
 import pytest
 
 from corpus_pipeline import STAGES
+from tests.llm.conftest import DOCUMENTS, prose
+from tillpoint.llm.quality import keep_good_documents
+from tillpoint.llm.simhash import drop_near_duplicates
 
 
 @pytest.mark.parametrize("name,stage", STAGES)
@@ -21,3 +24,14 @@ def test_stages_take_effect(spark, documents):
     assert not left["quality rules"].keys() & {0, 1, 2, 3, 4}  # too short
     assert 5 in left["line dedup"] and 6 not in left["line dedup"]  # copies
     assert set(range(20, 50)) <= left["near-duplicates"].keys()
+
+
+def test_rows_that_share_an_id_or_have_none_are_told_apart(spark, documents):
+    texts = [prose(s, 120) for s in range(200, 212)]
+    rows = [(None if i % 2 else 7, t, "en", "s", None, "h", "x", i) for i, t in enumerate(texts)]
+    copies = [(None, texts[0], "en", "s", None, "h", "x", 50), (None, texts[1], "en", "s", None, "h", "x", 51)]
+    short = [(7, "too short", "en", "s", None, "h", "x", 60), (None, "short", "en", "s", None, "h", "x", 61)]
+    good = keep_good_documents(spark, spark.createDataFrame(rows + copies + short, DOCUMENTS), "")
+    assert sorted(r["n"] for r in good.collect()) == [*range(12), 50, 51]
+    left = drop_near_duplicates(spark, good, "").collect()
+    assert sorted(r["text"] for r in left) == sorted(texts) and sum(r["doc_id"] == 7 for r in left) == 6

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillpoint.session import scratch_path
 
@@ -23,6 +24,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """A key that only rows equal in id and text share, the same in every run.  Keys sort by id, missing ids last."""
+    return F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"),
+                    *(F.xxhash64(F.lit(seed), F.col(text_col)).alias(f"h{seed}") for seed in (1, 2)))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` as a Parquet table in the shared checkpoint folder: computed once, and safe from lost executors."""
     path = scratch_path(df.sparkSession, name)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.llm import words
-from tillpoint.llm.inputs import read_table
+from tillpoint.llm.inputs import read_table, row_key
 from tillpoint.session import cut_lineage
 
 WINDOW = 8
@@ -155,8 +155,10 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that pass all rules, with their own columns."""
-    kept = _judged(docs).where("kept").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    # a verdict follows from text and language, so it holds for all rows that share both
+    keyed = docs.select(row_key().alias("doc_id"), "text", "lang")
+    kept = _judged(keyed).where("kept").select(F.col("doc_id").alias("_key"), F.col("lang").alias("_lang")).distinct()
+    return docs.join(kept, (row_key() == F.col("_key")) & F.col("lang").eqNullSafe(F.col("_lang")), "left_semi")
 
 
 def _judged(docs: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from tillpoint.llm import words
 from tillpoint.llm.components import connected_components, local_roots
-from tillpoint.llm.inputs import read_table
+from tillpoint.llm.inputs import read_table, row_key
 from tillpoint.session import cut_lineage
 
 SHINGLE_WORDS = 4
@@ -133,12 +133,10 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each near-duplicate group; of rows that repeat that id, one stays.
-
-    Documents with a null id cannot be told apart and stay only where their group has no other id.
-    """
-    kept = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    row = docs.select(F.col("doc_id").alias("_id"), F.struct("*").alias("_row"))
-    first = Window.partitionBy("_id").orderBy("_row")
-    return (row.join(kept, F.col("_id").eqNullSafe(F.col("doc_id")), "left_semi")
+    """One row of each near-duplicate group: the one with the least id, or any where no row of the group has an id."""
+    keyed = docs.select(row_key().alias("_key"), F.struct("*").alias("_row"))
+    kept = (near_duplicates(docs.select(row_key().alias("doc_id"), "text"))
+            .where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct())
+    first = Window.partitionBy("_key").orderBy("_row")
+    return (keyed.join(kept, F.col("_key") == F.col("_kept"), "left_semi")
             .withColumn("_n", F.row_number().over(first)).where("_n = 1").select("_row.*"))
