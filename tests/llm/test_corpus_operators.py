@@ -199,6 +199,16 @@ def test_archive_round_trip_with_revisits(spark, documents):
     assert shas[0] == shas[1] and len(shas[0]) > 1
 
 
+def test_archive_keeps_every_payload_of_shared_and_missing_ids(spark):
+    same, other = "a" * 2000, "b" * 2000
+    rows = [(1, same), (1, other), (9, same), (None, same), (None, "c" * 2000), (None, "c" * 2000), (None, None)]
+    folder = scratch_path(spark, "archive")
+    manifest = warc.write_archive(spark.createDataFrame(rows, "page_id long, html string").withColumn("url", F.lit(None).cast("string")), folder)
+    sha = lambda text: hashlib.sha1((text or "").encode()).hexdigest()
+    got = Counter((r["page_id"], r["payload_digest"], r["refers_to"]) for r in warc.read_archive(manifest, folder).collect())
+    assert got == Counter((i, sha(h), 9 if h == same and i != 9 else None) for i, h in rows)
+
+
 def test_vectors_link_as_in_brute_force(spark, documents):
     r = np.random.default_rng(5)
     base = r.normal(size=(30, 8))

@@ -7,8 +7,9 @@ ids and dates do not depend on the clock.  A file is written under a temporary n
 whole; the manifest, a Parquet table of files with sizes and digests, commits the archive.
 
 Of pages with equal payloads of at least ``least_revisit`` bytes, the one with the largest id is stored;
-the others become revisit records that refer to it.  A null payload is an empty one.  Ids must not be
-null; rows that repeat an id get a record each.  An empty table gives an empty manifest.
+the others become revisit records that refer to it.  A null payload is an empty one.  Rows that repeat an id
+get a record each.  A page without an id is named and placed by its payload, is never referred to, and reads back
+with a null id.  An empty table gives an empty manifest.
 """
 
 from __future__ import annotations
@@ -35,13 +36,14 @@ ID = "urn:page:"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def member(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def member(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One gzip-compressed record.  A revisit keeps the HTTP header, with the payload's length, but no payload."""
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    name = f"{ID}{f'sha1:{digest}' if page_id is None else page_id}"
     block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block += payload if refers_to is None else b""
-    head = {"WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<{ID}{page_id}>",
-            "WARC-Date": date, "WARC-Target-URI": quote(url or f"{ID}{page_id}", safe="%/:=&?~#+!$,;'@()*[]"),
+    head = {"WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<{name}>",
+            "WARC-Date": date, "WARC-Target-URI": quote(url or name, safe="%/:=&?~#+!$,;'@()*[]"),
             "WARC-Payload-Digest": f"sha1:{digest}",
             "WARC-Block-Digest": f"sha1:{base64.b32encode(hashlib.sha1(block).digest()).decode()}",
             "Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
@@ -60,24 +62,29 @@ def write_archive(pages: DataFrame, folder: str, *, file_bytes: int = FILE_BYTES
     be shared storage that both Spark and ``pyarrow.fs`` open.
     """
     rows = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"))
-    sizes = cut_lineage(rows.mapInArrow(_sizes, "page_id long, bytes long, sha string, packed long"))
+    low, high, n_rows = rows.agg(F.min("page_id"), F.max("page_id"), F.count("*")).first()
+    # pages without an id are dealt out among the others, so that no file or task gets them all
+    span = n_rows if low is None else max(n_rows, high - low + 1)
+    spread = F.lit(low or 0) + F.pmod(F.xxhash64("html", "url"), F.lit(max(1, span)))
+    rows = rows.withColumn("place", F.coalesce("page_id", spread))
+    sizes = cut_lineage(rows.mapInArrow(_sizes, "page_id long, place long, bytes long, sha string, packed long"))
     stored = (sizes.where(F.col("bytes") >= least_revisit).groupBy("sha", "bytes")
               .agg(F.max("page_id").alias("target"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    revisits = (sizes.join(stored.repartition("sha", "target"), ["sha", "bytes"]).where("page_id <> target")
-                .select("page_id", "target"))
+    revisits = (sizes.join(stored.repartition("sha", "target"), ["sha", "bytes"])
+                .where("target is not null and not page_id <=> target").select("page_id", "place", "sha", "target"))
     ends, total = _file_ends(sizes, file_bytes, least_files)
     at = F.lit(0)
     if ends:
         # the first file whose last page is not before this one
-        at = F.size(F.filter(F.array(*map(F.lit, ends)), lambda e: e < F.col("page_id")))
-    both = rows.select("page_id", "url", "html", F.lit(None).cast("long").alias("target")).unionByName(
+        at = F.size(F.filter(F.array(*map(F.lit, ends)), lambda e: e < F.col("place")))
+    both = rows.select("page_id", "place", F.sha1("html").alias("sha"), "url", "html", F.lit(None).cast("long").alias("target")).unionByName(
         revisits.distinct(), allowMissingColumns=True).withColumn("file", at)
     store = f"{folder.rstrip('/')}/data"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = arrow_fs.FileSystem.from_uri(store)
         files.create_dir(path, recursive=True)
-        number, out, temporary, target = None, None, "", (None, None)
+        number, out, temporary, target = None, None, "", None
         n = size = 0
         digest = hashlib.sha256()
 
@@ -88,9 +95,10 @@ def write_archive(pages: DataFrame, folder: str, *, file_bytes: int = FILE_BYTES
             return pa.RecordBatch.from_pylist([{"file": name, "records": n, "bytes": size, "sha256": digest.hexdigest()}])
 
         for batch in batches:
-            for file, page, url, html, refers_to in zip(*(batch.column(c).to_pylist() for c in ("file", "page_id", "url", "html", "target"))):
-                if html is None:  # says that the page's record is a revisit; comes before the page
-                    target = (page, refers_to)
+            for file, page, sha, url, html, refers_to in zip(*(
+                    batch.column(c).to_pylist() for c in ("file", "page_id", "sha", "url", "html", "target"))):
+                if html is None:  # says that pages of this id and payload are revisits; comes before them
+                    target = (page, sha, refers_to)
                     continue
                 if file != number:
                     if out:
@@ -98,14 +106,14 @@ def write_archive(pages: DataFrame, folder: str, *, file_bytes: int = FILE_BYTES
                     number, n, size, digest = file, 0, 0, hashlib.sha256()
                     temporary = f"{path}/.{uuid.uuid4().hex}.tmp"
                     out = files.open_output_stream(temporary)
-                packed = member(page, url, html.encode(), target[1] if target[0] == page else None, date)
+                packed = member(page, url, html.encode(), target[2] if target and target[:2] == (page, sha) else None, date)
                 out.write(packed)
                 digest.update(packed)
                 n, size = n + 1, size + len(packed)
         if out:
             yield finish()
 
-    (both.repartition("file").sortWithinPartitions("file", "page_id", F.col("html").asc_nulls_first(), "url")
+    (both.repartition("file").sortWithinPartitions("file", "place", "page_id", "sha", F.col("html").asc_nulls_first(), "url")
      .mapInArrow(write, "file string, records long, bytes long, sha256 string").write.parquet(f"{folder.rstrip('/')}/manifest"))
     return pages.sparkSession.read.parquet(f"{folder.rstrip('/')}/manifest")
 
@@ -115,26 +123,26 @@ def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = [x.encode() for x in batch.column("html").to_pylist()]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("page_id"), pa.array([len(x) for x in texts], pa.int64()),
+            [batch.column("page_id"), batch.column("place"), pa.array([len(x) for x in texts], pa.int64()),
              pa.array([hashlib.sha1(x).hexdigest() for x in texts], pa.string()),
-             pa.array([len(zlib.compress(x, 1)) for x in texts], pa.int64())], names=["page_id", "bytes", "sha", "packed"])
+             pa.array([len(zlib.compress(x, 1)) for x in texts], pa.int64())], names=["page_id", "place", "bytes", "sha", "packed"])
 
 
 def _file_ends(sizes: DataFrame, file_bytes: int, least_files: int) -> tuple[list[int], int]:
-    """Last page id of each file but the last, and the total size.  One number per file reaches the driver.
+    """Last place of each file but the last, and the total size.  One number per file reaches the driver.
 
-    Running totals are taken within ranges of page ids, then carried over the ranges.
+    Running totals are taken within ranges of places, then carried over the ranges.
     """
-    low, high, total = sizes.agg(F.min("page_id"), F.max("page_id"), F.sum("packed")).first()
+    low, high, total = sizes.agg(F.min("place"), F.max("place"), F.sum("packed")).first()
     if total is None:
         return [], 0
     each = min(file_bytes, -(-total // least_files))
     width = max(1, -(-(high - low + 1) // 4096))
-    ranges = sizes.groupBy(F.floor((F.col("page_id") - low) / width).alias("r")).agg(F.sum("packed").alias("w"))
+    ranges = sizes.groupBy(F.floor((F.col("place") - low) / width).alias("r")).agg(F.sum("packed").alias("w"))
     before = ranges.select("r", (F.sum("w").over(Window.orderBy("r")) - F.col("w")).alias("before"))
-    rows = sizes.withColumn("r", F.floor((F.col("page_id") - low) / width)).join(F.broadcast(before), "r")
-    running = F.col("before") + F.sum("packed").over(Window.partitionBy("r").orderBy("page_id")) - 1
-    ends = rows.select("page_id", F.floor(running / each).alias("f")).groupBy("f").agg(F.max("page_id").alias("last"))
+    rows = sizes.withColumn("r", F.floor((F.col("place") - low) / width)).join(F.broadcast(before), "r")
+    running = F.col("before") + F.sum("packed").over(Window.partitionBy("r").orderBy("place")) - 1
+    ends = rows.select("place", F.floor(running / each).alias("f")).groupBy("f").agg(F.max("place").alias("last"))
     return sorted(r["last"] for r in ends.collect())[:-1], total
 
 
@@ -191,7 +199,7 @@ def _parsed(record: bytes, name: str) -> dict:
     digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:"))
     if fields["WARC-Type"] == "response" and hashlib.sha1(payload).digest() != digest:
         raise ValueError(f"damaged record {fields['WARC-Record-ID']} in {name}")
-    page = lambda field: int(fields[field].removeprefix(f"<{ID}").rstrip(">")) if field in fields else None
+    page = lambda field: int(m[1]) if (m := re.fullmatch(rf"<{ID}(-?\d+)>", fields.get(field, ""))) else None
     return {"page_id": page("WARC-Record-ID"), "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]),
             "payload_digest": digest.hex(), "record_type": fields["WARC-Type"], "refers_to": page("WARC-Refers-To")}
 
