@@ -26,7 +26,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of ``sf_dir``; returns where each piece lies in the packed sequences."""
+    """All stages over the documents of ``sf_dir``; returns the token ids of each piece and where it lies in the packed sequences."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))

@@ -35,3 +35,13 @@ def test_rows_that_share_an_id_or_have_none_are_told_apart(spark, documents):
     assert sorted(r["n"] for r in good.collect()) == [*range(12), 50, 51]
     left = drop_near_duplicates(spark, good, "").collect()
     assert sorted(r["text"] for r in left) == sorted(texts) and sum(r["doc_id"] == 7 for r in left) == 6
+
+
+def test_last_stage_returns_the_sequences(spark, documents):
+    sequences = {}
+    for r in STAGES[-1][1](spark, documents, "").orderBy("offset").collect():
+        ids = sequences.setdefault(r["sequence_id"], [])
+        assert len(ids) == r["offset"] and len(r["token_ids"]) == r["length"]
+        ids += r["token_ids"]
+    assert max(map(len, sequences.values())) <= 2048
+    assert sum(ids.count(0) for ids in sequences.values()) == documents.count()  # each text ends once

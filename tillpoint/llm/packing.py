@@ -118,9 +118,13 @@ def pack(pieces: DataFrame, *, capacity: int = SEQUENCE_TOKENS, most_open: int =
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 2048 tokens."""
-    return packed_documents(spark, read_table(spark, sf_dir, "documents"), sf_dir)
+    return _packed(read_table(spark, sf_dir, "documents"), with_ids=False)
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``packed_pieces`` over given documents; the last stage of the corpus pipeline."""
-    return pack(token_pieces(docs, tokenizer=words.tokenizer_file("word_bpe_49k.json"), end_id=0))
+    """``packed_pieces`` over given documents, with each piece's ``token_ids``: the packed sequences themselves."""
+    return _packed(docs, with_ids=True)
+
+
+def _packed(docs: DataFrame, with_ids: bool) -> DataFrame:
+    return pack(token_pieces(docs, tokenizer=words.tokenizer_file("word_bpe_49k.json"), end_id=0, with_ids=with_ids))
