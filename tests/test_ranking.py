@@ -10,7 +10,9 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tillpoint.operators import ranking
 from tillpoint.operators.ranking import global_positions, quantile_bin
+from tillpoint.operators.sequence import assign_sequence_ids
 
 
 def _frame(spark, n, distinct, seed):
@@ -123,3 +125,20 @@ def test_scores_count_all_shops_when_the_top_value_is_tied(spark):
     got = {r["merchant_id"]: r["R_Score"] for r in rfm_scores(
         spark.createDataFrame(rows, "merchant_id string, recency int, frequency long, monetary decimal(38,6)")).collect()}
     assert [got[f"M{i}"] for i in range(8)] == [4, 4, 3, 3, 2, 2, 2, 2]
+
+
+def test_buckets_grow_in_number_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "BUCKET_ROWS", 500)
+    sizes, cut = [], ranking.cut_lineage
+
+    def watched(df):
+        out = cut(df)
+        if "_bucket" in out.columns:
+            sizes.extend(r["count"] for r in out.groupBy("_bucket").count().collect())
+        return out
+
+    monkeypatch.setattr(ranking, "cut_lineage", watched)
+    df = spark.range(20_000).select("id", F.lit(1).alias("v"))
+    assert assign_sequence_ids(df, ["v"], ["id"]).distinct().count() == 20_000
+    assert len(sizes) >= 40 and max(sizes) <= 2 * ranking.BUCKET_ROWS
+    assert [ranking.bucket_count(n, 200) for n in (0, 10_000, 10**12)] == [200, 200, 2 * 10**9]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.conftest import rows_of
 from tillpoint.operators import cleaning
 from tillpoint.plans import jobs
-from tillpoint.schemas import DIM_CAMPAIGN, DIM_MERCHANT, DIM_OUTAGE, FACT_TRANSACTION, RAW_PAYMENTS
+from tillpoint.schemas import DIM_CAMPAIGN, DIM_MERCHANT, DIM_OUTAGE, FACT_TRANSACTION, RAW_PAYMENTS, STAR_SCHEMA
 from tillpoint.sources.files import read_csv
 from tillpoint.sources import versioned
 from tillpoint.sources.tables import RawTables
@@ -110,3 +110,52 @@ def test_an_empty_feed_is_cleaned_to_an_empty_fact(spark):
     folder = tempfile.mkdtemp(prefix="empty-test-")
     spark.createDataFrame([], RAW_PAYMENTS).write.parquet(f"{folder}/payments.parquet")
     assert jobs.clean_payments(spark, folder).count() == 0
+
+
+def _star(spark, n):
+    """Made-up star-schema tables with ``n`` rows each."""
+    return {name: spark.range(n).select(*(F.lit("2026-01-01" if f.dataType.typeName() in ("date", "timestamp_ntz") else "1")
+                                          .cast(f.dataType).alias(f.name) for f in table.schema.fields)) for name, table in STAR_SCHEMA.items()}
+
+
+SIZES = " UNION ALL ".join(f"SELECT count(*) AS n FROM {{0}}{name}" for name in STAR_SCHEMA)
+
+
+def test_a_statement_sees_one_load_while_another_commits(spark, monkeypatch):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-one-load-"), "wh_one_load")
+    wh.publish(_star(spark, 1))
+    look_up, loads = versioned.current_folder, []
+
+    def commit_after_first_look(*args):
+        folder = look_up(*args)
+        if not loads:
+            loads.append(2)
+            wh.publish(_star(spark, 2))
+        return folder
+
+    monkeypatch.setattr(versioned, "current_folder", commit_after_first_look)
+    assert [r.n for r in wh.sql(SIZES.format("")).collect()] == [1] * 4
+    assert [r.n for r in wh.sql(SIZES.format("")).collect()] == [2] * 4
+
+
+def test_one_statement_moves_all_catalog_views(spark, monkeypatch):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-switch-"), "wh_switch")
+    wh.publish(_star(spark, 1))
+    other, seen = spark.newSession(), []
+    run = type(spark).sql
+
+    def watched(session, text, *args, **kwargs):
+        out = run(session, text, *args, **kwargs)
+        if session is spark:
+            seen.append({r.n for r in run(other, SIZES.format("wh_switch.")).collect()})
+        return out
+
+    monkeypatch.setattr(type(spark), "sql", watched)
+    wh.publish(_star(spark, 3))
+    assert seen[-1] == {3} and seen[:-1] == [{1}] * (len(seen) - 1)
+
+
+def test_a_namespace_follows_a_warehouse_at_another_root(spark):
+    for n in (2, 5):
+        Warehouse(spark, tempfile.mkdtemp(prefix="wh-moved-"), "wh_moved").publish(_star(spark, n))
+        assert {r.n for r in spark.sql(SIZES.format("wh_moved.")).collect()} == {n}

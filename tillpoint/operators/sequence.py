@@ -23,7 +23,7 @@ def assign_sequence_ids(df: DataFrame, order_by: Sequence[Column | str], keep: S
     # Only the kept columns and the sort key travel through the sort.
     keys = [c.alias(f"_o{i}") for i, c in enumerate(cols)]
     narrow = df.select(*keep, *keys).withColumn("_scan", F.monotonically_increasing_id())
-    ranked = global_positions(narrow, [*[F.col(f"_o{i}") for i in range(len(cols))], F.col("_scan")])
+    ranked = global_positions(narrow, [*[F.col(f"_o{i}") for i in range(len(cols))], F.col("_scan")], rows=df.count())
     sid = F.concat(F.lit(prefix), F.format_string(f"%0{width}d", F.col("_pos")))
     return ranked.select(sid.alias("sequence_id"), *keep)
 
