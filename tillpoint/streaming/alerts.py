@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillpoint.functions.money import pct
-from tillpoint.functions.time import event_time, from_event_time
 from tillpoint.operators.reports import FAILED
-from tillpoint.streaming.jobs import HOURLY_LATENESS_DAYS, HOURLY_SCHEMA, StreamPaths, arrived_late, payment_feed, run_stream
+from tillpoint.streaming.jobs import HOURLY_LATENESS_DAYS, HOURLY_SCHEMA, StreamPaths, added_up, arrived_late, hourly_counts, watch_payments
 from tillpoint.streaming.snapshot import KeyedSnapshot
 
 KEY = ["provider", "window_start"]
@@ -55,21 +54,17 @@ def _alerts(spark: SparkSession, paths: StreamPaths) -> KeyedSnapshot:
 def watch_failures(spark: SparkSession, source_dir: str, paths: StreamPaths, margin: int = 20, pattern: str = "payments.parquet",
                    max_files: int | None = None, available_now: bool = True, interval: str | None = None):
     """Count the feed's payments per hour and add each batch's new alerts to the table of alerts."""
-    feed = payment_feed(spark, source_dir, pattern, max_files)
     counts = ~arrived_late(HOURLY_LATENESS_DAYS)
-    agg = (feed.groupBy("provider", F.window(event_time("transaction_datetime"), "1 hour").alias("w"))
-           .agg(F.count_if(counts).alias("attempts"), F.count_if(counts & (F.col("status") == FAILED)).alias("failed_txns"),
-                F.max("received_at").alias("latest_arrival"))
-           .select("provider", from_event_time("w.start").alias("window_start"), from_event_time("w.end").alias("window_end"),
-                   "attempts", "failed_txns", "latest_arrival"))
     hours, alerts = KeyedSnapshot(spark, f"{paths.sink}/hours", KEY, HOURS_SCHEMA, buckets=8), _alerts(spark, paths)
 
-    def merge(batch: DataFrame, epoch: int) -> None:
-        hours.merge(batch, epoch)
+    def merge(rows: DataFrame, epoch: int) -> None:
+        new = hourly_counts(rows, F.count_if(counts).alias("attempts"), F.count_if(counts & (F.col("status") == FAILED)).alias("failed_txns"),
+                            F.max("received_at").alias("latest_arrival"))
+        hours.merge(new, epoch, resolve=added_up(hours, window_end=F.max, latest_arrival=F.max))
         alerts.merge(failure_alerts(hours.read(), margin).join(alerts.read(), KEY, "left_anti"), epoch)
 
-    return run_stream(agg.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint).foreachBatch(merge),
-                      available_now, interval)
+    return watch_payments(spark, source_dir, paths, ["transaction_datetime", "provider", "status"], merge,
+                          pattern, max_files, available_now, interval)
 
 
 def read_alerts(spark: SparkSession, paths: StreamPaths) -> DataFrame:

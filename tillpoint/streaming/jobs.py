@@ -3,19 +3,20 @@
 The feed is the folder where payment files land (for a delivery folder, the
 ``payments.parquet`` dataset in it).  It is read with ``readStream`` and the
 declared schema, in file-arrival order, ``max_files`` files per micro-batch.
-Re-sent copies (same ``transaction_id`` and ``received_at``) are dropped
-across batches, whatever the order in which files land.
+Re-sent copies (same ``transaction_id`` and ``received_at``) count once, whatever
+the order in which files land (see :mod:`tillpoint.streaming.deliveries`).
 
 Each job keeps its progress in a checkpoint folder; restarting it with the
-same checkpoint and sink continues after the last committed batch.  Sinks are
-either Spark's exactly-once file sink or a :class:`KeyedSnapshot` upserted
-once per batch and skipped when a batch is replayed.  When called with only a
+same checkpoint and sink continues after the last committed batch.  Each batch's
+figures are added to a :class:`KeyedSnapshot`, which skips a batch that is
+replayed, so no state is kept between batches but the tables themselves.  When called with only a
 session and a folder, a job processes everything available
 (``Trigger.AvailableNow``) into fresh folders and returns the final table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ from tillpoint.operators.reports import FAILED, SUCCESS
 from tillpoint.schemas import RAW_PAYMENTS
 from tillpoint.session import scratch_path
 from tillpoint.sources.fs import is_folder
+from tillpoint.streaming.deliveries import Deliveries
 from tillpoint.streaming.snapshot import KeyedSnapshot
 
 # Deliveries later than this after the payment are left out of monthly totals.
@@ -62,19 +64,19 @@ def raw_feed(spark: SparkSession, source_dir: str, pattern: str = "payments.parq
     return reader.parquet(source_dir)
 
 
-def drop_resent(feed: DataFrame) -> DataFrame:
-    """Drop re-sent copies (same id and arrival), however late or out of order they come.
-
-    A watermark would bound the state but also drop every payment behind it, so there is none: the state
-    keeps one key per delivery, which is what the RocksDB state store is for.
-    """
-    return feed.dropDuplicates(["transaction_id", "received_at"])
+def watch_payments(spark: SparkSession, source_dir: str, paths: StreamPaths, columns: list[str] | None,
+                   merge: Callable[[DataFrame, int], None], pattern: str = "payments.parquet", max_files: int | None = None,
+                   available_now: bool = True, interval: str | None = None):
+    """Call ``merge`` with each batch's deliveries that no earlier batch had, and the number of the batch."""
+    taken = deliveries_of(spark, paths, columns)
+    writer = (raw_feed(spark, source_dir, pattern, max_files).writeStream.option("checkpointLocation", paths.checkpoint)
+              .foreachBatch(lambda batch, epoch: merge(taken.take(batch, epoch), epoch)))
+    return run_stream(writer, available_now, interval)
 
 
-def payment_feed(spark: SparkSession, source_dir: str, pattern: str = "payments.parquet",
-                 max_files: int | None = None) -> DataFrame:
-    """The payment feed as a stream, re-sent copies dropped."""
-    return drop_resent(raw_feed(spark, source_dir, pattern, max_files))
+def deliveries_of(spark: SparkSession, paths: StreamPaths, columns: list[str] | None = None) -> Deliveries:
+    """The deliveries that the job with these ``paths`` has taken in."""
+    return Deliveries(spark, f"{paths.sink}/deliveries", columns)
 
 
 def run_stream(writer, available_now: bool = True, interval: str | None = None):
@@ -98,15 +100,12 @@ def arrived_late(days: int) -> F.Column:
 
 def land_payments(spark: SparkSession, source_dir: str, paths: StreamPaths, pattern: str = "payments.parquet",
                   max_files: int | None = None, available_now: bool = True, interval: str | None = None):
-    """Append each delivery once to the landing table (Spark's exactly-once file sink)."""
-    feed = payment_feed(spark, source_dir, pattern, max_files)
-    writer = (feed.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", paths.checkpoint).option("path", paths.sink))
-    return run_stream(writer, available_now, interval)
+    """Append each delivery once to the landing table, which has a folder per arrival day."""
+    return watch_payments(spark, source_dir, paths, None, lambda rows, epoch: None, pattern, max_files, available_now, interval)
 
 
 def read_landing(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return spark.read.schema(RAW_PAYMENTS).parquet(paths.sink)
+    return deliveries_of(spark, paths).read()
 
 
 def stream_payment_landing(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None) -> DataFrame:
@@ -116,6 +115,12 @@ def stream_payment_landing(spark: SparkSession, tables_dir: str, paths: StreamPa
     return read_landing(spark, paths)
 
 
+def added_up(target: KeyedSnapshot, **others: Callable[[str], F.Column]) -> Callable[[DataFrame], DataFrame]:
+    """Merges rows of one key by adding up each column, or by the function that ``others`` names for it."""
+    columns = [f for f in target.schema.fields if f.name not in target.key]
+    return lambda rows: rows.groupBy(*target.key).agg(*(others.get(f.name, F.sum)(f.name).cast(f.dataType).alias(f.name) for f in columns))
+
+
 # -- monthly totals --------------------------------------------------------------------
 
 MONTHLY_SCHEMA = T.StructType([
@@ -131,18 +136,17 @@ MONTHLY_SCHEMA = T.StructType([
 def monthly_totals(spark: SparkSession, source_dir: str, paths: StreamPaths, pattern: str = "payments.parquet",
                    max_files: int | None = None, available_now: bool = True, interval: str | None = None):
     """Keep per-month successful totals, and late-row counts as a side output, current."""
-    feed = payment_feed(spark, source_dir, pattern, max_files)
     ok = F.col("status") == SUCCESS
-    agg = feed.groupBy(month_text("transaction_datetime").alias("month"),
-                       arrived_late(MONTHLY_LATENESS_DAYS).alias("late")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(ok).alias("txns"),
-        F.sum(F.when(ok, F.col("amount_mad"))).cast("decimal(38,2)").alias("gmv"),
-        F.sum(F.when(ok, revenue())).cast("decimal(38,6)").alias("rev"))
     target = KeyedSnapshot(spark, paths.sink, ["month", "late"], MONTHLY_SCHEMA, buckets=4)
-    writer = (agg.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint)
-              .foreachBatch(lambda df, epoch: target.merge(df, epoch)))
-    return run_stream(writer, available_now, interval)
+
+    def merge(rows: DataFrame, epoch: int) -> None:
+        target.merge(rows.groupBy(month_text("transaction_datetime").alias("month"), arrived_late(MONTHLY_LATENESS_DAYS).alias("late")).agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(ok).alias("txns"),
+            F.sum(F.when(ok, F.col("amount_mad"))).cast("decimal(38,2)").alias("gmv"),
+            F.sum(F.when(ok, revenue())).cast("decimal(38,6)").alias("rev")), epoch, resolve=added_up(target))
+
+    return watch_payments(spark, source_dir, paths, ["transaction_datetime", "status", "amount_mad", "commission_rate"], merge,
+                          pattern, max_files, available_now, interval)
 
 
 def read_monthly_totals(spark: SparkSession, paths: StreamPaths) -> tuple[DataFrame, DataFrame]:
@@ -178,16 +182,21 @@ def hourly_failures(spark: SparkSession, source_dir: str, paths: StreamPaths, pa
 
     Windows are upserted as they change; :func:`read_closed_hourly_failures` lists those that are final.
     """
-    kept = raw_feed(spark, source_dir, pattern, max_files).filter(~arrived_late(HOURLY_LATENESS_DAYS))
-    w = F.window(event_time("transaction_datetime"), "1 hour")
-    agg = (drop_resent(kept).groupBy("provider", w.alias("w"))
-           .agg(F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("status") == FAILED).alias("failed_txns"))
-           .select("provider", from_event_time("w.start").alias("window_start"),
-                   from_event_time("w.end").alias("window_end"), "attempts", "failed_txns"))
     target = KeyedSnapshot(spark, paths.sink, ["provider", "window_start"], HOURLY_SCHEMA, buckets=8)
-    writer = (agg.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint)
-              .foreachBatch(lambda df, epoch: target.merge(df, epoch)))
-    return run_stream(writer, available_now, interval)
+
+    def merge(rows: DataFrame, epoch: int) -> None:
+        counts = hourly_counts(rows.filter(~arrived_late(HOURLY_LATENESS_DAYS)), F.count(F.lit(1)).alias("attempts"),
+                               F.count_if(F.col("status") == FAILED).alias("failed_txns"))
+        target.merge(counts, epoch, resolve=added_up(target, window_end=F.max))
+
+    return watch_payments(spark, source_dir, paths, ["transaction_datetime", "provider", "status"], merge,
+                          pattern, max_files, available_now, interval)
+
+
+def hourly_counts(rows: DataFrame, *counts: F.Column) -> DataFrame:
+    """``counts`` per provider and clock hour of the payment."""
+    return (rows.groupBy("provider", F.window(event_time("transaction_datetime"), "1 hour").alias("w")).agg(*counts)
+            .select("*", from_event_time("w.start").alias("window_start"), from_event_time("w.end").alias("window_end")).drop("w"))
 
 
 def read_hourly_failures(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -199,14 +208,12 @@ def read_hourly_failures(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 def read_closed_hourly_failures(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Only the windows that can no longer change.
 
-    A window is closed once its end lies at least the lateness bound behind
-    the start of the latest window, which is never after the latest payment:
-    every later kept row belongs to a later window.  This is the append-only view for alerting.
+    A window is closed once the feed reaches the latest arrival that still counts for it.  This is the append-only
+    view for alerting.
     """
-    t = read_hourly_failures(spark, paths)
-    latest = t.agg(F.max("window_start").cast("string")).first()[0]
     bound = F.make_dt_interval(days=F.lit(HOURLY_LATENESS_DAYS))
-    return t.filter(F.col("window_end") + bound <= F.lit(latest).cast("timestamp_ntz"))
+    reached = F.lit(deliveries_of(spark, paths).reached()).cast("timestamp_ntz")
+    return read_hourly_failures(spark, paths).filter(F.col("window_end") + bound <= reached)
 
 
 def stream_provider_failures_hourly(spark: SparkSession, tables_dir: str,
@@ -229,15 +236,15 @@ def merchant_last_activity(spark: SparkSession, source_dir: str, paths: StreamPa
                            pattern: str = "payments.parquet", max_files: int | None = None,
                            available_now: bool = True, buckets: int = 16, interval: str | None = None):
     """Per shop, latest successful payment time and successful count, upserted each batch."""
-    feed = payment_feed(spark, source_dir, pattern, max_files)
-    agg = (feed.filter((F.col("status") == SUCCESS) & F.col("merchant_id").isNotNull())
-           .groupBy("merchant_id")
-           .agg(F.max("transaction_datetime").alias("last_active"),
-                F.count(F.lit(1)).alias("successful_txns")))
     target = KeyedSnapshot(spark, paths.sink, ["merchant_id"], ACTIVITY_SCHEMA, buckets=buckets)
-    writer = (agg.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint)
-              .foreachBatch(lambda df, epoch: target.merge(df, epoch)))
-    return run_stream(writer, available_now, interval)
+
+    def merge(rows: DataFrame, epoch: int) -> None:
+        shops = (rows.filter((F.col("status") == SUCCESS) & F.col("merchant_id").isNotNull()).groupBy("merchant_id")
+                 .agg(F.max("transaction_datetime").alias("last_active"), F.count(F.lit(1)).alias("successful_txns")))
+        target.merge(shops, epoch, resolve=added_up(target, last_active=F.max))
+
+    return watch_payments(spark, source_dir, paths, ["merchant_id", "transaction_datetime", "status"], merge,
+                          pattern, max_files, available_now, interval)
 
 
 def stream_merchant_last_activity(spark: SparkSession, tables_dir: str,

@@ -1,6 +1,7 @@
 """A keyed table that streaming batches upsert into, committed atomically.
 
-Rows are spread over ``buckets`` hash buckets of the key.  A merge rewrites
+Rows are spread over hash buckets of the key.  There are ``buckets`` of them at
+first, and more once they would hold over ``BUCKET_ROWS`` rows.  A merge rewrites
 only the buckets that the batch touches, into a fresh folder of that batch,
 and then commits a new numbered marker holding each stream's last batch and the full
 bucket map (see :mod:`tillpoint.sources.versioned`).  Readers resolve the
@@ -18,9 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillpoint.sources import versioned
+from tillpoint.sources import fs, versioned
 
 BUCKET = "bucket"
+#: Rows per bucket, which one task writes.
+BUCKET_ROWS = 5_000_000
 
 
 class KeyedSnapshot:
@@ -41,8 +44,8 @@ class KeyedSnapshot:
         """The last batch of ``stream`` that was merged, or -1."""
         return int(self._state().get("streams", {}).get(stream, -1))
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
+    def _bucket(self, buckets: int) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(buckets)).cast("int")
 
     def _read_parts(self, parts: dict[str, str], wanted: Sequence[int] | None = None) -> DataFrame:
         paths = [f"{folder}/{BUCKET}={b}" for b, folder in sorted(parts.items(), key=lambda x: int(x[0]))
@@ -69,10 +72,8 @@ class KeyedSnapshot:
         streams = state.get("streams", {})
         if epoch <= int(streams.get(stream, -1)):
             return False
-        # The batch is read twice (touched buckets, then the merge): keep it so the
-        # micro-batch plan runs once.
-        updates = (updates.select(*self.schema.fieldNames()).withColumn(BUCKET, self._bucket())
-                   .persist(StorageLevel.MEMORY_AND_DISK))
+        # The batch is read several times (size, touched buckets, merge): keep it so the micro-batch plan runs once.
+        updates = updates.select(*self.schema.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self._merge(updates, dict(streams, **{stream: epoch}), state, resolve)
         finally:
@@ -81,19 +82,27 @@ class KeyedSnapshot:
 
     def _merge(self, updates: DataFrame, streams: dict[str, int], state: dict,
                resolve: Callable[[DataFrame], DataFrame] | None) -> None:
-        # One row per touched bucket: at most ``buckets`` rows reach the Spark driver.
+        parts, buckets = dict(state["parts"]), int(state.get("buckets", self.buckets))
+        rows = int(state.get("rows", 0)) + updates.count()  # at most: updates may replace rows
+        grown = rows > buckets * BUCKET_ROWS
+        if grown:
+            buckets = 2 * -(-rows // BUCKET_ROWS)
+        updates = updates.withColumn(BUCKET, self._bucket(buckets))
+        # One row per touched bucket reaches the Spark driver.
         touched = sorted(r[BUCKET] for r in updates.select(BUCKET).distinct().collect())
         number = int(state["number"]) + 1
         folder = versioned.new_folder(self.root, number, prefix="e")
         if touched:
-            old = self._read_parts(state["parts"], touched).withColumn(BUCKET, self._bucket())
+            old = self._read_parts(parts, None if grown else touched).withColumn(BUCKET, self._bucket(buckets))
             if resolve is None:
                 kept = old.join(updates.select(*self.key).distinct(), self.key, "left_anti")
                 merged = kept.unionByName(updates)
             else:
-                merged = resolve(old.unionByName(updates)).withColumn(BUCKET, self._bucket())
+                merged = resolve(old.unionByName(updates)).withColumn(BUCKET, self._bucket(buckets))
             (merged.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET)
              .parquet(folder))
-        parts = dict(state["parts"])
+        if grown:
+            touched, parts = [int(n.partition("=")[2]) for n in fs.list_names(self.spark, folder) if n.startswith(f"{BUCKET}=")], {}
+            rows = self._read_parts({str(b): folder for b in touched}).count()
         parts.update({str(b): folder for b in touched})
-        versioned.commit(self.spark, self.root, number, {"parts": parts, "streams": streams})
+        versioned.commit(self.spark, self.root, number, {"parts": parts, "streams": streams, "buckets": buckets, "rows": rows})
