@@ -13,16 +13,16 @@ import pytest
 
 from tests.conftest import rows_of
 from tillpoint.plans import jobs
-from tillpoint.streaming import alerts
+from tillpoint.streaming import alerts, silence
 from tillpoint.streaming import jobs as stream_jobs
 
 SQL_DIR = pathlib.Path(jobs.__file__).parent / "sql"
-TABLES = ["payments", "merchant_roster", "campaign_calendar", "outage_log", "provider_settlements"]
+TABLES = ["payments", "merchant_roster", "campaign_calendar", "outage_log", "provider_settlements", "wallet_payments"]
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
 def job(name):
-    return next(getattr(module, name) for module in (jobs, stream_jobs, alerts) if hasattr(module, name))
+    return next(getattr(module, name) for module in (jobs, stream_jobs, alerts, silence) if hasattr(module, name))
 
 
 def duck(folder: str, sql: str):

@@ -104,8 +104,8 @@ def test_upsert_laws(spark, data_dir, chunks):
         # Merging a batch again changes nothing; replaying a committed epoch is skipped.
         again = spark.read.schema(RAW_PAYMENTS).parquet(f"{src}/batch_000.parquet")
         last = target.committed_epoch(f"{base}/ck")
-        assert last == 4 and not target.merge(again, last, resolve=sj.latest_per_transaction, stream=f"{base}/ck")
-        target.merge(sj.latest_per_transaction(again), last + 1, resolve=sj.latest_per_transaction, stream=f"{base}/ck")
+        assert last == 4 and not target.merge(again, last, resolve=sj.latest_delivery, stream=f"{base}/ck")
+        target.merge(sj.latest_delivery(again), last + 1, resolve=sj.latest_delivery, stream=f"{base}/ck")
         assert rows_of(target.read().collect()) == results[-1]
     assert results[0] == results[1] == want
 

@@ -36,6 +36,11 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | s
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def latest_delivery(tx: DataFrame) -> DataFrame:
+    """One row per ``transaction_id``: the one with the greatest ``received_at``."""
+    return keep_first(tx, ["transaction_id"], [F.col("received_at").desc()])
+
+
 def keep_positive(df: DataFrame, column: str) -> DataFrame:
     """Rows whose ``column`` is above zero; zero, negative and null rows go."""
     return df.filter(F.col(column) > 0)

@@ -25,27 +25,35 @@ from tillpoint.operators import (
     churn_forecast,
     cleaning,
     constraints,
+    daily_summaries,
     dashboard,
+    forecast,
     movements,
     outage_churn,
+    outage_detection,
     outages,
     pareto,
     profile,
     quarantine,
+    recovery,
     reports,
+    restatement,
     retention,
     rfm,
     sequence,
     settlements,
+    survival,
+    wallets,
 )
 from tillpoint.plans.refresh import Refresh
 from tillpoint.schemas import DIM_CAMPAIGN, DIM_MERCHANT, DIM_OUTAGE, FACT_TRANSACTION, RAW_SCHEMAS
-from tillpoint.session import cut_lineage, output_path
+from tillpoint.session import cut_lineage, output_path, scratch_path
 from tillpoint.sources.files import read_parquet, write_csv, write_fact, write_parquet
 from tillpoint.sources import versioned
 from tillpoint.sources.landing import MISSING_TOKENS, profile_columns, read_landing_csv, read_text_csv
 from tillpoint.sources.tables import RawTables
 from tillpoint.sources.warehouse import Warehouse
+from tillpoint.streaming.snapshot import KeyedSnapshot
 
 # Delivered CSV files and the warehouse tables they become.
 LANDING_TABLES = {"merchant_roster": "dim_merchant", "campaign_calendar": "dim_campaign", "outage_log": "dim_outage",
@@ -553,3 +561,67 @@ def merchant_churn_forecast(spark: SparkSession, tables_dir: str, cutoff: str =
     """Every active shop's risk of going silent within 30 days of ``cutoff``, to start retention work in time."""
     return churn_forecast.merchant_churn_forecast(
         _payments(spark, tables_dir), _shops(spark, tables_dir), _outages(spark, tables_dir), cutoff, as_of)
+
+
+# -- customers, lifetimes and outlook -----------------------------------------------------------
+
+def merchant_survival_curves(spark: SparkSession, tables_dir: str, cutoff: str = survival.DEFAULT_CUTOFF) -> DataFrame:
+    """Per segment, the share of shops that trade longer than each number of days."""
+    return survival.survival_curves(survival.shop_tenures(_payments(spark, tables_dir), _shops(spark, tables_dir), cutoff))
+
+
+def detect_provider_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each provider was really down, as its payments tell, and which logged incident that was."""
+    return outage_detection.detect_provider_outages(_payments(spark, tables_dir), _outages(spark, tables_dir))
+
+
+def failed_payment_recovery(spark: SparkSession, tables_dir: str, minutes: int = 30) -> DataFrame:
+    """Failed payments that were soon repeated with success, and what the others cost."""
+    return recovery.failed_payment_recovery(_payments(spark, tables_dir), _outages(spark, tables_dir), minutes)
+
+
+def monthly_revenue_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's revenue as known at the end of it and of every later month."""
+    return restatement.revenue_restatement(_payments(spark, tables_dir))
+
+
+def campaign_incremental_romi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue that each promotion added beyond what other sales suggest, and the return on its budget."""
+    return campaigns.campaign_incremental_romi(_payments(spark, tables_dir), _campaigns(spark, tables_dir))
+
+
+def repeat_wallet_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shop, how many wallet customers come back and what they bring."""
+    return wallets.repeat_customers(_payments(spark, tables_dir), _raw(spark, tables_dir).get("wallet_payments"))
+
+
+def provider_cross_sell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which provider to offer customers who use certain others."""
+    return wallets.provider_cross_sell(_payments(spark, tables_dir), _raw(spark, tables_dir).get("wallet_payments"))
+
+
+def provider_revenue_forecast(spark: SparkSession, tables_dir: str, last_day: str = forecast.DEFAULT_LAST_DAY, out_dir: str | None = None) -> DataFrame:
+    """Daily revenue per provider for 30 days after ``last_day``; writes how far off earlier forecasts would have been."""
+    days = cut_lineage(forecast.provider_days(_payments(spark, tables_dir)))
+    versioned.write_new_version(spark, _out(spark, out_dir, "provider_forecast_errors"), lambda f: write_parquet(forecast.forecast_errors(days, last_day), f))
+    return forecast.provider_revenue_forecast(days, last_day)
+
+
+def renew_daily_summaries(spark: SparkSession, root: str, payments: DataFrame, arrived: DataFrame | None = None) -> KeyedSnapshot:
+    """The table of daily summaries under ``root``, with those days of ``payments`` made anew that ``arrived`` has payments of.
+
+    Without ``arrived`` all days are made anew.
+    """
+    table = KeyedSnapshot(spark, root, ["day"], daily_summaries.SUMMARY_SCHEMA, buckets=8)
+    if arrived is not None:
+        day = F.to_date("transaction_datetime")
+        days = [r[0] for r in arrived.select(day).distinct().collect()]  # days of the calendar
+        payments = payments.where(day.isin(days))
+    table.merge(daily_summaries.summarise_days(payments), table.committed_epoch() + 1)
+    return table
+
+
+def rolling_active_merchants(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Shops active in the last 1, 7 and 30 days, for every day, from summaries stored under ``root``."""
+    table = renew_daily_summaries(spark, root or scratch_path(spark, "daily-summaries"), _payments(spark, tables_dir))
+    return daily_summaries.rolling_activity(table.read())

@@ -63,12 +63,19 @@ RAW_PROVIDER_SETTLEMENTS = T.StructType([
     T.StructField("commission_paid_mad", T.DecimalType(14, 2)),
 ])
 
+RAW_WALLET_PAYMENTS = T.StructType([
+    T.StructField("entry_id", T.LongType()),
+    T.StructField("transaction_id", T.StringType()),
+    T.StructField("wallet_id", T.LongType()),
+])
+
 RAW_SCHEMAS = {
     "payments": RAW_PAYMENTS,
     "merchant_roster": RAW_MERCHANT_ROSTER,
     "campaign_calendar": RAW_CAMPAIGN_CALENDAR,
     "outage_log": RAW_OUTAGE_LOG,
     "provider_settlements": RAW_PROVIDER_SETTLEMENTS,
+    "wallet_payments": RAW_WALLET_PAYMENTS,
 }
 
 DIM_MERCHANT = T.StructType([

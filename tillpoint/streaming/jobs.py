@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from tillpoint.functions.money import pct, revenue, round_money
 from tillpoint.functions.time import event_time, from_event_time, month_text
-from tillpoint.operators.cleaning import keep_first
+from tillpoint.operators.cleaning import latest_delivery
 from tillpoint.operators.reports import FAILED, SUCCESS
 from tillpoint.schemas import RAW_PAYMENTS
 from tillpoint.session import scratch_path
@@ -256,11 +256,6 @@ def stream_merchant_last_activity(spark: SparkSession, tables_dir: str,
 
 # -- latest version of each payment ---------------------------------------------------------------
 
-def latest_per_transaction(rows: DataFrame) -> DataFrame:
-    """One row per ``transaction_id``: the one with the greatest ``received_at``."""
-    return keep_first(rows, ["transaction_id"], [F.col("received_at").desc()])
-
-
 def upsert_payments(spark: SparkSession, source_dir: str, target_root: str, checkpoint: str,
                     pattern: str = "payments.parquet", max_files: int | None = None,
                     available_now: bool = True, buckets: int = 16, interval: str | None = None):
@@ -268,8 +263,8 @@ def upsert_payments(spark: SparkSession, source_dir: str, target_root: str, chec
     target = KeyedSnapshot(spark, target_root, ["transaction_id"], RAW_PAYMENTS, buckets=buckets)
     feed = raw_feed(spark, source_dir, pattern, max_files)
     writer = (feed.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, epoch: target.merge(latest_per_transaction(df), epoch,
-                                                           resolve=latest_per_transaction, stream=checkpoint)))
+              .foreachBatch(lambda df, epoch: target.merge(latest_delivery(df), epoch,
+                                                           resolve=latest_delivery, stream=checkpoint)))
     return run_stream(writer, available_now, interval)
 
 
