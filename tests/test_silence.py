@@ -28,20 +28,20 @@ def feed():
     for i in range(400):
         at = START + dt.timedelta(seconds=r.randrange(60 * 86400))
         late = dt.timedelta(seconds=r.choice((5, r.randrange(20 * 86400), r.randrange(14 * 86400, 16 * 86400))))
-        rows.append(payment(i, f"M{r.choice((1, 2, 2, 3, 4, 5, 6, 7, 8, 9))}", at, at + late, r.choice(("Success",) * 4 + ("Failed",))))
+        rows.append(payment(i, f"M{r.randrange(1, 30)}", at, at + late, r.choice(("Success",) * 4 + ("Failed",))))
     rows += [(*row[:10], row[10] + dt.timedelta(days=3)) for row in rows[:60]]
     return sorted(rows, key=lambda row: row[10])
 
 
 def expected(rows):
-    counting = [(row[1], row[2], row[10]) for row in rows if row[8] == "Success" and row[1] != "M9" and row[10] < row[2] + DAYS]
+    counting = [(row[1], row[2], row[10]) for row in rows if row[8] == "Success" and row[1] != "M29" and row[10] < row[2] + DAYS]
     reached = max(row[10] for row in rows)
     return {(shop, at, at + DAYS) for shop, at, _ in counting if at + DAYS <= min(reached, dt.datetime(2026, 6, 30, 23, 59, 59))
             and not any(s == shop and t > at and arrived < at + DAYS for s, t, arrived in counting)}
 
 
 def test_alerts_do_not_depend_on_batches_and_stay(spark, feed):
-    shops = spark.createDataFrame([(f"M{i}",) for i in range(1, 9)], "merchant_id string")
+    shops = spark.createDataFrame([(f"M{i}",) for i in range(1, 29)], "merchant_id string")
     base = tempfile.mkdtemp(prefix="silence-test-")
     source, paths = f"{base}/feed", StreamPaths(f"{base}/ck", f"{base}/sink")
     os.makedirs(source)
