@@ -2,18 +2,23 @@
 
 Token weights are summed per cell of source, language and topic.  Raking scales the cells until their
 totals meet the target share of every source, every language and every topic at once.  Each document is
-then kept with its cell's calibrated probability, scaled so that the scarcest cell is kept whole.
+then drawn with its cell's calibrated weight.
+
+How much is drawn follows from the scarcest cell, which is taken ``most_copies`` times in full.  Where a target asks
+for much more of a scarce cell than there is, that would shrink all others with it.  So the mix holds at least ``keep``
+of all tokens: scarce cells then stay at ``most_copies``, and the others come as near to their targets as that allows.
+``marginals`` tells by how much each target is met.
 
 Targets and caps hold for single values.  Every value with a target of its own, and every one with
 ``LEAST_SHARE`` of all tokens, is raked alone.  The many small ones that are left are raked together, to the sum
 of their targets, so the cell table stays small enough to broadcast whatever the input.
 Nulls are a value like any other.  Null and empty texts weigh one token.  Rows equal in id and text are
-kept or left together.  An empty table gives no rows.
+kept or left together.  Further columns may have any name and type.  An empty table gives no rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillpoint.llm.inputs import read_table
@@ -25,10 +30,31 @@ CYCLES = 100
 MOST = {"source": 0.25, "lang": 0.5, "topic": 0.95}
 
 
+#: The least share of all tokens that the mix holds.
+KEEP = 0.75
+#: Words that tell a text's topic, in English, German, French and Spanish.
+TOPICS = {
+    "finance": "bank budget market investor profit revenue aktien gewinn umsatz bénéfice bourse impôts beneficio impuestos mercado",
+    "food": "recipe flour butter oven delicious rezept mehl backofen recette farine beurre receta harina mantequilla",
+    "health": "patient disease doctor hospital vaccine krankheit arzt krankenhaus maladie médecin hôpital enfermedad médico salud",
+    "law": "court license copyright warranty liability gericht gesetz haftung tribunal loi licence ley abogado licencia",
+    "politics": "election parliament minister president senate wahl regierung bundestag élection gouvernement ministre elecciones gobierno partido",
+    "science": "experiment theory molecule algorithm software theorie forschung algorithmus théorie recherche logiciel teoría investigación algoritmo",
+    "sport": "football match goal championship coach fußball mannschaft trainer équipe championnat entraîneur fútbol equipo entrenador",
+}
+#: A text has a topic from this many of its words on.
+LEAST_CUES = 2
+
+
 def text_topic(text: Column) -> Column:
-    """A coarse subject for texts that come without one: licence notices, tables, or prose."""
-    return (F.when(text.contains("icense") | text.contains("ights reserved"), "licence")
-            .when(text.contains(" | "), "table").otherwise("prose"))
+    """The topic with most of its words in ``text``, the first by name among equals; ``other`` where none has enough."""
+    cues = {topic: words.split() for topic, words in TOPICS.items()}
+    every = "|".join(sorted({w for words in cues.values() for w in words}))
+    found = F.transform(F.regexp_extract_all(text, F.lit(rf"(?i)(?<!\p{{L}})({every})(?!\p{{L}})"), F.lit(1)), F.lower)
+    counts = F.transform(F.array(*(F.struct(F.lit(t).alias("topic"), F.array(*map(F.lit, words)).alias("words")) for t, words in cues.items())),
+                         lambda t: F.struct((-F.size(F.filter(found, lambda w: F.array_contains(t["words"], w)))).alias("less"), t["topic"].alias("topic")))
+    first = F.array_min(counts)
+    return F.when(F.size(found) < LEAST_CUES, "other").when(first["less"] <= -LEAST_CUES, first["topic"]).otherwise("other")
 
 
 def capped_shares(weights: dict[str, float], most: float, tail: str | None = None) -> dict[str, float]:
@@ -108,22 +134,32 @@ def _own_weights(cells: DataFrame, dim: str, total: float, most: float, targets:
     return weights, max(weights, default="") + "+"
 
 
-def mix(docs: DataFrame, dims: dict[str, Column], weight: Column, *, most: dict[str, float] | None = None,
-        targets: dict[str, dict[str, float]] | None = None, seed: int = 7, id_col: str = "doc_id",
-        text_col: str = "text") -> DataFrame:
-    """``(row, <dims>, weight, probability, sampled)`` per row of ``docs``; ``row`` holds the row itself.
-
-    ``targets`` gives shares per value where they are known; other dimensions take the corpus's own
-    shares, with none above ``most``.
-    """
-    most, targets = most or {}, targets or {}
-    draw = F.pmod(F.xxhash64(F.col(id_col), F.col(text_col), F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
-    rows = docs.select(F.struct("*").alias("row"), weight.alias("weight"), draw.alias("_draw"),
+def _drawn(strata: DataFrame, dims: list[str], keep: float, most_copies: int) -> DataFrame:
+    """``strata`` (``dims``, ``weight``, ``factor``) with ``probability``, the expected copies of their documents."""
+    # The tokens drawn at a scale s are the least, over all k, of: the k scarcest strata in full, the others s times
+    # their factor.  Each k thus gives a scale that is needed for ``keep``, and the largest of them is enough.
+    first = Window.orderBy(F.desc("factor"), *dims)  # the strata are few, see above
+    scaled = F.col("weight") * F.col("factor")
+    wanted = strata.where("factor > 0")
+    total = wanted.agg(F.sum("weight").alias("w"), F.sum(scaled).alias("wf"), F.max("factor").alias("most")).first()
+    if total["most"] is None:
+        return strata.select(*dims, F.lit(0.0).alias("probability"))
+    full = F.coalesce(F.sum("weight").over(first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rest = F.sum(scaled).over(first.rowsBetween(0, Window.unboundedFollowing))
+    needed = wanted.select(((keep * total["w"] - most_copies * full) / rest).alias("scale")).agg(F.max("scale")).first()[0]
+    scale = max(most_copies / total["most"], needed)
+    return strata.select(*dims, F.least(F.lit(float(most_copies)), F.col("factor") * scale).alias("probability"))
+
+
+def _fitted(docs: DataFrame, dims: dict[str, Column], weight: Column, most: dict[str, float], targets: dict[str, dict[str, float]],
+            keep: float, most_copies: int) -> tuple[DataFrame, dict[str, dict[str, float]]]:
+    """``row``, ``dims``, ``weight``, ``probability`` and the stratum as ``_<dim>``; and the target share of every value."""
+    rows = docs.select(F.struct("*").alias("row"), weight.alias("weight"),
                        *(F.coalesce(c.cast("string"), F.lit("(none)")).alias(d) for d, c in dims.items()))
     cells = cut_lineage(rows.groupBy(*dims).agg(F.sum("weight").alias("weight")))
     total = cells.agg(F.sum("weight")).first()[0]
     if total is None:
-        return rows.select("row", *dims, "weight", F.lit(1.0).alias("probability"), F.lit(True).alias("sampled"))
+        return rows.select("*", *(F.col(d).alias(f"_{d}") for d in dims), F.lit(1.0).alias("probability")), {}
     strata, shares = cells, {}
     for d in dims:
         own, tail = _own_weights(cells, d, total, most.get(d, 1.0), targets.get(d))
@@ -134,25 +170,55 @@ def mix(docs: DataFrame, dims: dict[str, Column], weight: Column, *, most: dict[
         given = {v: targets[d].get(v, 0.0) for v in weights} if d in targets else capped_shares(weights, most.get(d, 1.0), tail)
         shares[d] = {v: w / sum(given.values()) for v, w in given.items()}
     strata = strata.groupBy(*dims).agg(F.sum("weight").alias("weight"))
-    raked = rake(strata, shares)
-    raked = raked.select(*(F.col(d).alias(f"_{d}") for d in dims), "factor")
-    raked = raked.withColumn("probability", F.col("factor") / F.lit(raked.agg(F.max("factor")).first()[0]))
-    return (rows.join(F.broadcast(raked), [f"_{d}" for d in dims])
-            .select("row", *dims, "weight", "probability", (F.col("_draw") < F.col("probability")).alias("sampled")))
+    raked = _drawn(cut_lineage(strata.join(F.broadcast(rake(strata, shares)), list(dims))), list(dims), keep, most_copies)
+    return rows.join(F.broadcast(raked.select(*(F.col(d).alias(f"_{d}") for d in dims), "probability")), [f"_{d}" for d in dims]), shares
+
 
+def mix(docs: DataFrame, dims: dict[str, Column], weight: Column, *, most: dict[str, float] | None = None,
+        targets: dict[str, dict[str, float]] | None = None, keep: float = 0.0, most_copies: int = 1, seed: int = 7,
+        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(row, <dims>, weight, probability, copies)`` per row of ``docs``; ``row`` holds the row itself.
 
-def _mixed(docs: DataFrame) -> DataFrame:
+    ``targets`` gives shares per value where they are known; other dimensions take the corpus's own
+    shares, with none above ``most``.  ``probability`` is the expected number of ``copies``.
+    """
+    draw = F.pmod(F.xxhash64(F.col(f"row.{id_col}"), F.col(f"row.{text_col}"), F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
+    rows, _ = _fitted(docs, dims, weight, most or {}, targets or {}, keep, most_copies)
+    whole = F.floor("probability")
+    return rows.select("row", *dims, "weight", "probability", (whole + (draw < F.col("probability") - whole).cast("int")).cast("int").alias("copies"))
+
+
+def marginals(docs: DataFrame, dims: dict[str, Column], weight: Column, *, most: dict[str, float] | None = None,
+              targets: dict[str, dict[str, float]] | None = None, keep: float = 0.0, most_copies: int = 1) -> DataFrame:
+    """``(dim, value, share, target, mixed)``: each value's share of the tokens of ``docs``, the one aimed at, and that of the mix."""
+    rows, shares = _fitted(docs, dims, weight, most or {}, targets or {}, keep, most_copies)
+    values = F.explode(F.array(*(F.struct(F.lit(d).alias("dim"), F.col(f"_{d}").alias("value")) for d in dims))).alias("v")
+    sums = rows.select("weight", "probability", values).groupBy("v.dim", "v.value").agg(
+        F.sum("weight").alias("share"), F.sum(F.col("weight") * F.col("probability")).alias("mixed"))
+    aims = docs.sparkSession.createDataFrame([(d, v, s) for d, of in shares.items() for v, s in of.items()], "dim string, value string, target double")
+    of_dim = Window.partitionBy("dim")
+    return sums.join(aims, ["dim", "value"], "left").select("dim", "value", *(
+        F.try_divide(F.col(c), F.sum(c).over(of_dim)).alias(c) if c != "target" else F.col(c) for c in ("share", "target", "mixed")))
+
+
+def corpus_strata(docs: DataFrame) -> tuple[dict[str, Column], Column]:
+    """Source, language and topic of documents, and their weight of about a token per 4 bytes."""
     tokens = (F.floor(F.coalesce(F.octet_length("text"), F.lit(0)) / 4) + 1).cast("long")
-    return mix(docs, {"source": F.col("source"), "lang": F.col("lang"), "topic": text_topic(F.coalesce("text", F.lit("")))},
-               tokens, most=MOST)
+    return {"source": F.col("source"), "lang": F.col("lang"), "topic": text_topic(F.coalesce("text", F.lit("")))}, tokens
 
 
-def mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's stratum, weight of about a token per 4 bytes, keeping probability, and the draw."""
-    return _mixed(read_table(spark, sf_dir, "documents")).select(
-        "row.doc_id", "source", "lang", "topic", F.col("weight").alias("n_tokens"), "probability", "sampled")
+def mixture(spark: SparkSession, sf_dir: str, *, targets: dict[str, dict[str, float]] | None = None, most: dict[str, float] = MOST,
+            keep: float = KEEP, most_copies: int = 1) -> DataFrame:
+    """Each document's stratum and token weight, the copies to expect of it, and those drawn."""
+    docs = read_table(spark, sf_dir, "documents")
+    mixed = mix(docs, *corpus_strata(docs), targets=targets, most=most, keep=keep, most_copies=most_copies)
+    return mixed.select("row.doc_id", "source", "lang", "topic", F.col("weight").alias("n_tokens"), "probability", "copies", (F.col("copies") > 0).alias("sampled"))
 
 
-def sample_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents drawn for the mix, with their own columns."""
-    return _mixed(docs).where("sampled").select("row.*")
+def sample_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str, *, targets: dict[str, dict[str, float]] | None = None,
+                   most: dict[str, float] = MOST, keep: float = KEEP, most_copies: int = 1) -> DataFrame:
+    """The documents drawn for the mix, with their own columns, each as often as it was drawn."""
+    drawn = mix(docs, *corpus_strata(docs), targets=targets, most=most, keep=keep, most_copies=most_copies).where("copies > 0")
+    if most_copies > 1:
+        drawn = drawn.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
+    return drawn.select("row.*")
