@@ -10,7 +10,8 @@ and position, byte by byte, and grown in both directions for as long as lines ag
 ``LEAST_WORDS`` words is cut; the first occurrence always stays.
 
 Null and empty texts stay as they are, as do texts with nothing to cut.  Rows that share an id count as one
-document: the same passage at the same place in them stays.  An empty table gives no rows.
+document: the same passage at the same place in them stays.  Rows without an id are told apart by their text and come
+after all others.  Further columns may have any name and type.  An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillpoint.llm import words
 from tillpoint.llm.inputs import read_table, stored
@@ -50,9 +52,12 @@ def chunk_starts(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return at, rolling[at].view(np.int64)
 
 
-def _chunks(docs: DataFrame) -> DataFrame:
-    kind = docs.schema["id"].dataType.simpleString()
+def _with_id(docs: DataFrame, name: str, *others: tuple[str, T.DataType]) -> T.StructType:
+    """The document id as ``name``, and other fields."""
+    return T.StructType([T.StructField(name, docs.schema["id"].dataType), *(T.StructField(*o) for o in others)])
+
 
+def _chunks(docs: DataFrame) -> DataFrame:
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, part in words.slices(batch.column("text")):
@@ -62,7 +67,7 @@ def _chunks(docs: DataFrame) -> DataFrame:
                     [batch.column("id").take(pa.array(row)), pa.array(np.concatenate([at for at, _ in starts]), pa.int32()),
                      pa.array(np.concatenate([h for _, h in starts]))], names=["id", "at", "hash"])
 
-    return docs.select("id", "text").mapInArrow(found, f"id {kind}, at int, hash long")
+    return docs.select("id", "text").mapInArrow(found, _with_id(docs, "id", ("at", T.IntegerType()), ("hash", T.LongType())))
 
 
 def _repeats(chunks: DataFrame) -> DataFrame:
@@ -98,9 +103,8 @@ def _quoted(docs: DataFrame, asked: DataFrame) -> DataFrame:
                 [batch.column("id").take(pa.array(out["row"], pa.int64())), pa.array(out["start"], pa.int32()),
                  pa.array(out["end"], pa.int32()), pa.array(out["lines"], pa.list_(pa.string()))], names=["ref", "start", "end", "lines"])
 
-    kind = docs.schema["id"].dataType.simpleString()
     joined = docs.join(per_document.withColumnRenamed("ref", "id"), "id", "left")
-    return joined.mapInArrow(quote, f"ref {kind}, start int, end int, lines array<string>")
+    return joined.mapInArrow(quote, _with_id(docs, "ref", ("start", T.IntegerType()), ("end", T.IntegerType()), ("lines", T.ArrayType(T.StringType()))))
 
 
 def cut(text: str, spans: list[dict]) -> tuple[str, int]:
@@ -125,8 +129,9 @@ def cut(text: str, spans: list[dict]) -> tuple[str, int]:
 
 def drop_repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``row``, the row of ``docs`` as it was, with the new ``text`` and ``words_cut``."""
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.struct(
-        *(F.col(c) for c in docs.columns if c != text_col)).alias("row"))
+    missing = F.col(id_col).isNull()
+    docs = docs.select(F.struct(missing.alias("missing"), F.col(id_col).alias("id"), F.when(missing, F.xxhash64(text_col)).alias("text")).alias("id"),
+                       F.col(text_col).alias("text"), F.struct(*(docs[f"`{c}`"] for c in docs.columns if c != text_col)).alias("row"))
     repeats = _repeats(stored(_chunks(docs), "chunks"))
     repeats = stored(repeats.withColumn("start", F.col("first") + F.col("shift") - AROUND)
                      .withColumn("end", F.col("last") + F.col("shift") + AROUND), "repeats")
@@ -144,7 +149,7 @@ def drop_repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col:
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string()), pa.array(taken, pa.int64())],
                                              names=["row", "text", "words_cut"])
 
-    return joined.mapInArrow(trim, f"row {docs.schema['row'].dataType.simpleString()}, text string, words_cut long")
+    return joined.mapInArrow(trim, T.StructType([docs.schema["row"], T.StructField("text", T.StringType()), T.StructField("words_cut", T.LongType())]))
 
 
 def deduplicated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,6 +9,9 @@ table the pair has equal keys.  No pair within the radius is missed (covering LS
 Equal fingerprints are one node from the start.  A bucket of many fingerprints is compared in pairs of
 blocks, each a row of its own, so no task holds a whole bucket; each comparison hands on a spanning
 forest of its links, not all pairs.
+
+Null and empty texts have fingerprint zero and are linked like any other.  Further columns may have any name and type.
+An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -137,6 +140,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     keyed = docs.select(row_key().alias("_key"), F.struct("*").alias("_row"))
     kept = (near_duplicates(docs.select(row_key().alias("doc_id"), "text"))
             .where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct())
-    first = Window.partitionBy("_key").orderBy("_row")
+    sortable = [F.col("_row")[f.name] for f in docs.schema.fields if not any(t in f.dataType.simpleString() for t in ("map<", "variant"))]
+    first = Window.partitionBy("_key").orderBy(*sortable)
     return (keyed.join(kept, F.col("_key") == F.col("_kept"), "left_semi")
             .withColumn("_n", F.row_number().over(first)).where("_n = 1").select("_row.*"))
