@@ -10,7 +10,9 @@ Equal vectors are one node with a count from the start.  A block holds a bounded
 pair of blocks is one row, so a label of any size spreads over all tasks.
 
 Vectors link only within equal labels and lengths.  A null label, and a vector that is null, empty, zero, or
-has null or non-finite components, link with nothing.  Rows that repeat an id and vector count as copies.
+has null or non-finite components, link with nothing.  Rows that repeat an id and vector count as copies.  Rows may
+share an id or have none: every row is linked by its own vector, and a group without any id is named by null.
+An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -106,7 +108,7 @@ def _blocks(rows: DataFrame) -> DataFrame:
     """``rows`` (``label``, ``size``, ``rep``, ``n``, ``vector``) in blocks, each with its tree, centre and radius."""
     wanted = min(MOST_PIVOTS, rows.count() // BLOCK + 1)
     pivots: dict[tuple[int, int], list[list[float]]] = {}
-    for r in rows.orderBy(F.xxhash64("rep"), "rep").limit(wanted).select("label", "size", "vector").collect():
+    for r in rows.orderBy(F.xxhash64("vector"), "vector").limit(wanted).select("label", "size", "vector").collect():
         pivots.setdefault((r["label"], r["size"]), []).append(r["vector"])
     centres = {k: unit(np.array(v, np.float64)) for k, v in pivots.items()}
 
@@ -187,18 +189,24 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("label").cast("string"), value.alias("vector"))
     usable = F.col("label").isNotNull() & F.col("vector").isNotNull() & ~odd & F.exists("vector", lambda v: v != 0)
     rows = rows.withColumn("vector", F.when(usable, F.col("vector")))
-    reps = cut_lineage(rows.where("vector is not null").groupBy("label", "vector").agg(F.min("vec_id").alias("rep"), F.count("*").alias("n")))
+    # ids may be missing or shared, so the distinct vectors are numbered
+    reps = cut_lineage(rows.where("vector is not null").groupBy("label", "vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("n"))
+                       .withColumn("rep", F.monotonically_increasing_id()))
     found = _compared(_blocks(reps.select("label", F.size("vector").alias("size"), "rep", "n", "vector")), cosine)
     links = found.groupBy("a").agg(F.sum("n").alias("links"))
     roots = connected_components(found.select("a", "b"))
-    named = (reps.join(links.withColumnRenamed("a", "rep"), "rep", "left").join(roots.withColumnRenamed("node", "rep"), "rep", "left")
-             .select("label", "vector", (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-                     F.coalesce("root", "rep").alias("component_id")))
+    members = cut_lineage(reps.select("rep", "first_id").join(roots.withColumnRenamed("node", "rep"), "rep", "left")
+                          .join(links.withColumnRenamed("a", "rep"), "rep", "left").select("rep", F.coalesce("root", "rep").alias("root"), "first_id", "links"))
+    least = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    groups = members.join(least.repartition("root", "component_id"), "root").select("rep", "links", "component_id")
+    named = (reps.join(groups.repartition("rep", "component_id"), "rep")
+             .select("label", "vector", (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), "component_id"))
     return (rows.join(named.repartition("vector", "n_links"), ["label", "vector"], "left")
-            .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")))
+            .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+                    F.when(F.col("n_links").isNull(), F.col("vec_id")).otherwise(F.col("component_id")).alias("component_id")))
 
 
 def embedding_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Links and group of every embedding at a cosine of 0.93; the least id of a group is kept."""
     return (near_vectors(read_table(spark, sf_dir, "embeddings"))
-            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+            .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
