@@ -22,6 +22,8 @@ import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,6 +33,8 @@ from tillpoint.llm.inputs import read_table
 from tillpoint.session import cut_lineage, scratch_path
 
 FILE_BYTES = 1 << 30
+#: Files of a small archive, so that several tasks can read it back.
+LEAST_FILES = 32
 LEAST_REVISIT = 1000
 ID = "urn:page:"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -62,23 +66,22 @@ def write_archive(pages: DataFrame, folder: str, *, file_bytes: int = FILE_BYTES
     be shared storage that both Spark and ``pyarrow.fs`` open.
     """
     rows = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"))
-    low, high, n_rows = rows.agg(F.min("page_id"), F.max("page_id"), F.count("*")).first()
-    # pages without an id are dealt out among the others, so that no file or task gets them all
-    span = n_rows if low is None else max(n_rows, high - low + 1)
-    spread = F.lit(low or 0) + F.pmod(F.xxhash64("html", "url"), F.lit(max(1, span)))
-    rows = rows.withColumn("place", F.coalesce("page_id", spread))
+    # pages without an id are dealt out by their content, so that no file or task gets them all
+    rows = rows.withColumn("place", F.coalesce("page_id", F.xxhash64("html", "url")))
     sizes = cut_lineage(rows.mapInArrow(_sizes, "page_id long, place long, bytes long, sha string, packed long"))
     stored = (sizes.where(F.col("bytes") >= least_revisit).groupBy("sha", "bytes")
               .agg(F.max("page_id").alias("target"), F.count("*").alias("n")).where("n > 1").drop("n"))
     revisits = (sizes.join(stored.repartition("sha", "target"), ["sha", "bytes"])
                 .where("target is not null and not page_id <=> target").select("page_id", "place", "sha", "target"))
-    ends, total = _file_ends(sizes, file_bytes, least_files)
-    at = F.lit(0)
-    if ends:
+    ends = np.array(_file_ends(sizes, file_bytes, least_files), np.int64)
+
+    @F.pandas_udf("int")
+    def file_of(place: pd.Series) -> pd.Series:
         # the first file whose last page is not before this one
-        at = F.size(F.filter(F.array(*map(F.lit, ends)), lambda e: e < F.col("place")))
+        return pd.Series(np.searchsorted(ends, place.to_numpy()))
+
     both = rows.select("page_id", "place", F.sha1("html").alias("sha"), "url", "html", F.lit(None).cast("long").alias("target")).unionByName(
-        revisits.distinct(), allowMissingColumns=True).withColumn("file", at)
+        revisits.distinct(), allowMissingColumns=True).withColumn("file", file_of("place"))
     store = f"{folder.rstrip('/')}/data"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,22 +131,22 @@ def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array([len(zlib.compress(x, 1)) for x in texts], pa.int64())], names=["page_id", "place", "bytes", "sha", "packed"])
 
 
-def _file_ends(sizes: DataFrame, file_bytes: int, least_files: int) -> tuple[list[int], int]:
-    """Last place of each file but the last, and the total size.  One number per file reaches the driver.
+def _file_ends(sizes: DataFrame, file_bytes: int, least_files: int) -> list[int]:
+    """Last place of each file but the last.  One number per file reaches the driver.
 
-    Running totals are taken within ranges of places, then carried over the ranges.
+    Running totals are taken within ranges of places that hold about as many pages each, then carried over the ranges.
     """
-    low, high, total = sizes.agg(F.min("place"), F.max("place"), F.sum("packed")).first()
+    total = sizes.agg(F.sum("packed")).first()[0]
     if total is None:
-        return [], 0
+        return []
     each = min(file_bytes, -(-total // least_files))
-    width = max(1, -(-(high - low + 1) // 4096))
-    ranges = sizes.groupBy(F.floor((F.col("place") - low) / width).alias("r")).agg(F.sum("packed").alias("w"))
+    n = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # ranges; they have no part in the result
+    ranged = cut_lineage(sizes.select("place", "packed").repartitionByRange(n, "place").withColumn("r", F.spark_partition_id()))
+    ranges = ranged.groupBy("r").agg(F.sum("packed").alias("w"))
     before = ranges.select("r", (F.sum("w").over(Window.orderBy("r")) - F.col("w")).alias("before"))
-    rows = sizes.withColumn("r", F.floor((F.col("place") - low) / width)).join(F.broadcast(before), "r")
     running = F.col("before") + F.sum("packed").over(Window.partitionBy("r").orderBy("place")) - 1
-    ends = rows.select("place", F.floor(running / each).alias("f")).groupBy("f").agg(F.max("place").alias("last"))
-    return sorted(r["last"] for r in ends.collect())[:-1], total
+    files = ranged.join(F.broadcast(before), "r").select("place", F.floor(running / each).alias("f"))
+    return sorted(r["last"] for r in files.groupBy("f").agg(F.max("place").alias("last")).collect())[:-1]
 
 
 def read_archive(manifest: DataFrame, folder: str) -> DataFrame:
@@ -207,6 +210,5 @@ def _parsed(record: bytes, name: str) -> dict:
 def page_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive all pages, then read the archives back: one row per record."""
     folder = scratch_path(spark, "warc")
-    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    manifest = write_archive(read_table(spark, sf_dir, "pages"), folder, least_files=files)
+    manifest = write_archive(read_table(spark, sf_dir, "pages"), folder, least_files=LEAST_FILES)
     return read_archive(manifest, folder)
