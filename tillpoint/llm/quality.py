@@ -9,7 +9,7 @@ tokenises like no other text of its language is rejected, whatever else the corp
 
 A null or empty text has no words and fails the base rules.  Languages with too few documents for quartiles, and
 documents without a language, have no standard of their own and are judged by the base rules only.  Repeated rows
-are judged alike.  An empty table gives no rows.
+are judged alike.  Further columns may have any name and type.  An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillpoint.llm import words
 from tillpoint.llm.inputs import read_table, row_key
-from tillpoint.session import cut_lineage
+from tillpoint.session import cut_lineage, maybe_broadcast
 
 WINDOW = 8
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -135,10 +135,9 @@ def judge(measured: DataFrame) -> DataFrame:
     """``measured`` with ``base_failed`` and ``kept``."""
     rows = measured.withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
     edges = [F.percentile_approx(c, [0.25, 0.5, 0.75], 10_000).alias(c) for c in FIT]
-    bands = (rows.where("not base_failed and lang is not null").groupBy("lang").agg(F.count("*").alias("n"), *edges)
-             .where(F.col("n") >= LEAST_DOCUMENTS).select("lang", "n", F.struct(*FIT).alias("own")))
-    # dealt out by one column more, so that the join shuffles both sides and can split a large language
-    rows = rows.join(bands.repartition("lang", "n").drop("n"), "lang", "left")
+    bands = cut_lineage(rows.where("not base_failed and lang is not null").groupBy("lang").agg(F.count("*").alias("n"), *edges)
+                        .where(F.col("n") >= LEAST_DOCUMENTS).select("lang", F.struct(*FIT).alias("own")))
+    rows = rows.join(maybe_broadcast(bands), "lang", "left")  # one row per language, so the documents stay where they are
     wider = F.sqrt(1 + SHORT / F.greatest("n_words", F.lit(1)))
     fits = F.lit(True)
     for c in FIT:
@@ -156,9 +155,10 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that pass all rules, with their own columns."""
     # a verdict follows from text and language, so it holds for all rows that share both
-    keyed = docs.select(row_key().alias("doc_id"), "text", "lang")
-    kept = _judged(keyed).where("kept").select(F.col("doc_id").alias("_key"), F.col("lang").alias("_lang")).distinct()
-    return docs.join(kept, (row_key() == F.col("_key")) & F.col("lang").eqNullSafe(F.col("_lang")), "left_semi")
+    judged = _judged(docs.select(row_key().alias("doc_id"), "text", "lang"))
+    kept = judged.where("kept").select(F.struct("doc_id", "lang").alias("key")).distinct()
+    rows = docs.select(F.struct(row_key().alias("doc_id"), F.col("lang").cast("string")).alias("key"), F.struct("*").alias("row"))
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def _judged(docs: DataFrame) -> DataFrame:
