@@ -182,6 +182,39 @@ def test_small_sources_share_what_a_capped_one_gives_up(spark):
     assert got["s1"] / got["hot"] == pytest.approx(0.06 / 0.9) and got["s2"] / got["hot"] == pytest.approx(0.04 / 0.9) and got["s3"] == 0
 
 
+def test_a_scarce_language_does_not_shrink_the_mix(spark):
+    docs = spark.createDataFrame([(i, "x", "fr" if i % 50 == 0 else "en") for i in range(10_000)], "doc_id long, text string, lang string")
+    dims, cap = {"lang": F.col("lang")}, {"lang": 0.5}
+    drawn = lambda **more: {r[0]: r[1] for r in mixing.mix(docs, dims, F.lit(1), most=cap, **more).groupBy("lang").agg(F.sum("copies")).collect()}
+    exact = drawn()
+    assert exact["fr"] == 200 and 120 < exact["en"] < 280
+    whole = drawn(keep=0.75)
+    assert whole["fr"] == 200 and 7000 < whole["en"] < 7600
+    repeated = drawn(most_copies=10)
+    assert repeated["fr"] == 2000 and 1800 < repeated["en"] < 2200
+    told = {r["value"]: r for r in mixing.marginals(docs, dims, F.lit(1), most=cap, keep=0.75).collect()}
+    assert (told["fr"]["share"], told["fr"]["target"]) == (0.02, 0.5) and told["fr"]["mixed"] == pytest.approx(200 / 7500)
+
+
+def test_topics_come_from_words_of_several_languages(spark):
+    texts = ["The patient saw a doctor.", "Das Gericht und das Gesetz.", "La recette: farine et beurre", "patient doctor court license warranty",
+             "one doctor", "", "Doctors patients", "bank bank"]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(mixing.text_topic(F.col("t"))).collect()]
+    assert got == ["health", "law", "food", "law", "other", "other", "other", "finance"]
+
+
+def test_archive_takes_ids_of_any_size(spark):
+    rows = [(i, prose(i % 7, 60) + str(i)) for i in (-2**63, 2**63 - 1, 0, *range(50))] + [(None, prose(9, 50))] * 3
+    folder = scratch_path(spark, "archive")
+    pages = spark.createDataFrame(rows, "page_id long, html string").withColumn("url", F.lit("u"))
+    manifest = warc.write_archive(pages, folder, least_files=4)
+    assert manifest.count() >= 4
+    got = Counter((r["page_id"], r["payload_digest"]) for r in warc.read_archive(manifest, folder).collect())
+    assert got == Counter((i, hashlib.sha1(h.encode()).hexdigest()) for i, h in rows)
+    empty = warc.write_archive(pages.limit(0), scratch_path(spark, "archive"))
+    assert empty.count() == 0 and warc.read_archive(empty, folder).count() == 0
+
+
 def test_archive_round_trip_with_revisits(spark, documents):
     same = "<p>" + "ü" * 900
     pages = {1: same, 2: "", 3: None, 4: same, 5: "x" * 999, 6: "x" * 999, 9: same, 7: "<html>\r\n\r\n"} | {k: prose(k, 400) for k in range(20, 60)}
@@ -223,6 +256,25 @@ def test_vectors_link_as_in_brute_force(spark, documents):
     assert all((got[i]["n_links"], got[i]["component_id"]) == (0, i) for i, *_ in odd)
 
 
+def test_vectors_may_share_an_id_or_have_none(spark):
+    a, b, c = [1.0, 0.0], [0.99, 0.1], [0.0, 1.0]
+    rows = [(7, a, 1), (7, c, 1), (9, b, 1), (None, b, 1), (None, c, 2), (None, None, 2), (None, c, 2)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = sorted(tuple(r) for r in vectors.near_vectors(df).where("vec_id is not null").collect())
+    assert got == [(7, 0, 7), (7, 2, 7), (9, 2, 7)]
+    assert Counter(tuple(r)[1:] for r in vectors.near_vectors(df).where("vec_id is null").collect()) == {(2, 7): 1, (1, None): 2, (0, None): 1}
+    assert vectors.near_vectors(df.limit(0)).count() == 0
+
+
+def test_a_passage_first_seen_without_an_id_is_cut_elsewhere(spark):
+    shared = prose(99, 80)
+    texts = [prose(i, 60) + "\n" + shared for i in range(3)]
+    docs = spark.createDataFrame([(None, texts[0]), (None, texts[1]), (None, texts[2])], "doc_id long, text string")
+    assert sorted(r["words_cut"] for r in passages.drop_repeated_passages(docs).collect()) == [0, 80, 80]
+    with_id = spark.createDataFrame([(None, texts[0]), (5, texts[1])], "doc_id long, text string")
+    assert {r["row"]["doc_id"]: r["words_cut"] for r in passages.drop_repeated_passages(with_id).collect()} == {5: 0, None: 80}
+
+
 def test_repeated_passage_stays_once(documents):
     texts, shared = texts_of(documents), prose(99, 80)
     got = by_id(passages.drop_repeated_passages(documents).select("row.doc_id", "text", "words_cut"))

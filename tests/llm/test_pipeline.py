@@ -1,6 +1,7 @@
 """Stages of the corpus pipeline on odd and empty tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES
 from tests.llm.conftest import DOCUMENTS, prose
@@ -16,6 +17,17 @@ def test_stage_takes_odd_and_empty_tables(spark, odd_documents, name, stage):
         assert out.dtypes == odd_documents.dtypes
 
 
+@pytest.mark.parametrize("name,stage", STAGES)
+def test_stage_takes_columns_of_any_name_and_type(spark, documents, name, stage):
+    more = documents.where("doc_id > 2").withColumns({
+        "crawl-date": F.lit("2026"), "a.b": F.col("doc_id"), "_key": F.lit(1), "_row": F.lit(2), "key": F.lit(3), "row": F.lit(4), "weight": F.lit(5),
+        "copies": F.lit(6), "words_cut": F.lit(7), "tags": F.create_map(F.lit("a"), F.col("doc_id"))})
+    out = stage(spark, more, "")
+    assert out.count() > 0
+    if name != STAGES[-1][0]:
+        assert out.dtypes == more.dtypes and out.where("`a.b` <> doc_id or tags['a'] <> doc_id").count() == 0
+
+
 def test_stages_take_effect(spark, documents):
     docs, left = documents, {}
     for name, stage in STAGES[:3]:
