@@ -49,8 +49,12 @@ LEAST_CUES = 2
 def text_topic(text: Column) -> Column:
     """The topic with most of its words in ``text``, the first by name among equals; ``other`` where none has enough."""
     cues = {topic: words.split() for topic, words in TOPICS.items()}
-    every = "|".join(sorted({w for words in cues.values() for w in words}))
-    found = F.transform(F.regexp_extract_all(text, F.lit(rf"(?i)(?<!\p{{L}})({every})(?!\p{{L}})"), F.lit(1)), F.lower)
+    # grouped by first letter, which may be a capital: most words of a text fail on that letter alone
+    by_letter: dict[str, list[str]] = {}
+    for w in sorted({w for words in cues.values() for w in words}):
+        by_letter.setdefault(w[0], []).append(w[1:])
+    every = "|".join(f"[{c}{c.upper()}](?:{'|'.join(rests)})" for c, rests in by_letter.items())
+    found = F.transform(F.regexp_extract_all(text, F.lit(rf"(?<!\p{{L}})({every})(?!\p{{L}})"), F.lit(1)), F.lower)
     counts = F.transform(F.array(*(F.struct(F.lit(t).alias("topic"), F.array(*map(F.lit, words)).alias("words")) for t, words in cues.items())),
                          lambda t: F.struct((-F.size(F.filter(found, lambda w: F.array_contains(t["words"], w)))).alias("less"), t["topic"].alias("topic")))
     first = F.array_min(counts)
