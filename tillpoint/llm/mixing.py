@@ -31,7 +31,7 @@ MOST = {"source": 0.25, "lang": 0.5, "topic": 0.95}
 
 
 #: The least share of all tokens that the mix holds.
-KEEP = 0.75
+KEEP = 0.9
 #: Words that tell a text's topic, in English, German, French and Spanish.
 TOPICS = {
     "finance": "bank budget market investor profit revenue aktien gewinn umsatz bénéfice bourse impôts beneficio impuestos mercado",
