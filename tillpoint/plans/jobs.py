@@ -378,18 +378,8 @@ def approx_rfm_quartile_edges(spark: SparkSession, tables_dir: str, as_of: str =
 
 
 def rfm_churn_crosstab(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Shops cross-counted by RFM label and inactivity churn label.
-
-    A scored shop has a successful payment, so its churn label follows from
-    its recency (the same whole days since the last success); one pass over
-    the payments serves both views.
-    """
-    scores = rfm.rfm_scores(rfm_metrics(spark, tables_dir, as_of))
-    shops = _shops(spark, tables_dir).select("merchant_id")
-    labelled = scores.join(shops, "merchant_id").select(
-        rfm.segment_label(F.col("RFM_Score")).alias("rfm_segment"),
-        retention.churn_label(F.col("recency")).alias("churn_segmentation"))
-    return labelled.groupBy("rfm_segment", "churn_segmentation").agg(F.count(F.lit(1)).alias("merchants"))
+    """Shops cross-counted by RFM label and inactivity churn label."""
+    return rfm.churn_crosstab(rfm.rfm_scores(rfm_metrics(spark, tables_dir, as_of)), _shops(spark, tables_dir))
 
 
 # -- outages -------------------------------------------------------------------------------

@@ -7,7 +7,8 @@ same ``out_dir`` and warehouse, also where it replaces the last one in its folde
 every step that already has a marker, so a refresh that failed half way resumes where it stopped instead of
 starting over; the folder of an interrupted attempt is simply never used.  Reports
 are built from the cleaned tables written by the first steps, i.e. the data
-the warehouse serves.
+the warehouse serves.  Those about deliveries, customers and statements read the raw tables, which alone know
+when a payment arrived, who paid and what was settled.
 """
 
 from __future__ import annotations
@@ -26,15 +27,23 @@ from tillpoint.operators import (
     churn_forecast,
     cleaning,
     constraints,
+    daily_summaries,
     dashboard,
+    forecast,
     movements,
     outage_churn,
+    outage_detection,
     outages,
     pareto,
     profile,
+    recovery,
     reports,
+    restatement,
     retention,
     rfm,
+    settlements,
+    survival,
+    wallets,
 )
 from tillpoint.schemas import DIM_CAMPAIGN, DIM_MERCHANT, DIM_OUTAGE, FACT_TRANSACTION, RAW_SCHEMAS
 from tillpoint.sources import fs
@@ -49,19 +58,26 @@ CLEANED = {
     "fact_transaction": FACT_TRANSACTION,
 }
 
+#: Raw tables that a delivery may lack, by the reports that need them.
+NEEDS = {
+    "provider_settlement_reconciliation": "provider_settlements",
+    "repeat_wallet_customers": "wallet_payments",
+    "provider_cross_sell": "wallet_payments",
+}
+
 
 class Built(dict):
-    """The cleaned tables by name, and the reports built so far, read when asked for."""
+    """The cleaned tables by name, and the reports built so far, read when asked for; ``raw`` has the raw tables."""
 
-    def __init__(self, cleaned: dict[str, DataFrame], report: Callable[[str], DataFrame]):
+    def __init__(self, cleaned: dict[str, DataFrame], report: Callable[[str], DataFrame], raw: RawTables):
         super().__init__(cleaned)
-        self.report = report
+        self.report, self.raw = report, raw
 
     def __missing__(self, name: str) -> DataFrame:
         return self.report(f"report_{name}")
 
 
-def _reports() -> dict[str, Callable[[dict[str, DataFrame]], DataFrame]]:
+def _reports() -> dict[str, Callable[[Built], DataFrame]]:
     """Every report, as a function of the cleaned tables and of the reports before it."""
     def tx(t):
         return t["fact_transaction"]
@@ -115,6 +131,18 @@ def _reports() -> dict[str, Callable[[dict[str, DataFrame]], DataFrame]]:
         "merchant_lifetime_value": lambda t: retention.merchant_lifetime_value(tx(t), t["dim_merchant"]),
         "merchant_profile": lambda t: profile.merchant_profile(tx(t), t["dim_merchant"], t["dim_outage"]),
         "merchant_churn_forecast": lambda t: churn_forecast.merchant_churn_forecast(tx(t), t["dim_merchant"], t["dim_outage"]),
+        "rfm_churn_crosstab": lambda t: rfm.churn_crosstab(t["rfm_scores"], t["dim_merchant"]),
+        "status_summary": lambda t: outages.status_summary(tx(t), t["dim_outage"]),
+        "merchant_survival_curves": lambda t: survival.survival_curves(survival.shop_tenures(tx(t), t["dim_merchant"])),
+        "campaign_incremental_romi": lambda t: campaigns.campaign_incremental_romi(tx(t), t["dim_campaign"]),
+        "provider_revenue_forecast": lambda t: forecast.provider_revenue_forecast(forecast.provider_days(tx(t))),
+        "rolling_active_merchants": lambda t: daily_summaries.rolling_activity(daily_summaries.summarise_days(tx(t))),
+        "detect_provider_outages": lambda t: outage_detection.detect_provider_outages(t.raw.payments, t.raw.outage_log),
+        "failed_payment_recovery": lambda t: recovery.failed_payment_recovery(t.raw.payments, t.raw.outage_log),
+        "monthly_revenue_restatement": lambda t: restatement.revenue_restatement(t.raw.payments),
+        "provider_settlement_reconciliation": lambda t: settlements.settlement_reconciliation(t.raw.payments, t.raw.get("provider_settlements")),
+        "repeat_wallet_customers": lambda t: wallets.repeat_customers(t.raw.payments, t.raw.get("wallet_payments")),
+        "provider_cross_sell": lambda t: wallets.provider_cross_sell(t.raw.payments, t.raw.get("wallet_payments")),
     }
 
 
@@ -176,8 +204,12 @@ class Refresh:
 
         self._step("load_warehouse", load_step)
         for name, build in _reports().items():
+            if name in NEEDS and not fs.exists(self.spark, table_path(self.raw.tables_dir, NEEDS[name])):
+                self.log.append((f"report_{name}", "not delivered", 0, 0.0))
+                continue
+
             def report_step(folder, build=build):
-                write_parquet(build(Built(self.cleaned(), self.output)), folder)
+                write_parquet(build(Built(self.cleaned(), self.output, self.raw)), folder)
                 return self.spark.read.parquet(folder).count()
 
             self._step(f"report_{name}", report_step)
