@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,19 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 200_000
 
 
+PACKAGE_ROOT = str(Path(__file__).resolve().parents[1])
+
+
+def let_workers_import(spark: SparkSession) -> None:
+    """Tell Python workers where this package is, for functions that run in them.
+
+    Clusters ship it like any other dependency; workers that share the driver's disk find it where the driver did.
+    """
+    seen = spark.sparkContext.environment.get("PYTHONPATH", "")
+    if PACKAGE_ROOT not in seen.split(":"):
+        spark.sparkContext.environment["PYTHONPATH"] = f"{PACKAGE_ROOT}:{seen}".rstrip(":")
+
+
 def _sc(spark: SparkSession):
     return spark.sparkContext
 
