@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tillpoint.llm.inputs import PACKAGE_ROOT
+from tillpoint.session import let_workers_import
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, hash string, id string, n int"
 
@@ -18,7 +18,7 @@ def prose(seed: int, n: int) -> str:
 @pytest.fixture(scope="session")
 def documents(spark):
     """Nulls in every column, empty, blank and very long texts, copies, and columns named like internal ones."""
-    spark.sparkContext.environment["PYTHONPATH"] = PACKAGE_ROOT
+    let_workers_import(spark)
     shared = prose(99, 80)
     texts = [None, "", " \n\t ", "one", "Two words", prose(1, 60), prose(1, 60), prose(2, 300), prose(2, 300) + " again", prose(3, 9000),
              prose(4, 90) + "\n" + shared + "\n" + prose(5, 70), prose(6, 80) + "\n" + shared + "\n" + prose(7, 60), "é ß İ <|endoftext|> don't 3.14!!",

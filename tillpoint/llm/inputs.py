@@ -2,25 +2,15 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.session import scratch_path
-
-PACKAGE_ROOT = str(Path(__file__).resolve().parents[2])
+from tillpoint.session import let_workers_import, scratch_path
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of ``folder``.
-
-    Python workers import this package.  Clusters ship it like any other dependency; workers that share
-    the driver's disk find it where the driver did.
-    """
-    seen = spark.sparkContext.environment.get("PYTHONPATH", "")
-    if PACKAGE_ROOT not in seen.split(":"):
-        spark.sparkContext.environment["PYTHONPATH"] = f"{PACKAGE_ROOT}:{seen}".rstrip(":")
+    """The Parquet table ``name`` of ``folder``."""
+    let_workers_import(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
