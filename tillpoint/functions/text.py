@@ -9,6 +9,8 @@ trim, and plain upper/lower for single ASCII words).
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,10 @@ _ASCII_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 # A new word starts after every character that has no case (digits, '-', "'", ...).
 _AFTER_UNCASED = r"(?<=[^\p{IsLowercase}\p{IsUppercase}\p{Lt}])"
 
+# Lower-case Latin letters with accents, and the letters below them.
+_ACCENTED = [c for c in map(chr, range(0xE0, 0x250)) if c.islower() and len(unicodedata.normalize("NFD", c)) > 1]
+_PLAIN = "".join(unicodedata.normalize("NFD", c)[0] for c in _ACCENTED)
+
 
 def strip_text(col: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; inner text and nulls are kept."""
@@ -49,3 +55,9 @@ def title_case(col: Column | str) -> Column:
 def strip_title(col: Column | str) -> Column:
     """Strip, then title-case."""
     return title_case(strip_text(col))
+
+
+def letters_and_digits(col: Column | str) -> Column:
+    """Lower-case letters without accents, and digits: ``Épicerie "Nour"`` becomes ``epicerienour``."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.regexp_replace(F.translate(F.lower(c), "".join(_ACCENTED), _PLAIN), r"[^\p{L}\p{N}]+", "")

@@ -28,6 +28,7 @@ from tillpoint.operators import (
     daily_summaries,
     dashboard,
     forecast,
+    identities,
     movements,
     outage_churn,
     outage_detection,
@@ -585,6 +586,12 @@ def repeat_wallet_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wallets.repeat_customers(_payments(spark, tables_dir), _raw(spark, tables_dir).get("wallet_payments"))
 
 
+def shops_under_several_ids(spark: SparkSession, tables_dir: str, max_gap_days: int = 30) -> DataFrame:
+    """Shops with mistyped ids or a new registration, so that none of them counts as one shop lost and one won."""
+    raw = _raw(spark, tables_dir)
+    return identities.shops_under_several_ids(raw.merchant_roster, raw.payments, raw.get("wallet_payments"), max_gap_days)
+
+
 def provider_cross_sell(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which provider to offer customers who use certain others."""
     return wallets.provider_cross_sell(_payments(spark, tables_dir), _raw(spark, tables_dir).get("wallet_payments"))

@@ -30,6 +30,7 @@ from tillpoint.operators import (
     daily_summaries,
     dashboard,
     forecast,
+    identities,
     movements,
     outage_churn,
     outage_detection,
@@ -142,6 +143,8 @@ def _reports() -> dict[str, Callable[[Built], DataFrame]]:
         "monthly_revenue_restatement": lambda t: restatement.revenue_restatement(t.raw.payments),
         "provider_settlement_reconciliation": lambda t: settlements.settlement_reconciliation(t.raw.payments, t.raw.get("provider_settlements")),
         "repeat_wallet_customers": lambda t: wallets.repeat_customers(t.raw.payments, t.raw.get("wallet_payments")),
+        "shops_under_several_ids": lambda t: identities.shops_under_several_ids(
+            t.raw.merchant_roster, t.raw.payments, t.raw.get("wallet_payments")),
         "provider_cross_sell": lambda t: wallets.provider_cross_sell(t.raw.payments, t.raw.get("wallet_payments")),
     }
 
