@@ -284,6 +284,20 @@ def test_repeated_passage_stays_once(documents):
     assert all((got[i]["text"] or "") == texts[i] for i in texts if i not in (6, 8, 11))
 
 
+def test_nearly_every_shared_passage_is_found(spark):
+    """Passages of 50 to 60 words in two or three sentences, each put into two texts of its own."""
+    rows = []
+    for i in range(200):
+        r = random.Random(i)
+        w = [f"w{r.randrange(10**6)}" for _ in range(50 + i % 11)]
+        shared = " ".join(x + ("." if k in (len(w) - 1, 20, 38 + i % 20) else "," if k % 8 == 7 else "") for k, x in enumerate(w))
+        rows += [(2 * i + k, f"{prose(1000 + 2 * i + k, 90)} {shared} {prose(5000 + 2 * i + k, 60)}") for k in (0, 1)]
+    got = by_id(passages.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+                .select("row.doc_id", "words_cut"))
+    assert not any(got[i]["words_cut"] for i in range(0, 400, 2))  # first occurrences stay
+    assert sum(got[i]["words_cut"] >= 30 for i in range(1, 400, 2)) >= 0.9 * 200
+
+
 def test_toxicity_on_held_out_texts(spark):
     # invented insults; labels are made up for the test
     r = random.Random(8)

@@ -1,6 +1,7 @@
 """Repeated passages: content-defined chunks of lines that occur more than once in the corpus.
 
-Web texts often hold whole paragraphs on one line, so sentences within a line count as lines too.  A rolling
+Web texts often hold whole paragraphs on one line, so sentences and clauses within a line count as lines too: a passage
+of 50 words then has several, also if its first or last sentence was changed.  A rolling
 hash runs over the hashes of ``RUN`` consecutive lines; where it is the least of ``REACH`` neighbours, a chunk
 begins.  These boundaries depend on nearby lines alone, so a passage gets the same ones wherever it stands,
 and one of ``RUN + REACH - 1`` lines always has a boundary.
@@ -33,7 +34,7 @@ RUN, REACH = 2, 3
 LEAST_WORDS = 30
 #: Lines on either side of a chunk that may belong to its passage without a chunk of their own.
 AROUND = RUN + REACH
-LINE = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+")
+LINE = re.compile(r"[^.!?,;:\n]*[.!?,;:\n]+\s*|[^.!?,;:\n]+")
 
 
 def chunk_starts(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
