@@ -256,6 +256,23 @@ def test_vectors_link_as_in_brute_force(spark, documents):
     assert all((got[i]["n_links"], got[i]["component_id"]) == (0, i) for i, *_ in odd)
 
 
+def test_pairs_of_vector_blocks_are_compared_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK_VALUES", 80)
+    monkeypatch.setattr(vectors, "PART_BLOCKS", 2)
+    monkeypatch.setattr(vectors, "STRIP", 3)
+    plans, cut = [], vectors.cut_lineage
+    monkeypatch.setattr(vectors, "cut_lineage", lambda df: plans.append((df.columns, df._jdf.queryExecution().executedPlan().toString())) or cut(df))
+    r = np.random.default_rng(6)
+    x = np.concatenate([v + r.normal(size=(5, 8)) * 0.1 for v in r.normal(size=(40, 8))])
+    got = by_id(vectors.near_vectors(spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<float>, label int")), "vec_id")
+    u = x.astype(np.float32).astype(float)
+    u /= np.linalg.norm(u, axis=1, keepdims=True)
+    near = u @ u.T >= 0.93
+    root = groups(len(x), lambda i, j: near[i, j])
+    assert [(got[i]["n_links"], got[i]["component_id"]) for i in range(len(x))] == [(near[i].sum() - 1, root[i]) for i in range(len(x))]
+    assert ["Exchange" in plan for columns, plan in plans if columns == ["a", "b", "n"]] == [False]
+
+
 def test_vectors_may_share_an_id_or_have_none(spark):
     a, b, c = [1.0, 0.0], [0.99, 0.1], [0.0, 1.0]
     rows = [(7, a, 1), (7, c, 1), (9, b, 1), (None, b, 1), (None, c, 2), (None, None, 2), (None, c, 2)]

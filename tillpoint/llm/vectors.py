@@ -1,13 +1,14 @@
-"""Near-duplicate embeddings: all pairs over a cosine threshold, by dual traversal of cover trees.
+"""Near-duplicate embeddings: all pairs over a cosine threshold, by matrix products of blocks of vectors.
 
-Between unit vectors a cosine threshold is a distance threshold.  Vectors of one label are dealt into blocks
-around pivots, and each block gets a cover tree: nested levels of centres whose radii halve, every node
-knowing the exact radius that covers all below it.  Two trees are walked together; a pair of nodes is left
-out when its centres are further apart than both radii and the threshold, so no pair is ever missed.  The
-same bound leaves out whole pairs of blocks before their vectors are read.
+Vectors of one label are dealt into blocks around pivots.  Every two blocks of a label are compared in full, unless
+their centres are further apart than both radii and the distance that belongs to the threshold, so no pair is ever
+missed.  Products are taken in single precision first; rows with a value too near to the threshold to tell are
+taken again in double precision.
 
-Equal vectors are one node with a count from the start.  A block holds a bounded number of vectors and a
-pair of blocks is one row, so a label of any size spreads over all tasks.
+A block has a bounded size.  Tasks read the blocks that they compare from the stored table, so that pairs of blocks,
+whose number grows with the square of a label's vectors, are neither shuffled nor kept.
+
+Equal vectors are one vector with a count from the start.
 
 Vectors link only within equal labels and lengths.  A null label, and a vector that is null, empty, zero, or
 has null or non-finite components, link with nothing.  Rows that repeat an id and vector count as copies.  Rows may
@@ -29,9 +30,14 @@ from tillpoint.llm.inputs import read_table
 from tillpoint.session import cut_lineage
 
 COSINE = 0.93
-BLOCK = 512
+#: The most numbers that the vectors of a block hold together.
+BLOCK_VALUES = 1 << 18
 #: The most pivots that vectors are dealt by.  They decide which vectors share a block, not what is compared.
 MOST_PIVOTS = 2048
+#: Blocks that a task reads from either side; more where the table would have over ``MOST_PARTS`` parts.
+PART_BLOCKS, MOST_PARTS = 4, 256
+#: Rows of a block that are compared at once.
+STRIP = 512
 #: Rounding in distances that come from dot products.
 SLACK = 1e-6
 
@@ -42,62 +48,18 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(2 - 2 * (a @ b.T), 0))
-
-
-def cover_tree(x: np.ndarray) -> np.ndarray:
-    """The nodes of a cover tree over unit vectors: centre, covering radius, first child, number of children.
-
-    Children stand together.  A node with children is the first of them again, one level down.
-    """
-    nodes: list[tuple[int, float, int, int]] = [(0, float(distances(x[:1], x).max()), 0, 0)]
-    waiting = [(0, np.arange(len(x)), 1.0)]
-    while waiting:
-        node, points, radius = waiting.pop()
-        if len(points) == 1:
-            continue
-        centre = nodes[node][0]
-        nearest, owner, centres = np.full(len(points), np.inf), np.zeros(len(points), int), [centre]
-        while True:
-            away = distances(x[centres[-1:]], x[points])[0]
-            away[points == centres[-1]] = 0
-            closer = away < nearest
-            nearest[closer], owner[closer] = away[closer], len(centres) - 1
-            far = int(nearest.argmax())
-            if nearest[far] <= radius:
-                break
-            centres.append(int(points[far]))
-        if radius < 1e-3:  # the same direction at other lengths
-            centres, owner, nearest = points.tolist(), np.arange(len(points)), np.zeros(len(points))
-        nodes[node] = (*nodes[node][:2], len(nodes), len(centres))
-        for k, c in enumerate(centres):
-            inside = owner == k
-            waiting.append((len(nodes), points[inside], radius / 2))
-            nodes.append((c, float(nearest[inside].max()), 0, 0))
-    return np.array(nodes)
-
-
-def tree_links(x: np.ndarray, tree: np.ndarray, y: np.ndarray, other: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """All ``(i, j)`` with a cosine of ``x[i]`` and ``y[j]`` of at least ``cosine``."""
-    apart = np.sqrt(2 - 2 * cosine) + SLACK
-    found: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0, int), np.zeros(0, int))]
-    pairs = [(0, 0)]
-    while pairs:
-        below = []
-        for node, nodes in zip(pairs.pop(), (tree, other)):
-            first, n = nodes[node, 2:].astype(int)
-            below.append(np.arange(first, first + n) if n else np.array([node]))
-        a, b = below
-        i, j = tree[a, 0].astype(int), other[b, 0].astype(int)
-        dots = x[i] @ y[j].T
-        near = np.sqrt(np.maximum(2 - 2 * dots, 0)) <= tree[a, 1][:, None] + other[b, 1][None, :] + apart
-        leaves = (tree[a, 3] == 0)[:, None] & (other[b, 3] == 0)[None, :]
-        p, q = np.nonzero(leaves & (dots >= cosine))
-        found.append((i[p], j[q]))
-        p, q = np.nonzero(near & ~leaves)
-        pairs += zip(a[p].tolist(), b[q].tolist())
-    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+def linked_pairs(x: np.ndarray, y: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All ``(i, j)`` with a cosine of unit vectors ``x[i]`` and ``y[j]`` of at least ``cosine``, some rows at a time."""
+    rough_x, rough_y = x.astype(np.float32), y.astype(np.float32)
+    rounding = (x.shape[1] + 2) * float(np.finfo(np.float32).eps)
+    for start in range(0, len(x), STRIP):
+        rough = rough_x[start:start + STRIP] @ rough_y.T
+        near = rough >= cosine - rounding
+        if near.any():
+            unsure = np.flatnonzero((near & (rough <= cosine + rounding)).any(axis=1))
+            near[unsure] = x[start + unsure] @ y.T >= cosine
+            i, j = np.nonzero(near)
+            yield i + start, j
 
 
 def _matrix(lists: pa.ListArray, size: int) -> np.ndarray:
@@ -105,9 +67,10 @@ def _matrix(lists: pa.ListArray, size: int) -> np.ndarray:
 
 
 def _blocks(rows: DataFrame) -> DataFrame:
-    """``rows`` (``label``, ``size``, ``rep``, ``n``, ``vector``) in blocks, each with its tree, centre and radius."""
-    wanted = min(MOST_PIVOTS, rows.count() // BLOCK + 1)
-    pivots: dict[tuple[int, int], list[list[float]]] = {}
+    """``rows`` (``label``, ``size``, ``rep``, ``n``, ``vector``) in blocks, each with its centre and radius."""
+    kind = rows.schema["vector"].dataType.simpleString()
+    wanted = min(MOST_PIVOTS, (rows.agg(F.sum("size")).first()[0] or 0) // BLOCK_VALUES + 1)
+    pivots: dict[tuple[str, int], list[list[float]]] = {}
     for r in rows.orderBy(F.xxhash64("vector"), "vector").limit(wanted).select("label", "size", "vector").collect():
         pivots.setdefault((r["label"], r["size"]), []).append(r["vector"])
     centres = {k: unit(np.array(v, np.float64)) for k, v in pivots.items()}
@@ -121,87 +84,83 @@ def _blocks(rows: DataFrame) -> DataFrame:
                 cell[at] = (unit(_matrix(batch.column("vector").take(pa.array(at)), key[1])) @ centres[key].T).argmax(axis=1)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell)], names=[*batch.schema.names, "cell"])
 
-    dealt = cut_lineage(rows.mapInArrow(nearest, "label string, size int, rep long, n long, vector array<double>, cell long"))
-    cells = dealt.groupBy("label", "size", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
-    grouped = (dealt.join(cells.repartition("cell", "parts"), ["label", "size", "cell"])
+    dealt = rows.mapInArrow(nearest, f"label string, size int, rep long, n long, vector {kind}, cell long")
+    cells = cut_lineage(dealt.groupBy("label", "size", "cell").agg(F.ceil(F.sum("size") / BLOCK_VALUES).cast("int").alias("parts")))
+    grouped = (dealt.join(F.broadcast(cells), ["label", "size", "cell"])
                .groupBy("label", "size", "cell", F.pmod(F.xxhash64("rep"), "parts").alias("part"))
                .agg(F.collect_list("rep").alias("reps"), F.collect_list("n").alias("ns"), F.flatten(F.collect_list("vector")).alias("x"))
                .withColumn("block", F.concat_ws("/", "cell", "part")))
 
-    def planted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            trees, centre, radius = [], [], []
+            centre, radius = [], []
             for x, size in zip(batch.column("x"), batch.column("size").to_pylist()):
-                x = unit(x.values.to_numpy().reshape(-1, size))
-                trees.append(cover_tree(x))
+                x = unit(x.values.to_numpy().astype(np.float64).reshape(-1, size))
                 centre.append(x[0])
-                radius.append(trees[-1][0, 1])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([t.ravel() for t in trees], pa.list_(pa.float64())),
-                                              pa.array(centre, pa.list_(pa.float64())), pa.array(radius, pa.float64())],
-                                             names=[*batch.schema.names, "tree", "centre", "radius"])
+                radius.append(float(np.sqrt(max(2 - 2 * (x @ x[0]).min(), 0))))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(centre, pa.list_(pa.float64())), pa.array(radius, pa.float64())],
+                                             names=[*batch.schema.names, "centre", "radius"])
 
     return cut_lineage(grouped.select("label", "size", "block", "reps", "ns", "x").mapInArrow(
-        planted, "label string, size int, block string, reps array<long>, ns array<long>, x array<double>, "
-                 "tree array<double>, centre array<double>, radius double"))
+        measured, f"label string, size int, block string, reps array<long>, ns array<long>, x {kind}, centre array<double>, radius double"))
 
 
 def _compared(blocks: DataFrame, cosine: float) -> DataFrame:
     """``(a, b, n)``: ``n`` vectors linked with representative ``a`` in one pair of blocks, ``b`` joined with it."""
-    heads = blocks.select("label", "size", "block", "centre", "radius")
-    other = heads.select("label", "size", *(F.col(c).alias(f"{c}_2") for c in ("block", "centre", "radius")))
+    blocks = blocks.coalesce(min(MOST_PARTS, blocks.count() // PART_BLOCKS + 1))
+    other = blocks.select(*(F.col(c).alias(f"{c}_2") for c in blocks.columns))
     apart = F.sqrt(F.aggregate(F.zip_with("centre", "centre_2", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v))
-    pairs = (heads.join(other, ["label", "size"]).where("block <= block_2")
-             .where(apart <= F.col("radius") + F.col("radius_2") + (2 - 2 * cosine) ** 0.5 + SLACK)
-             .select("label", "size", "block", "block_2"))
-    data = blocks.select("label", "size", "block", "reps", "ns", "x", "tree")
-    units = (pairs.join(data, ["label", "size", "block"])
-             .join(data.select("label", "size", *(F.col(c).alias(f"{c}_2") for c in ("block", "reps", "ns", "x", "tree"))),
-                   ["label", "size", "block_2"]))
+    # this kind of join reads parts of both sides in each task and shuffles nothing
+    units = blocks.join(other.hint("shuffle_replicate_nl"), (F.col("label") == F.col("label_2")) & (F.col("size") == F.col("size_2"))
+                        & (F.col("block") <= F.col("block_2"))
+                        & (apart <= F.col("radius") + F.col("radius_2") + (2 - 2 * cosine) ** 0.5 + SLACK))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for r in range(batch.num_rows):
                 get = lambda c: batch.column(c)[r]
                 size, same = get("size").as_py(), get("block").as_py() == get("block_2").as_py()
-                sides = [(unit(get("x" + s).values.to_numpy().reshape(-1, size)), get("tree" + s).values.to_numpy().reshape(-1, 4),
-                          get("reps" + s).values.to_numpy(), get("ns" + s).values.to_numpy()) for s in ("", "_2")]
-                (x, t, reps, ns), (y, u, reps_2, ns_2) = sides
-                i, j = tree_links(x, t, y, u, cosine)
-                if same:
-                    i, j = i[i != j], j[i != j]
-                    n, ids = np.bincount(i, ns[j], minlength=len(reps)), reps
-                    root = local_roots(i, j, len(reps))
-                else:
-                    n = np.concatenate([np.bincount(i, ns_2[j], minlength=len(reps)), np.bincount(j, ns[i], minlength=len(reps_2))])
-                    ids = np.concatenate([reps, reps_2])
-                    root = local_roots(i, j + len(reps), len(ids))
+                (x, reps, ns), (y, reps_2, ns_2) = [
+                    (unit(get("x" + s).values.to_numpy().astype(np.float64).reshape(-1, size)), get("reps" + s).values.to_numpy(),
+                     get("ns" + s).values.to_numpy()) for s in ("", "_2")]
+                ids = reps if same else np.concatenate([reps, reps_2])
+                n, root = np.zeros(len(ids)), np.arange(len(ids))
+                for i, j in linked_pairs(x, y, cosine):
+                    if same:
+                        i, j = i[i != j], j[i != j]
+                        n += np.bincount(i, ns[j], minlength=len(ids))
+                    else:
+                        n += np.concatenate([np.bincount(i, ns_2[j], minlength=len(reps)), np.bincount(j, ns[i], minlength=len(reps_2))])
+                        j = j + len(reps)
+                    root = local_roots(root[i], root[j], len(ids))[root]
                 at = np.flatnonzero(n)
                 yield pa.RecordBatch.from_arrays([pa.array(ids[at]), pa.array(ids[root[at]]), pa.array(n[at].astype(np.int64))], names=["a", "b", "n"])
 
-    columns = [c + s for s in ("", "_2") for c in ("block", "reps", "ns", "x", "tree")]
-    return cut_lineage(units.select("size", *columns).repartition("block", "block_2").mapInArrow(compare, "a long, b long, n long"))
+    columns = [c + s for s in ("", "_2") for c in ("block", "reps", "ns", "x")]
+    return cut_lineage(units.select("size", *columns).mapInArrow(compare, "a long, b long, n long"))
 
 
 def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     """``(vec_id, n_links, component_id)`` per row of ``vectors`` (``vec_id``, ``embedding``, ``label``)."""
-    value = F.transform("embedding", lambda v: v.cast("double"))
+    kind = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
     odd = F.exists("vector", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("label").cast("string"), value.alias("vector"))
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("label").cast("string"), F.col("embedding").cast(kind).alias("vector"))
     usable = F.col("label").isNotNull() & F.col("vector").isNotNull() & ~odd & F.exists("vector", lambda v: v != 0)
     rows = rows.withColumn("vector", F.when(usable, F.col("vector")))
+    # two hashes stand for label and vector where rows are joined, so that vectors are not shuffled again
+    key = {f"h{seed}": F.when(F.col("vector").isNotNull(), F.xxhash64(F.lit(seed), "label", "vector")) for seed in (1, 2)}
     # ids may be missing or shared, so the distinct vectors are numbered
     reps = cut_lineage(rows.where("vector is not null").groupBy("label", "vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("n"))
                        .withColumn("rep", F.monotonically_increasing_id()))
     found = _compared(_blocks(reps.select("label", F.size("vector").alias("size"), "rep", "n", "vector")), cosine)
     links = found.groupBy("a").agg(F.sum("n").alias("links"))
     roots = connected_components(found.select("a", "b"))
-    members = cut_lineage(reps.select("rep", "first_id").join(roots.withColumnRenamed("node", "rep"), "rep", "left")
-                          .join(links.withColumnRenamed("a", "rep"), "rep", "left").select("rep", F.coalesce("root", "rep").alias("root"), "first_id", "links"))
+    members = cut_lineage(reps.select("rep", "first_id", "n", *(c.alias(h) for h, c in key.items()))
+                          .join(roots.withColumnRenamed("node", "rep"), "rep", "left").join(links.withColumnRenamed("a", "rep"), "rep", "left")
+                          .select("h1", "h2", F.coalesce("root", "rep").alias("root"), "first_id", (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
     least = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = members.join(least.repartition("root", "component_id"), "root").select("rep", "links", "component_id")
-    named = (reps.join(groups.repartition("rep", "component_id"), "rep")
-             .select("label", "vector", (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), "component_id"))
-    return (rows.join(named.repartition("vector", "n_links"), ["label", "vector"], "left")
+    named = members.join(least.repartition("root", "component_id"), "root").select("h1", "h2", "n_links", "component_id")
+    return (rows.select("vec_id", *(c.alias(h) for h, c in key.items())).join(named.repartition("h1", "n_links"), ["h1", "h2"], "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.when(F.col("n_links").isNull(), F.col("vec_id")).otherwise(F.col("component_id")).alias("component_id")))
 
