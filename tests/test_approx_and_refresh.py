@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,6 +80,19 @@ def test_refresh_resumes_after_a_failed_step(spark, data_dir, monkeypatch):
     assert churn.count() == run.output("clean_dim_merchant").count()
 
 
+def test_reports_are_built_at_the_same_time(spark, data_dir, monkeypatch):
+    both = threading.Barrier(2)
+
+    def waits_for_the_other(tables):
+        both.wait(60)
+        return tables["dim_outage"]
+
+    monkeypatch.setattr(refresh_mod, "_reports", lambda: {"one": waits_for_the_other, "two": waits_for_the_other, "last": lambda t: t["two"]})
+    log = jobs.refresh_all(spark, f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="refresh-both-")).collect()
+    assert [(r.step, r.status) for r in log[-3:]] == [("report_one", "done"), ("report_two", "done"), ("report_last", "done")]
+    assert log[-1].rows == log[-2].rows > 0
+
+
 def test_warehouse_sql_query_runs_analyst_sql(spark, data_dir):
     root = tempfile.mkdtemp(prefix="wh-sql-test-")
     df = jobs.warehouse_sql_query(spark, f"{data_dir}/sf0.001",
