@@ -32,6 +32,22 @@ def test_text_survives_the_trip(spark, tmp_path):
     assert sorted(tuple(r) for r in read_text_csv(spark, str(tmp_path / "out")).collect()) == rows
 
 
+def test_a_large_file_is_read_in_parts_unless_a_field_breaks_a_line(spark, tmp_path):
+    rows = [(str(i), 'quote " comma , ' + "x" * 50) for i in range(2000)]
+    broken = [*rows, ("2000", 'line\n"break"')]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        for name, expected, in_parts in (("plain", rows, True), ("broken", broken, False)):
+            path = str(tmp_path / name)
+            spark.createDataFrame(expected, "k string, v string").coalesce(1).write.options(**CSV_OPTIONS).csv(path)
+            got = read_text_csv(spark, path)
+            assert (got.rdd.getNumPartitions() > 1) == in_parts
+            assert sorted(tuple(r) for r in got.collect()) == sorted(expected)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_bad_rows_are_set_apart_and_all_others_loaded(spark, data_dir, tmp_path):
     for name in jobs.LANDING_TABLES:
         raw = RawTables(spark, f"{data_dir}/odd").get(name)

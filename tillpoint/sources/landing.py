@@ -23,12 +23,21 @@ SOURCE_ORDER = "_source_order"
 READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": "", "mode": "FAILFAST"}
 
 
+def breaks_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field of these CSV files holds a line break: only then has a line an odd number of quotes."""
+    lines = spark.read.option("lineSep", CSV_OPTIONS["lineSep"]).text(path)
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return lines.agg(F.max(quotes % 2)).first()[0] == 1
+
+
 def read_text_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """A header CSV with every field as text.
 
-    ``multiline`` allows line breaks in quoted fields, at the price of one task per file.
+    ``multiline`` allows line breaks in quoted fields.  Where there are any, each file is read in one task; all other
+    files are split.
     """
-    return spark.read.options(**READ_OPTIONS).option("multiLine", str(multiline).lower()).csv(path)
+    whole = multiline and breaks_lines(spark, path)
+    return spark.read.options(**READ_OPTIONS).option("multiLine", str(whole).lower()).csv(path)
 
 
 def _form(text: Column) -> Column:
@@ -69,7 +78,7 @@ def read_landing_csv(spark: SparkSession, path: str, schema: T.StructType | None
     as dates.  ``_source_order`` (file path, split start, position) orders
     rows as they stand in the files, so "first occurrence" rules stay exact
     when a large file is read as many splits.  ``multiline`` accepts quoted
-    line breaks but reads each file in one task.  A missing path raises.
+    line breaks; files that hold any are read in one task each.  A missing path raises.
     """
     raw = read_text_csv(spark, path, multiline)
     if schema is None:
