@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests.conftest import rows_of
 from tillpoint.operators.cleaning import keep_first
@@ -110,6 +111,20 @@ def test_upsert_laws(spark, data_dir, chunks):
     assert results[0] == results[1] == want
 
 
+def test_a_large_bucket_is_written_by_several_tasks(spark, tmp_path):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "50000")
+    try:
+        target = KeyedSnapshot(spark, str(tmp_path), ["id"], T.StructType([T.StructField("id", T.LongType())]), buckets=1)
+        target.merge(spark.range(0, 100_000, 1, 8), 0)
+        target.merge(spark.range(50_000, 150_000, 1, 8), 1)
+    finally:
+        spark.conf.set(size, before)
+    assert len(target.read().inputFiles()) > 1
+    assert sorted(r.id for r in target.read().collect()) == list(range(150_000))
+
+
 def test_hourly_windows_match_batch(spark, data_dir, chunks):
     paths, src = _paths()
     os.makedirs(src)

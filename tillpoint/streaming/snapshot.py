@@ -2,7 +2,7 @@
 
 Rows are spread over hash buckets of the key.  There are ``buckets`` of them at
 first, and more once they would hold over ``BUCKET_ROWS`` rows.  A merge rewrites
-only the buckets that the batch touches, into a fresh folder of that batch,
+only the buckets that the batch touches, large ones by several tasks, into a fresh folder of that batch,
 and then commits a new numbered marker holding each stream's last batch and the full
 bucket map (see :mod:`tillpoint.sources.versioned`).  Readers resolve the
 newest marker, so they see a batch wholly or not at all.  A batch whose epoch
@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from tillpoint.sources import fs, versioned
 
 BUCKET = "bucket"
-#: Rows per bucket, which one task writes.
+#: Rows per bucket, the least that a merge rewrites.
 BUCKET_ROWS = 5_000_000
 
 
@@ -99,8 +99,8 @@ class KeyedSnapshot:
                 merged = kept.unionByName(updates)
             else:
                 merged = resolve(old.unionByName(updates)).withColumn(BUCKET, self._bucket(buckets))
-            (merged.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET)
-             .parquet(folder))
+            # Tasks sort what they write, so a large bucket is shared out and small ones are put together.
+            merged.hint("rebalance", BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(folder)
         if grown:
             touched, parts = [int(n.partition("=")[2]) for n in fs.list_names(self.spark, folder) if n.startswith(f"{BUCKET}=")], {}
             rows = self._read_parts({str(b): folder for b in touched}).count()
