@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
 from tests.conftest import rows_of
+from tillpoint.operators import quarantine
 from tillpoint.plans import jobs
+from tillpoint.schemas import STAR_SCHEMA
 from tillpoint.sources import versioned
 from tillpoint.sources.files import CSV_OPTIONS
 from tillpoint.sources.landing import profile_columns, read_landing_csv, read_text_csv
@@ -71,3 +76,25 @@ def test_bad_rows_are_set_apart_and_all_others_loaded(spark, data_dir, tmp_path)
 
     again = {r.table_name: r for r in jobs.load_landing_csv(spark, f"{tmp_path}/in", root, "landing_test").collect()}
     assert again == counts and spark.table("landing_test.dim_merchant").count() == counts["dim_merchant"].loaded_rows
+
+
+def test_payments_stay_where_they_are_when_repeated_ids_are_looked_up(spark, monkeypatch):
+    # Made-up rows: ids that are missing or repeated, and shops that are missing, unknown or repeated.
+    at, day = dt.datetime(2026, 3, 1), dt.date(2026, 1, 1)
+    payments = [("T1", "M1"), ("T2", "M1"), ("T2", None), (None, "M1"), (None, "M1"), ("T3", "M2"), ("T4", "M9")]
+    rows = {"dim_merchant": [(shop, "Shop", "Rabat", day, "Standard") for shop in ("M1", "M2", "M2")], "dim_campaign": [], "dim_outage": [],
+            "fact_transaction": [(i, shop, at, "Telecom", "Orbi", Decimal(1), Decimal(0), "Cash", "Success", None) for i, shop in payments]}
+    tables = {name: spark.createDataFrame(r, STAR_SCHEMA[name].schema) for name, r in rows.items()}
+    no_id, twice, no_shop = "transaction_id: not_null", "transaction_id: primary_key_duplicate", "merchant_id: foreign_key"
+    expected = [("T1", "M1", []), ("T2", "M1", [twice]), ("T2", None, [twice]), (None, "M1", [no_id]), (None, "M1", [no_id]),
+                ("T3", "M2", [no_shop]), ("T4", "M9", [no_shop])]
+
+    def fact():
+        return quarantine.find_broken_rules(tables)["fact_transaction"].select("transaction_id", "merchant_id", quarantine.RULES)
+
+    few = fact()
+    assert "hashpartitioning(transaction_id" not in few._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(quarantine, "maybe_broadcast", lambda df: df.hint("merge"))  # as where there are too many to broadcast
+    many = fact()
+    assert "hashpartitioning(transaction_id" in many._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(few.collect()) == rows_of(many.collect()) == rows_of(expected)

@@ -198,8 +198,8 @@ def load_landing_csv(spark: SparkSession, landing_dir: str, root: str | None = N
     rejected = {f"quarantine_{name}": quarantine.quarantined(df) for name, df in checked.items()}
     wh = Warehouse(spark, root or output_path(spark, "landing_warehouse"), namespace)
     loaded = wh.publish({name: quarantine.loadable(df) for name, df in checked.items()}, beside=rejected)
-    rows = [(star, landed[name].count(), cleaned[star].count(), rejected[f"quarantine_{star}"].count(), loaded[star])
-            for name, star in LANDING_TABLES.items()]
+    counts = {star: df.agg(F.count("*"), F.count_if(F.size(quarantine.RULES) > 0)).first() for star, df in checked.items()}
+    rows = [(star, landed[name].count(), *counts[star], loaded[star]) for name, star in LANDING_TABLES.items()]
     return spark.createDataFrame(rows, "table_name string, landed_rows bigint, cleaned_rows bigint, "
                                        "quarantined_rows bigint, loaded_rows bigint")
 
