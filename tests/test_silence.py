@@ -58,6 +58,21 @@ def test_alerts_do_not_depend_on_batches_and_stay(spark, feed):
     assert {tuple(r) for r in silence.read_silence_alerts(spark, at_once).collect()} == seen
 
 
+def test_open_payments_are_found_in_one_pass_over_each_shop(spark, feed):
+    rows = [(row[1], row[2], row[10]) for row in feed if row[10] < row[2] + DAYS]
+    rows += rows[:20] + [(shop, at, arrived + dt.timedelta(minutes=1)) for shop, at, arrived in rows[20:40] if arrived + dt.timedelta(minutes=1) < at + DAYS]
+    found = silence.still_open(spark.createDataFrame(rows, "merchant_id string, at timestamp_ntz, arrived timestamp_ntz"), 15)
+    text = found._jdf.queryExecution().executedPlan().toString()
+    assert text.count("Exchange") == text.count("Sort [") == 1 and "Join" not in text and "lambda" not in text
+    first = {}
+    for shop, at, arrived in rows:
+        first[shop, at] = min(arrived, first.get((shop, at), arrived))
+    expected = {(shop, at, arrived) for (shop, at), arrived in first.items()
+                if not any(s == shop and t > at and a < at + DAYS for (s, t), a in first.items())}
+    is_open = [tuple(r)[:3] for r in found.where("open").collect()]
+    assert len(is_open) == len(set(is_open)) and set(is_open) == expected
+
+
 def test_a_shop_is_reported_without_paying_again(spark, tmp_path):
     rows = [payment(1, "M1", START, START), payment(2, "M2", START + DAYS - dt.timedelta(seconds=1), START + DAYS - dt.timedelta(seconds=1))]
     shops = spark.createDataFrame([("M1",), ("M2",)], "merchant_id string")

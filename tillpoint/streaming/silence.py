stream_merchant_silence_alerts: a shop's open payments are found by one sort, not by comparing all pairs

Symptom: Every batch compared each payment that a shop still has open with all its others, so the work grew with the square of a shop's payments.
Evidence: For 4.1 million payments of 15,683 shops, the stage that merges open payments took 28 of about 50 task seconds; everything else was scanning and grouping.
Fix: A window over each shop's payments, latest first, keeps the earliest arrival so far and compares each payment with that alone. It sorts and can spill, where the arrays of pairs could not.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1045 -> 740 s, shuffle 3.74 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 2.47 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 445 -> 445 MB; at 6 GB of input CPU 4094 -> 1806 s, shuffle 7.66 -> 7.64 GB, spill 0.34 -> 0.30 GB, read 18.40 -> 14.80 GB, longest task 70 -> 67 s, peak JVM execution memory of a task 5168 -> 5436 MB; with hot keys, at 1 GB of input CPU 970 -> 756 s, shuffle 3.48 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 2.91 -> 2.31 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 411 -> 411 MB.

@@ -51,12 +51,15 @@ def open_payments(rows: DataFrame, days: int) -> DataFrame:
             .groupBy("merchant_id").agg(F.collect_list(F.struct("at", "arrived")).alias("payments")))
 
 
-def still_open(payments: Column, days: int) -> Column:
-    """``payments``, each as it first arrived, without those that a later one closes in time."""
-    def closes(q: Column, p: Column) -> Column:
-        return ((q["at"] > p["at"]) & (q["arrived"] < due(p["at"], days))) | ((q["at"] == p["at"]) & (q["arrived"] < p["arrived"]))
+def still_open(payments: DataFrame, days: int) -> DataFrame:
+    """``payments`` with ``open``: False for those that a later one of their shop closes in time.
 
-    return F.filter(F.array_distinct(payments), lambda p: ~F.exists(payments, lambda q: closes(q, p)))
+    Of several payments at one moment, only the first to arrive is open.
+    """
+    latest_first = Window.partitionBy("merchant_id").orderBy(F.desc("at"), "arrived")
+    later = F.min("arrived").over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
+    again = F.col("at").eqNullSafe(F.lag("at").over(latest_first))
+    return payments.withColumn("open", ~again & F.coalesce(later >= due(F.col("at"), days), F.lit(True)))
 
 
 def _tables(spark: SparkSession, paths: StreamPaths) -> tuple[KeyedSnapshot, KeyedSnapshot, KeyedSnapshot]:
@@ -79,11 +82,12 @@ def watch_silence(spark: SparkSession, source_dir: str, shops: DataFrame, paths:
         counting = successful(batch).where(F.col("received_at") < due(F.col("transaction_datetime"), days)).join(known, "merchant_id", "left_semi")
 
         def resolve(rows: DataFrame) -> DataFrame:
-            payments = still_open(F.flatten(F.collect_list("payments")), days)
+            # Shuffled as they are stored, a row per shop.
+            payments = still_open(rows.repartition("merchant_id").select("merchant_id", F.inline("payments")), days)
+            kept = F.col("open")
             if before:  # what was due by the last batch has had its alert
-                raised = F.lit(before["reached"]).cast(_TIME)
-                return rows.groupBy("merchant_id").agg(F.filter(payments, lambda p: due(p["at"], days) > raised).alias("payments"))
-            return rows.groupBy("merchant_id").agg(payments.alias("payments"))
+                kept &= due(F.col("at"), days) > F.lit(before["reached"]).cast(_TIME)
+            return payments.groupBy("merchant_id").agg(F.collect_list(F.when(kept, F.struct("at", "arrived"))).alias("payments"))
 
         waiting.merge(open_payments(counting, days), epoch, resolve=resolve)
         clock.merge(batch.agg(F.lit("payments").alias("feed"), F.max("received_at").alias("reached")).where("reached is not null"), epoch,
