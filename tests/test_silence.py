@@ -73,6 +73,18 @@ def test_open_payments_are_found_in_one_pass_over_each_shop(spark, feed):
     assert len(is_open) == len(set(is_open)) and set(is_open) == expected
 
 
+def test_only_the_columns_that_alerts_need_are_read(spark, feed, tmp_path, monkeypatch):
+    read = []
+    find = silence.open_payments
+    monkeypatch.setattr(silence, "open_payments", lambda rows, days: read.append(set(rows.columns)) or find(rows, days))
+    spark.createDataFrame(feed, RAW_PAYMENTS).coalesce(1).write.parquet(str(tmp_path / "feed"))
+    shops = spark.createDataFrame([], "merchant_id string")  # no shop is known, so there is no alert either
+    paths = StreamPaths(str(tmp_path / "ck"), str(tmp_path / "sink"))
+    silence.watch_silence(spark, str(tmp_path / "feed"), shops, paths, pattern="*.parquet")
+    assert read == [{"merchant_id", "transaction_datetime", "status", "received_at"}]
+    assert silence.read_silence_alerts(spark, paths).count() == 0
+
+
 def test_a_shop_is_reported_without_paying_again(spark, tmp_path):
     rows = [payment(1, "M1", START, START), payment(2, "M2", START + DAYS - dt.timedelta(seconds=1), START + DAYS - dt.timedelta(seconds=1))]
     shops = spark.createDataFrame([("M1",), ("M2",)], "merchant_id string")

stream_merchant_silence_alerts: only the four columns that alerts need are read

Symptom: Both passes over a batch, for the payments and for the latest arrival, decoded all eleven columns, because a batch of a stream cannot be pruned after the fact.
Evidence: The two scans of 4.1 million payments took 6 and 3 task seconds.
Fix: The feed is cut down to shop, payment time, status and arrival before the stream starts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1045 -> 740 s, shuffle 3.74 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 2.47 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 445 -> 445 MB; at 6 GB of input CPU 4094 -> 1806 s, shuffle 7.66 -> 7.64 GB, spill 0.34 -> 0.30 GB, read 18.40 -> 14.80 GB, longest task 70 -> 67 s, peak JVM execution memory of a task 5168 -> 5436 MB; with hot keys, at 1 GB of input CPU 970 -> 756 s, shuffle 3.48 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 2.91 -> 2.31 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 411 -> 411 MB.

@@ -99,7 +99,8 @@ def watch_silence(spark: SparkSession, source_dir: str, shops: DataFrame, paths:
             new = found.where(F.col("alert_at") <= F.least(F.lit(reached["reached"]).cast(_TIME), ts_ntz(as_of)))
             alerts.merge(new.join(alerts.read(), ["merchant_id", "last_active"], "left_anti"), epoch)
 
-    writer = (raw_feed(spark, source_dir, pattern, max_files).writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(merge))
+    feed = raw_feed(spark, source_dir, pattern, max_files).select("merchant_id", "transaction_datetime", "status", "received_at")
+    writer = (feed.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(merge))
     return run_stream(writer, available_now, interval)
 
 
