@@ -13,7 +13,7 @@ from tillpoint.plans import jobs
 from tillpoint.schemas import STAR_SCHEMA
 from tillpoint.sources import versioned
 from tillpoint.sources.files import CSV_OPTIONS
-from tillpoint.sources.landing import profile_columns, read_landing_csv, read_text_csv
+from tillpoint.sources.landing import count_records, profile_columns, read_landing_csv, read_text_csv
 from tillpoint.sources.tables import RawTables
 
 
@@ -53,6 +53,17 @@ def test_a_large_file_is_read_in_parts_unless_a_field_breaks_a_line(spark, tmp_p
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_records_are_counted_as_the_reader_counts_them(spark, tmp_path):
+    # Made-up files: blank lines before and after the header, a header alone, nothing at all, no break at the end, a repeated header.
+    files = ["a,b\n1,2\n\n3,\"x \"\"y\"\"\"\n", "\n \t\na,b\n,\n", "a,b\n", "", "\n", "a,b\r\n5,6\r\n\r\n7,8", "a,b\na,b\n"]
+    for i, text in enumerate(files):
+        (tmp_path / f"{i}.csv").write_bytes(text.encode())
+    assert count_records(spark, str(tmp_path)) == read_text_csv(spark, str(tmp_path)).count() == 6
+    assert count_records(spark, str(tmp_path / "2.csv")) == 0
+    (tmp_path / "broken.csv").write_text('a,b\n1,"two\nlines"\n')
+    assert count_records(spark, str(tmp_path)) is None
+
+
 def test_bad_rows_are_set_apart_and_all_others_loaded(spark, data_dir, tmp_path):
     for name in jobs.LANDING_TABLES:
         raw = RawTables(spark, f"{data_dir}/odd").get(name)

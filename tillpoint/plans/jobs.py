@@ -51,7 +51,7 @@ from tillpoint.schemas import DIM_CAMPAIGN, DIM_MERCHANT, DIM_OUTAGE, FACT_TRANS
 from tillpoint.session import cut_lineage, output_path, scratch_path
 from tillpoint.sources.files import read_parquet, write_csv, write_fact, write_parquet
 from tillpoint.sources import versioned
-from tillpoint.sources.landing import MISSING_TOKENS, profile_columns, read_landing_csv, read_text_csv
+from tillpoint.sources.landing import MISSING_TOKENS, count_records, profile_columns, read_landing_csv, read_text_csv
 from tillpoint.sources.tables import RawTables
 from tillpoint.sources.warehouse import Warehouse
 from tillpoint.streaming.snapshot import KeyedSnapshot
@@ -191,15 +191,17 @@ def load_landing_csv(spark: SparkSession, landing_dir: str, root: str | None = N
     The others go to ``quarantine_<table>`` beside the loaded tables, with the rules they break, so one bad row
     does not hold up a delivery.  Returns the row counts per table.
     """
-    landed = {name: read_landing_csv(spark, f"{landing_dir}/{name}.csv", RAW_SCHEMAS[name], na_tokens=(), multiline=True)
-              for name in LANDING_TABLES}
+    records = {name: count_records(spark, f"{landing_dir}/{name}.csv") for name in LANDING_TABLES}
+    landed = {name: read_landing_csv(spark, f"{landing_dir}/{name}.csv", RAW_SCHEMAS[name], na_tokens=(), multiline=True, broken=n is None)
+              for name, n in records.items()}
     cleaned = {name: cut_lineage(df) for name, df in cleaning.clean_all(SimpleNamespace(**landed)).items()}
     checked = {name: cut_lineage(df) for name, df in quarantine.find_broken_rules(cleaned).items()}
     rejected = {f"quarantine_{name}": quarantine.quarantined(df) for name, df in checked.items()}
     wh = Warehouse(spark, root or output_path(spark, "landing_warehouse"), namespace)
     loaded = wh.publish({name: quarantine.loadable(df) for name, df in checked.items()}, beside=rejected)
     counts = {star: df.agg(F.count("*"), F.count_if(F.size(quarantine.RULES) > 0)).first() for star, df in checked.items()}
-    rows = [(star, landed[name].count(), *counts[star], loaded[star]) for name, star in LANDING_TABLES.items()]
+    rows = [(star, landed[name].count() if records[name] is None else records[name], *counts[star], loaded[star])
+            for name, star in LANDING_TABLES.items()]
     return spark.createDataFrame(rows, "table_name string, landed_rows bigint, cleaned_rows bigint, "
                                        "quarantined_rows bigint, loaded_rows bigint")
 

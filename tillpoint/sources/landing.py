@@ -23,20 +23,38 @@ SOURCE_ORDER = "_source_order"
 READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": "", "mode": "FAILFAST"}
 
 
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.option("lineSep", CSV_OPTIONS["lineSep"]).text(path)
+
+
+def _odd_quotes() -> Column:
+    """1 for a line with an odd number of quotes.  There are such lines only where a quoted field holds a line break."""
+    return (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))) % 2
+
+
 def breaks_lines(spark: SparkSession, path: str) -> bool:
-    """Whether a quoted field of these CSV files holds a line break: only then has a line an odd number of quotes."""
-    lines = spark.read.option("lineSep", CSV_OPTIONS["lineSep"]).text(path)
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
-    return lines.agg(F.max(quotes % 2)).first()[0] == 1
+    """Whether a quoted field of these CSV files holds a line break."""
+    return _lines(spark, path).agg(F.max(_odd_quotes())).first()[0] == 1
+
+
+def count_records(spark: SparkSession, path: str) -> int | None:
+    """The records of these header CSV files, or None where a quoted field holds a line break, so that lines do not tell.
+
+    As in the CSV reader, blank lines do not count, nor does the first other line of each file, its header.
+    """
+    files = (_lines(spark, path).where(F.col("value").rlike(r"[^\x00-\x20]")).groupBy("_metadata.file_path")
+             .agg((F.count("*") - 1).alias("records"), F.max(_odd_quotes()).alias("odd")))
+    found = files.agg(F.coalesce(F.sum("records"), F.lit(0)).alias("records"), F.max("odd").alias("odd")).first()
+    return None if found.odd == 1 else found.records
 
 
-def read_text_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_text_csv(spark: SparkSession, path: str, multiline: bool = True, broken: bool | None = None) -> DataFrame:
     """A header CSV with every field as text.
 
     ``multiline`` allows line breaks in quoted fields.  Where there are any, each file is read in one task; all other
-    files are split.
+    files are split.  ``broken`` tells whether there are any; without it, the files are searched for them.
     """
-    whole = multiline and breaks_lines(spark, path)
+    whole = multiline and (breaks_lines(spark, path) if broken is None else broken)
     return spark.read.options(**READ_OPTIONS).option("multiLine", str(whole).lower()).csv(path)
 
 
@@ -69,7 +87,7 @@ def profile_columns(text: DataFrame, missing_tokens: Sequence[str] = MISSING_TOK
 
 def read_landing_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
                      date_cols: Sequence[str] = (), na_tokens: Sequence[str] = NA_TOKENS,
-                     multiline: bool = False) -> DataFrame:
+                     multiline: bool = False, broken: bool | None = None) -> DataFrame:
     """Read a header CSV from a landing area, with its line order captured.
 
     The missing-value tokens become null, and the text is cast to ``schema``
@@ -78,9 +96,9 @@ def read_landing_csv(spark: SparkSession, path: str, schema: T.StructType | None
     as dates.  ``_source_order`` (file path, split start, position) orders
     rows as they stand in the files, so "first occurrence" rules stay exact
     when a large file is read as many splits.  ``multiline`` accepts quoted
-    line breaks; files that hold any are read in one task each.  A missing path raises.
+    line breaks; files that hold any are read in one task each (``broken``: see :func:`read_text_csv`).  A missing path raises.
     """
-    raw = read_text_csv(spark, path, multiline)
+    raw = read_text_csv(spark, path, multiline, broken)
     if schema is None:
         types = {"timestamp": "timestamp_ntz"}
         found = profile_columns(raw, na_tokens).collect()
